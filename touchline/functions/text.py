@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import sys
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,10 +23,23 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
-# Decimal digits of other scripts and their ASCII values, in digit order 0..9:
-# full-width, Arabic-Indic, extended Arabic-Indic, Devanagari, Bengali.
-UNICODE_DIGITS = "０１２３４５６７８９٠١٢٣٤٥٦٧٨٩۰۱۲۳۴۵۶۷۸۹०१२३४५६७८९০১২৩৪৫৬৭৮৯"
-ASCII_DIGITS = "0123456789" * 5
+
+
+def _decimal_digit_table() -> tuple[str, str]:
+    """Every Unicode decimal digit (category Nd) and its ASCII digit of equal value.
+
+    Built from the Unicode database of the running Python rather than listed by hand.
+    """
+    src, dst = [], []
+    for cp in range(sys.maxunicode + 1):
+        ch = chr(cp)
+        if cp > 0x7F and unicodedata.category(ch) == "Nd":
+            src.append(ch)
+            dst.append(str(unicodedata.digit(ch)))
+    return "".join(src), "".join(dst)
+
+
+UNICODE_DIGITS, ASCII_DIGITS = _decimal_digit_table()
 
 
 def _col(c) -> Column:
