@@ -94,3 +94,7 @@ d AS (SELECT team, count(*) AS dismissals FROM red GROUP BY team)
 SELECT t.team, t.matches, coalesce(c.goals, 0) AS goals, coalesce(c.incidents, 0) AS incidents,
        coalesce(c.substitutions, 0) AS substitutions, coalesce(d.dismissals, 0) AS dismissals
 FROM t LEFT JOIN c USING (team) LEFT JOIN d USING (team)"""
+
+EVENT_FEED_LANDING_SQL = f"""WITH {_EV}
+SELECT event_id, match_id, seq, home_team, away_team, event_type, minute, team, player, outcome_text,
+       kick_round, kick_scored, event_time, ingested_at FROM ev"""

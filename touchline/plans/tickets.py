@@ -69,3 +69,7 @@ flags AS (SELECT v.scan_id, NOT v.issued AS unissued, coalesce(f.k > 1, false) A
 SELECT gate, count(*) AS scans, count_if(is_valid) AS valid_scans, count_if(NOT is_valid) AS corrupted_scans,
        count_if(coalesce(unissued, false)) AS unissued, count_if(coalesce(rep, false)) AS repeat_scans
 FROM judged LEFT JOIN flags USING (scan_id) GROUP BY gate"""
+
+GATE_SCAN_COUNTS_SQL = f"""WITH {_JUDGED_CTE}
+SELECT gate, count(*) AS scans, count_if(is_valid) AS valid_scans, count_if(NOT is_valid) AS corrupted_scans
+FROM judged GROUP BY gate"""
