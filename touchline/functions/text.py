@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE_CLASS = (r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
                      r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]")
 
-_STRIP_PATTERN = f"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regular expression.
+WHITE_SPACE_CHARS = ("\t\n\x0b\x0c\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B))
+                     + "\u2028\u2029\u202f\u205f\u3000")
 
 # Decimal number text: optional sign, digits with an optional point (or a leading point),
 # optional exponent.
@@ -47,8 +49,12 @@ def _col(c) -> Column:
 
 
 def strip_ws(c) -> Column:
-    """Remove surrounding Unicode white space (``trim`` only removes spaces)."""
-    return F.regexp_replace(_col(c), _STRIP_PATTERN, "")
+    """Remove surrounding Unicode white space (``trim`` only removes spaces).
+
+    ``btrim`` with an explicit character set strips by code point without a regular
+    expression, several times faster than an anchored ``regexp_replace``.
+    """
+    return F.btrim(_col(c), F.lit(WHITE_SPACE_CHARS))
 
 
 def iso_date(c) -> Column:

@@ -79,8 +79,12 @@ def dismissals(events: DataFrame) -> DataFrame:
 
 
 def shootout_progress(events: DataFrame, decide_from: int = 5) -> DataFrame:
-    """Running shoot-out totals; decided at the first round >= decide_from with unequal totals."""
-    kicks = events.filter(F.col("event_type") == "SHOOTOUT_KICK").withColumn("_side", _side())
+    """Running shoot-out totals; decided at the first round >= decide_from with unequal totals.
+
+    Kicks without a round cannot be placed in the sequence and are left out.
+    """
+    kicks = (events.filter((F.col("event_type") == "SHOOTOUT_KICK") & F.col("kick_round").isNotNull())
+             .withColumn("_side", _side()))
     scored = F.coalesce(F.col("kick_scored"), F.lit(False))
     per_round = kicks.groupBy("match_id", "kick_round").agg(
         F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"),

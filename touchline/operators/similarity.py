@@ -111,20 +111,17 @@ def complete_ranks(scores: DataFrame, target_id: int, id_col: str = "ID",
     ``scores`` holds one experiment without the target row; the target gets rank n.
     """
     key, tie = _order_keys(id_col)
-    keyed = scores.select("Metric", id_col, "Score", key.alias("_key"), tie.alias("_tie"))
-    defined = global_row_number(keyed.filter(F.col("_key").isNotNull()), ["Metric"], "_key",
-                                "_tie", n_ranges)
-    undefined = global_row_number(keyed.filter(F.col("_key").isNull()), ["Metric"], "_tie",
-                                  "_tie", n_ranges)
-    # Per-metric counts: one row per metric, broadcast.
-    counts = keyed.groupBy("Metric").agg(
-        F.count_if(F.col("_key").isNotNull()).alias("_defined"), F.count(F.lit(1)).alias("_all"))
-    undefined = (undefined.join(F.broadcast(counts), "Metric")
-                 .withColumn("rank", (F.col("rank") + F.col("_defined")).cast("int")))
+    # Undefined scores sort after every defined one: their key becomes +infinity (every
+    # defined score is finite), so one ranking pass orders both by (key, tie).
+    keyed = scores.select("Metric", id_col,
+                          F.coalesce(key, F.lit(float("inf"))).alias("_key"), tie.alias("_tie"))
+    ranked = global_row_number(keyed, ["Metric"], "_key", "_tie", n_ranges)
+    # One row per metric, broadcast.
+    counts = keyed.groupBy("Metric").agg(F.count(F.lit(1)).alias("_all"))
     target = counts.select("Metric", F.lit(target_id).cast("long").alias(id_col),
                            (F.col("_all") + 1).cast("int").alias("rank"))
     cols = ["Metric", id_col, "rank"]
-    return defined.select(*cols).unionByName(undefined.select(*cols)).unionByName(target)
+    return ranked.select(*cols).unionByName(target)
 
 
 def consensus_shortlist(ranks: DataFrame, pool: DataFrame, target_id: int, target_age,

@@ -131,9 +131,9 @@ class PCAModel:
         return [float(z @ self.components[:, j]) for j in range(k)]
 
 
-def pca_fit(df: DataFrame, cols: Sequence[str]) -> PCAModel:
+def pca_fit(df: DataFrame, cols: Sequence[str], m: Moments | None = None) -> PCAModel:
     """Standardize, build C = Z^T Z/(n-1), and decompose it (descending, signed)."""
-    m = moments(df, cols)
+    m = m or moments(df, cols)
     check_variance(m, cols)
     z = df.select(*z_columns(m, cols, prefix=""))
     c = covariance(z, list(cols))

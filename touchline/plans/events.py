@@ -73,7 +73,7 @@ SHOOTOUT_PROGRESS_SQL = f"""WITH {_EV},
 k AS (SELECT match_id, kick_round, min(home_team) AS home_team, min(away_team) AS away_team,
              count_if(coalesce(kick_scored, false) AND team = home_team) AS h,
              count_if(coalesce(kick_scored, false) AND team = away_team) AS a
-      FROM ev WHERE event_type = 'SHOOTOUT_KICK' GROUP BY match_id, kick_round),
+      FROM ev WHERE event_type = 'SHOOTOUT_KICK' AND kick_round IS NOT NULL GROUP BY match_id, kick_round),
 r AS (SELECT *, sum(h) OVER w AS hh, sum(a) OVER w AS aa FROM k
       WINDOW w AS (PARTITION BY match_id ORDER BY kick_round ROWS UNBOUNDED PRECEDING)),
 d AS (SELECT match_id, min(kick_round) AS dr FROM r WHERE kick_round >= 5 AND hh <> aa GROUP BY match_id),

@@ -82,11 +82,15 @@ def player_pca_report(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 class ScoutingRun:
-    """Shared state of one scouting run: pool, target, moments and score tables."""
+    """Shared state of one scouting run: pool, target, moments and score tables.
+
+    The pool is one row per player with nine features, so it is cached once per run; the
+    derived tables are built once and reused by every output of the run.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, target_name: str | None = None):
         self.spark = spark
-        self.pool = _pool(spark, data_dir)
+        self.pool = _pool(spark, data_dir).cache()
         self.target_name = target_name if target_name is not None else S.default_target_name(self.pool)
         self.target = S.find_target(self.pool, self.target_name)
         self.target_id = self.target["ID"]
@@ -97,29 +101,53 @@ class ScoutingRun:
         z = self.pool.select("ID", *V.z_columns(self.moments, V.FEATURES))
         self.vectors = {"Raw": (self.pool, V.FEATURES, raw_t),
                         "Standardized": (z, [f"z_{f}" for f in V.FEATURES], z_t)}
+        self._memo: dict = {}
+
+    def _once(self, key: str, build):
+        if key not in self._memo:
+            self._memo[key] = build()
+        return self._memo[key]
 
     def scores(self) -> DataFrame:
-        return S.similarity_scores(self.vectors, self.target_id)
+        return self._once("scores", lambda: S.similarity_scores(self.vectors, self.target_id).cache())
 
     def top_lists(self, k: int = 5) -> DataFrame:
-        top = S.top_k(self.scores(), k)
-        attrs = self.pool.select("ID", "Name", "Age", "Nationality", "Club", "Position", "Value")
-        return top.join(attrs, "ID").select("Experiment", "Metric", "Rank", "ID", "Name", "Age",
-                                            "Nationality", "Club", "Position", "Value", "Score")
+        def build():
+            top = S.top_k(self.scores(), k)
+            attrs = self.pool.select("ID", "Name", "Age", "Nationality", "Club", "Position", "Value")
+            return (top.join(attrs, "ID").select("Experiment", "Metric", "Rank", "ID", "Name", "Age",
+                                                 "Nationality", "Club", "Position", "Value", "Score")
+                    .cache())
+        return self._once(f"top{k}", build)
 
     def ranks(self) -> DataFrame:
-        std = S.similarity_scores({"Standardized": self.vectors["Standardized"]}, self.target_id)
-        return S.complete_ranks(std, self.target_id)
+        def build():
+            std = self.scores().filter(F.col("Experiment") == "Standardized").drop("Experiment")
+            return S.complete_ranks(std, self.target_id).cache()
+        return self._once("ranks", build)
 
     def shortlist(self, k: int = 5) -> DataFrame:
-        return S.consensus_shortlist(self.ranks(), self.pool, self.target_id, self.target["Age"], k)
+        return self._once(f"short{k}", lambda: S.consensus_shortlist(
+            self.ranks(), self.pool, self.target_id, self.target["Age"], k).cache())
+
+    def pca(self) -> V.PCAModel:
+        return self._once("pca", lambda: V.pca_fit(self.pool, V.FEATURES, m=self.moments))
 
     def shortlist_with_pca(self, k: int = 5) -> DataFrame:
-        model = V.pca_fit(self.pool, V.FEATURES)
-        t1, t2 = model.project_values({f: self.target[f] for f in V.FEATURES}, 2)
-        pcs = V.pca_project(self.pool, model, 2)
-        out = self.shortlist(k).join(pcs, "ID")
-        return out.withColumn("pca_distance", F.hypot(F.col("PC1") - F.lit(t1), F.col("PC2") - F.lit(t2)))
+        def build():
+            model = self.pca()
+            t1, t2 = model.project_values({f: self.target[f] for f in V.FEATURES}, 2)
+            pcs = V.pca_project(self.pool, model, 2)
+            out = self.shortlist(k).join(pcs, "ID")
+            return out.withColumn("pca_distance",
+                                  F.hypot(F.col("PC1") - F.lit(t1), F.col("PC2") - F.lit(t2))).cache()
+        return self._once(f"shortpca{k}", build)
+
+    def release(self) -> None:
+        for v in self._memo.values():
+            if isinstance(v, DataFrame):
+                v.unpersist()
+        self.pool.unpersist()
 
 
 def similarity_scores(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
@@ -143,7 +171,8 @@ def topk_overlap(spark: SparkSession, data_dir: str, target_name: str | None = N
     return S.topk_overlap(ScoutingRun(spark, data_dir, target_name).top_lists())
 
 
-def _summary_frame(run: ScoutingRun) -> DataFrame:
+def _summary_frame(run: ScoutingRun, top: DataFrame | None = None,
+                   short: DataFrame | None = None) -> DataFrame:
     """One row of nested columns: pool size, feature scales, top lists, overlap, shortlist.
 
     Every nested list is bounded (9 features, 40 top rows, 32 pairs, 5 picks).
@@ -152,10 +181,10 @@ def _summary_frame(run: ScoutingRun) -> DataFrame:
         return df.agg(F.array_sort(F.collect_list(F.struct(*order, *[c for c in df.columns
                                                                     if c not in order]))).alias(name))
     scales = nested(V.feature_scales(run.pool, V.FEATURES), "feature_scales", ["rank"])
-    top = run.top_lists()
+    top = top if top is not None else run.top_lists()
     lists = nested(top, "top_lists", ["Experiment", "Metric", "Rank"])
     overlap = nested(S.topk_overlap(top), "overlap", ["Experiment", "metric_a", "metric_b"])
-    short = nested(run.shortlist_with_pca(), "shortlist", ["Recommendation"])
+    short = nested(short if short is not None else run.shortlist_with_pca(), "shortlist", ["Recommendation"])
     size = run.pool.agg(F.count(F.lit(1)).alias("pool_size"))
     return (size.crossJoin(scales).crossJoin(lists).crossJoin(overlap).crossJoin(short)
             .select(F.lit(run.target_name).alias("target"), "*"))
@@ -170,11 +199,13 @@ def player_similarity_search(spark: SparkSession, data_dir: str, target_name: st
     """Top five per metric on raw and standardized features; writes lists, shortlist, summary."""
     out_dir = out_dir or run_folder(spark, "player_similarity_search")
     run = ScoutingRun(spark, data_dir, target_name)
-    top = run.top_lists()
-    write_table(top.coalesce(1), os.path.join(out_dir, "top_lists"), partition_by=["Experiment"])
+    write_table(run.top_lists().coalesce(1), os.path.join(out_dir, "top_lists"), partition_by=["Experiment"])
     write_table(run.shortlist_with_pca().coalesce(1), os.path.join(out_dir, "shortlist"))
-    _summary_frame(run).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
-    return spark.read.parquet(os.path.join(out_dir, "top_lists")).select(
+    top = spark.read.parquet(os.path.join(out_dir, "top_lists"))
+    short = spark.read.parquet(os.path.join(out_dir, "shortlist"))
+    _summary_frame(run, top, short).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "summary"))
+    run.release()
+    return top.select(
         "Experiment", "Metric", "Rank", "ID", "Name", "Age", "Nationality", "Club", "Position",
         "Value", "Score")
 

@@ -78,7 +78,7 @@ def ratio_baseline_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_component_model(spark: SparkSession, data_dir: str, alpha: float = 10.0) -> DataFrame:
-    train = _split(_panel(spark, data_dir), "train").filter(M.active())
+    train = _split(_panel(spark, data_dir), "train").filter(M.active() & F.col(LABEL).isNotNull())
     model = V.fit_ridge(train, FE.COMPONENTS, LABEL, alpha)
     return spark.createDataFrame(model.terms(), "term STRING, coefficient DOUBLE")
 
@@ -92,7 +92,7 @@ def _holdout_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 def polynomial_regression(spark: SparkSession, data_dir: str, degrees=(1, 2, 3, 5)) -> DataFrame:
     fit_side, hold = _holdout_sides(spark, data_dir)
-    active = fit_side.filter(M.active()).cache()
+    active = fit_side.filter(M.active() & F.col(LABEL).isNotNull()).cache()
     rows = []
     for d in degrees:
         model, mu, sd = V.fit_polynomial(active, "performance_score", LABEL, d)
@@ -107,7 +107,7 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
     train = _split(_panel(spark, data_dir), "train")
     folds = V.group_kfold(train, GROUP, k).select(GROUP, "fold")
     tagged = train.join(folds, GROUP).cache()
-    active = tagged.filter(M.active())
+    active = tagged.filter(M.active() & F.col(LABEL).isNotNull())
     per_fold = V.sufficient_stats(active, FE.COMPONENTS, LABEL, by="fold")
     total = None
     for st in per_fold.values():
@@ -166,7 +166,7 @@ class _Data:
             panel = FE.context_features(panel, spec)
         self.panel = panel.cache()
         self.train = _split(self.panel, "train")
-        self.active = self.train.filter(M.active()).cache()
+        self.active = self.train.filter(M.active() & F.col(LABEL).isNotNull()).cache()
         self.test = _split(self.panel, "test")
 
     def release(self) -> None:
