@@ -22,6 +22,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 from touchline.functions.numeric import clip
 from touchline.operators.features import COMPONENTS
 from touchline.operators.validation import LinearModel, fit_ridge
+from touchline.session import shared_root
 
 LABEL = "player_rating"
 
@@ -77,6 +78,7 @@ def _assembler(features: Sequence[str], out: str = "features") -> VectorAssemble
 
 
 def fit_gbt(train: DataFrame, features: Sequence[str], label: str, cfg: GBTConfig) -> PipelineModel:
+    shared_root(train.sparkSession)  # boosting checkpoints its lineage every 10 rounds
     gbt = GBTRegressor(labelCol=label, featuresCol="features", predictionCol="prediction",
                        maxIter=cfg.rounds, stepSize=cfg.rate, maxDepth=cfg.depth,
                        minInstancesPerNode=cfg.min_rows, subsamplingRate=cfg.row_share,
@@ -101,6 +103,7 @@ def fit_categorical_gbt(train: DataFrame, numeric: Sequence[str], categorical: S
     to an extra bucket); columns with many levels (match ids) enter target-encoded with
     smoothing, since tree bins cannot hold every level.
     """
+    shared_root(train.sparkSession)
     levels = train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first() if categorical else {}
     low = [c for c in categorical if levels[c] + 1 <= max_levels]
     high = [c for c in categorical if c not in low]

@@ -37,12 +37,15 @@ def get_spark(app_name: str = "touchline", master: str | None = None,
 def shared_root(spark: SparkSession) -> str:
     """Folder shared by all executors for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only when the setting is absent (a local
-    session, as in tests) a fresh private folder is created and recorded in the
-    session, so later calls in the same session reuse it.
+    Read from ``spark.checkpoint.dir``. Only when the setting is absent in a local session
+    (as in tests) a fresh private folder is created and recorded in the session, so later
+    calls reuse it; on a cluster the setting is required.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder shared by all executors")
         root = tempfile.mkdtemp(prefix="touchline-")
         spark.conf.set(CHECKPOINT_CONF, root)
     if spark.sparkContext.getCheckpointDir() is None:
