@@ -18,8 +18,13 @@ EVENT_COLUMNS = ["event_id", "match_id", "seq", "home_team", "away_team", "event
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
-    """One row per event_id (copies are identical, so any copy is the event)."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event_id.
+
+    Copies of an event are identical rows, so a plain ``distinct`` is exact; it plans as a
+    hash aggregate on the row (``dropDuplicates`` on the id would keep ``first`` of every
+    text column, which needs a sort-based aggregate).
+    """
+    return events.distinct()
 
 
 def _side():
@@ -31,8 +36,7 @@ def final_scores(events: DataFrame) -> DataFrame:
     """Score, result and phase per match from deduplicated events."""
     goal = F.col("event_type") == "GOAL"
     side = _side()
-    agg = events.groupBy("match_id").agg(
-        F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"),
+    agg = events.groupBy("match_id", "home_team", "away_team").agg(
         F.count_if(goal & (side == "home")).cast("int").alias("home_goals"),
         F.count_if(goal & (side == "away")).cast("int").alias("away_goals"),
         F.bool_or(F.col("event_type") == "FULL_TIME").alias("_ft"),
@@ -86,8 +90,7 @@ def shootout_progress(events: DataFrame, decide_from: int = 5) -> DataFrame:
     kicks = (events.filter((F.col("event_type") == "SHOOTOUT_KICK") & F.col("kick_round").isNotNull())
              .withColumn("_side", _side()))
     scored = F.coalesce(F.col("kick_scored"), F.lit(False))
-    per_round = kicks.groupBy("match_id", "kick_round").agg(
-        F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"),
+    per_round = kicks.groupBy("match_id", "home_team", "away_team", "kick_round").agg(
         F.count_if(scored & (F.col("_side") == "home")).alias("h"),
         F.count_if(scored & (F.col("_side") == "away")).alias("a"))
     w = Window.partitionBy("match_id").orderBy("kick_round").rowsBetween(Window.unboundedPreceding, 0)
@@ -95,8 +98,7 @@ def shootout_progress(events: DataFrame, decide_from: int = 5) -> DataFrame:
                            F.sum("h").over(w).alias("H"), F.sum("a").over(w).alias("A"))
     decided = (F.col("kick_round") >= decide_from) & (F.col("H") != F.col("A"))
     state = F.struct("kick_round", "H", "A")
-    agg = run.groupBy("match_id").agg(
-        F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"),
+    agg = run.groupBy("match_id", "home_team", "away_team").agg(
         F.max("kick_round").alias("rounds"),
         F.min(F.when(decided, state)).alias("_d"), F.max(state).alias("_l"))
     end = F.coalesce(F.col("_d"), F.col("_l"))

@@ -28,8 +28,7 @@ def team_strength(roster: DataFrame) -> DataFrame:
     pos = F.col("position")
     att = F.when(active & pos.isin(ATTACKING), _clamped("base_attack") * _stam() / 100.0)
     dfn = F.when(active & pos.isin(DEFENDING), _clamped("base_defense") * _stam() / 100.0)
-    return roster.groupBy("team_id").agg(
-        F.min("team").alias("team"),
+    return roster.groupBy("team_id", "team").agg(
         F.coalesce(F.avg(att), F.lit(0.0)).alias("attack_rating"),
         F.coalesce(F.avg(dfn), F.lit(0.0)).alias("defense_rating"),
         F.coalesce(F.avg(F.when(active, _stam())), F.lit(0.0)).alias("stamina"),
