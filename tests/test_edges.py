@@ -252,3 +252,24 @@ def test_describe_uses_interpolated_quartiles(spark):
     r = H.describe_columns(df, ["x"]).first()
     assert (r.q25, r.q50, r.q75) == (1.75, 2.5, 3.25)
     assert math.isclose(r.std, 1.2909944487358056)
+
+
+def test_legacy_csv_reads_cp1252(spark, tmp_path):
+    from touchline.sources import read_legacy_csv
+    # Made up for the test: a two-row export in Windows-1252 with the euro sign and an accent.
+    path = tmp_path / "players.csv"
+    path.write_bytes("ID,Name,Value\n1,José,€1.5M\n2,Zoë,€500K\n".encode("cp1252"))
+    rows = read_legacy_csv(spark, str(path), ["Name", "Value"]).collect()
+    assert [(r.Name, r.Value) for r in rows] == [("José", "€1.5M"), ("Zoë", "€500K")]
+
+
+def test_checked_join_and_max_abs_diff(spark):
+    from touchline.operators.common import checked_join, max_abs_diff
+    left = spark.createDataFrame([(1, 1.0), (1, 2.0)], "k INT, x DOUBLE")
+    right = spark.createDataFrame([(1, 5.0), (1, 6.0)], "k INT, y DOUBLE")
+    with pytest.raises(ValueError):
+        checked_join(left, right, ["k"])
+    a = spark.createDataFrame([(1, 1.0), (2, 2.0)], "k INT, v DOUBLE")
+    b = spark.createDataFrame([(1, 1.5), (3, 2.0)], "k INT, v DOUBLE")
+    r = max_abs_diff(a, b, ["k"], ["v"]).first()
+    assert (r.unmatched, r.v) == (2, 0.5)

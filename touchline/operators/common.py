@@ -35,3 +35,29 @@ def unpivot_stats(row_df: DataFrame, names: Sequence[str], fields: dict[str, str
                         *[F.col(f"{f}__{n}").cast(t).alias(f) for f, t in fields.items()])
                for n in names]
     return row_df.select(F.inline(F.array(*structs)))
+
+
+def checked_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner",
+                 validate: str = "many_to_one") -> DataFrame:
+    """Join after checking the key cardinality (``many_to_one``, ``one_to_many`` or ``one_to_one``).
+
+    Each check is one aggregation on the side that must be unique; it raises before the
+    join runs when a key repeats.
+    """
+    if validate in ("many_to_one", "one_to_one"):
+        assert_unique(right, keys, "right side")
+    if validate in ("one_to_many", "one_to_one"):
+        assert_unique(left, keys, "left side")
+    return left.join(right, list(keys), how)
+
+
+def max_abs_diff(a: DataFrame, b: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Largest absolute difference per column between two results matched on ``keys``.
+
+    Rows present on one side only are counted in ``unmatched``.
+    """
+    ra = a.select(*keys, *[F.col(c).alias(f"_a_{c}") for c in cols]).withColumn("_in_a", F.lit(True))
+    rb = b.select(*keys, *[F.col(c).alias(f"_b_{c}") for c in cols]).withColumn("_in_b", F.lit(True))
+    j = ra.join(rb, list(keys), "full_outer")
+    return j.agg(F.count_if(F.col("_in_a").isNull() | F.col("_in_b").isNull()).alias("unmatched"),
+                 *[F.max(F.abs(F.col(f"_a_{c}") - F.col(f"_b_{c}"))).alias(c) for c in cols])

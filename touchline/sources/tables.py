@@ -37,6 +37,38 @@ def read_table(spark: SparkSession, folder: str, name: str, fmt: str = "parquet"
     return reader.parquet(table_path(folder, name))
 
 
+def _cp1252_fix() -> tuple[str, str]:
+    """Characters that Latin-1 decoding gives for bytes 0x80-0x9F, and what cp1252 means.
+
+    Built from Python's codecs; bytes cp1252 leaves undefined map to themselves.
+    """
+    src, dst = [], []
+    for b in range(0x80, 0xA0):
+        ch = bytes([b]).decode("cp1252", errors="ignore")
+        if ch:
+            src.append(chr(b))
+            dst.append(ch)
+    return "".join(src), "".join(dst)
+
+
+def read_legacy_csv(spark: SparkSession, path: str, columns: list[str] | None = None,
+                    schema=None) -> DataFrame:
+    """Read a Windows-1252 header CSV (legacy exports), optionally selecting columns.
+
+    The file is decoded as Latin-1, which is byte-for-byte, and the 0x80-0x9F range is then
+    mapped to the cp1252 characters (``€`` and friends) in one ``translate`` per text column.
+    """
+    reader = spark.read.option("header", "true").option("encoding", "ISO-8859-1")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "false")
+    df = reader.csv(path)
+    if columns:
+        df = df.select(*columns)
+    src, dst = _cp1252_fix()
+    return df.select(*[F.translate(F.col(f.name), src, dst).alias(f.name)
+                       if f.dataType.simpleString() == "string" else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite",
                 partition_by: list[str] | None = None) -> str:
     """Write ``df`` as Parquet (default) or header CSV and return the path."""
