@@ -113,3 +113,13 @@ def test_context_features_ignore_labels(spark, sf):
     assert a.exceptAll(b).count() == 0
 
 
+
+
+def test_blocked_running_sums_equal_one_window(spark):
+    from touchline.operators.ranking import blocked_running_sums
+    rows = [("hot" if i % 4 else f"m{i % 5}", i, i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g STRING, seq INT, v INT")
+    got = blocked_running_sums(df, ["g"], "seq", "seq", {"s": F.col("v")}, block=37).select("g", "seq", "s")
+    w = Window.partitionBy("g").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("g", "seq", F.sum("v").over(w).alias("s"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from touchline.operators.ranking import blocked_running_sums
+
 SQUAD_SIZE = 11
 EVENT_COLUMNS = ["event_id", "match_id", "seq", "home_team", "away_team", "event_type", "minute",
                  "team", "player", "outcome_text", "kick_round", "kick_scored", "event_time",
@@ -55,15 +57,20 @@ def score_frame(agg: DataFrame) -> DataFrame:
         .otherwise(F.lit("first_half")).alias("phase"))
 
 
-def scoreboard(events: DataFrame) -> DataFrame:
-    """Running score after each counted goal, ordered by seq within its match."""
+def scoreboard(events: DataFrame, block: int = 10000) -> DataFrame:
+    """Running score after each counted goal, ordered by seq within its match.
+
+    Running sums are computed in blocks of seq values (see ``blocked_running_sums``), so a
+    match with an outsized share of the goals does not fall into one window task.
+    """
     side = _side()
-    goals = events.filter((F.col("event_type") == "GOAL") & side.isNotNull()).withColumn("_side", side)
-    w = Window.partitionBy("match_id").orderBy("seq", "event_id").rowsBetween(Window.unboundedPreceding, 0)
-    hg = F.sum((F.col("_side") == "home").cast("int")).over(w)
-    ag = F.sum((F.col("_side") == "away").cast("int")).over(w)
-    out = goals.select("match_id", "event_id", "seq", "minute", hg.cast("int").alias("home_goals"),
-                       ag.cast("int").alias("away_goals"))
+    goals = (events.filter((F.col("event_type") == "GOAL") & side.isNotNull())
+             .select("match_id", "event_id", "seq", "minute", side.alias("_side")))
+    run = blocked_running_sums(goals, ["match_id"], "seq", "event_id",
+                               {"home_goals": (F.col("_side") == "home").cast("int"),
+                                "away_goals": (F.col("_side") == "away").cast("int")}, block)
+    out = run.select("match_id", "event_id", "seq", "minute", F.col("home_goals").cast("int"),
+                     F.col("away_goals").cast("int"))
     status = (F.when(F.col("home_goals") > F.col("away_goals"), F.lit("winning"))
               .when(F.col("home_goals") == F.col("away_goals"), F.lit("tied")).otherwise(F.lit("losing")))
     return out.withColumn("home_status", status)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -45,3 +45,25 @@ def global_row_number(df: DataFrame, group_cols: Sequence[str], key: str, tie: s
                         [*group_cols, "_range"], "left")
     return (out.withColumn(out_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
                .drop("_range", "_local", "_offset"))
+
+
+def blocked_running_sums(df: DataFrame, group_cols: Sequence[str], order_col: str, tie: str,
+                         values: dict[str, Column], block: int = 10000) -> DataFrame:
+    """Running sums of ``values`` per group in (order_col, tie) order, split into blocks.
+
+    Rows are cut into blocks of ``block`` consecutive integer ``order_col`` values, summed
+    by a window per (group, block), and shifted by the totals of the group's earlier blocks.
+    A group holding a large share of the rows is spread over many window tasks; the block
+    totals are joined back by key (no broadcast), sharing the window's partitioning.
+    """
+    group_cols = list(group_cols)
+    keyed = df.withColumn("_blk", F.floor(F.col(order_col) / F.lit(block)))
+    keys = [*group_cols, "_blk"]
+    totals = keyed.groupBy(*keys).agg(*[F.sum(v).alias(f"_t_{n}") for n, v in values.items()])
+    prior = Window.partitionBy(*group_cols).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{n}").over(prior), F.lit(0)).alias(f"_o_{n}")
+                                     for n in values])
+    local = Window.partitionBy(*keys).orderBy(order_col, tie).rowsBetween(Window.unboundedPreceding, 0)
+    summed = keyed.select("*", *[F.sum(v).over(local).alias(f"_l_{n}") for n, v in values.items()])
+    out = summed.join(offsets, keys, "left")
+    return out.select(*df.columns, *[(F.col(f"_o_{n}") + F.col(f"_l_{n}")).alias(n) for n in values])
