@@ -16,7 +16,7 @@ from touchline.operators import history as H
 from touchline.plans.sqlparts import (
     CLEAN_GOALS_CTE, CLEAN_RESULTS_CTE, CLEAN_SHOOTOUTS_CTE, CUTOFF, TEAM_ROWS_CTE, iso_date,
 )
-from touchline.session import run_folder
+from touchline.session import run_concurrently, run_folder
 from touchline.sources import read_table, write_table
 
 CLEAN_COLUMNS = ["row_id", "date", "home_team", "away_team", "home_score", "away_score",
@@ -50,8 +50,7 @@ def clean_match_history(spark: SparkSession, data_dir: str, out_dir: str | None
     results = C.match_features(C.clean_results(raw["results"])).select(*CLEAN_COLUMNS)
     cleaned = {"results": results, "goalscorers": C.clean_goals(raw["goalscorers"]),
                "shootouts": C.clean_shootouts(raw["shootouts"])}
-    for name, df in cleaned.items():
-        write_table(df, os.path.join(out_dir, name))
+    run_concurrently([lambda n=n, d=d: write_table(d, os.path.join(out_dir, n)) for n, d in cleaned.items()])
     written = {n: spark.read.parquet(os.path.join(out_dir, n)) for n in cleaned}
     report = None
     for name in cleaned:

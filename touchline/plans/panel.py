@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators import profiling as Q
-from touchline.session import run_folder
+from touchline.session import run_concurrently, run_folder
 from touchline.sources import read_table, write_table
 
 LABEL = "player_rating"
@@ -134,9 +134,12 @@ def rating_data_audit(spark: SparkSession, data_dir: str, out_dir: str | None =
         "label_coverage": label_coverage, "player_key_overlap": player_key_overlap,
         "category_coverage": category_coverage,
     }
+    def write(name, job):
+        return name, write_table(job(spark, data_dir).coalesce(1), os.path.join(out_dir, name))
+
+    written = run_concurrently([lambda n=n, j=j: write(n, j) for n, j in reports.items()])
     index = None
-    for name, job in reports.items():
-        path = write_table(job(spark, data_dir).coalesce(1), os.path.join(out_dir, name))
+    for name, path in written:
         row = Q.report_rows(name, spark.read.parquet(path)).withColumn("path", F.lit(path))
         index = row if index is None else index.unionByName(row)
     return index.select("report", "rows", "path", "content")

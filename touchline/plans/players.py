@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import similarity as S
 from touchline.operators import vectors as V
-from touchline.session import run_folder
+from touchline.session import run_concurrently, run_folder
 from touchline.sources import read_table, write_summary, write_table
 
 
@@ -199,8 +199,10 @@ def player_similarity_search(spark: SparkSession, data_dir: str, target_name: st
     """Top five per metric on raw and standardized features; writes lists, shortlist, summary."""
     out_dir = out_dir or run_folder(spark, "player_similarity_search")
     run = ScoutingRun(spark, data_dir, target_name)
-    write_table(run.top_lists().coalesce(1), os.path.join(out_dir, "top_lists"), partition_by=["Experiment"])
-    write_table(run.shortlist_with_pca().coalesce(1), os.path.join(out_dir, "shortlist"))
+    run_concurrently([
+        lambda: write_table(run.top_lists().coalesce(1), os.path.join(out_dir, "top_lists"),
+                            partition_by=["Experiment"]),
+        lambda: write_table(run.shortlist_with_pca().coalesce(1), os.path.join(out_dir, "shortlist"))])
     top = spark.read.parquet(os.path.join(out_dir, "top_lists"))
     short = spark.read.parquet(os.path.join(out_dir, "shortlist"))
     _summary_frame(run, top, short).coalesce(1).write.mode("overwrite").json(os.path.join(out_dir, "summary"))

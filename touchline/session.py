@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -56,3 +58,17 @@ def shared_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder under the shared root for one run of ``job``."""
     return os.path.join(shared_root(spark), job, uuid.uuid4().hex)
+
+
+def run_concurrently(tasks: Sequence[Callable[[], object]], max_workers: int = 4) -> list:
+    """Run independent Spark actions from several driver threads and return their results.
+
+    Spark schedules jobs submitted from different threads side by side, so independent
+    writes (several output tables of one run) share the cluster instead of queueing.
+    Exceptions propagate from the first failing task.
+    """
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
