@@ -27,8 +27,9 @@ def global_row_number(df: DataFrame, group_cols: Sequence[str], key: str, tie: s
         probs = F.array(*[F.lit(i / n_ranges) for i in range(1, n_ranges)])
         bounds = (df.groupBy(*group_cols)
                   .agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("_bounds")))
-        # One row per group with n_ranges - 1 numbers: bounded by the range count.
-        with_bounds = df.join(F.broadcast(bounds), group_cols, "left")
+        # One row per group with n_ranges - 1 numbers. Not forced into a broadcast: the group
+        # count is the caller's; AQE broadcasts it when its measured size is small.
+        with_bounds = df.join(bounds, group_cols, "left")
         rng = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(key))).alias("_range")
         bucketed = with_bounds.select("*", rng).drop("_bounds")
     else:
@@ -40,9 +41,8 @@ def global_row_number(df: DataFrame, group_cols: Sequence[str], key: str, tie: s
         "_offset",
         F.sum("_size").over(Window.partitionBy(*group_cols).orderBy("_range")
                             .rowsBetween(Window.unboundedPreceding, -1)))
-    # groups x ranges rows: bounded by the range count times the (small) group count.
-    out = numbered.join(F.broadcast(offsets.select(*group_cols, "_range", "_offset")),
-                        [*group_cols, "_range"], "left")
+    # groups x ranges rows; AQE decides on a broadcast from the measured size.
+    out = numbered.join(offsets.select(*group_cols, "_range", "_offset"), [*group_cols, "_range"], "left")
     return (out.withColumn(out_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
                .drop("_range", "_local", "_offset"))
 
