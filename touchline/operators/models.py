@@ -33,6 +33,9 @@ def active() -> Column:
 
 
 NOT_FEATURES = {"Id", "player_id", "split", LABEL}
+# Split statistics a tree learner may hold per task; every executor thread holds its own,
+# so this stays well below an executor's heap divided by its cores.
+TREE_MEMORY_MB = 64
 
 
 def numeric_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -83,15 +86,17 @@ def fit_gbt(train: DataFrame, features: Sequence[str], label: str, cfg: GBTConfi
                        maxIter=cfg.rounds, stepSize=cfg.rate, maxDepth=cfg.depth,
                        minInstancesPerNode=cfg.min_rows, subsamplingRate=cfg.row_share,
                        featureSubsetStrategy=cfg.feature_share, maxBins=cfg.bins, seed=cfg.seed,
-                       cacheNodeIds=True, checkpointInterval=10)
+                       cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB)
     return Pipeline(stages=[_assembler(features), gbt]).fit(train)
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, cfg: ForestConfig) -> PipelineModel:
+    shared_root(train.sparkSession)
     rf = RandomForestRegressor(labelCol=label, featuresCol="features", predictionCol="prediction",
                                numTrees=cfg.trees, maxDepth=cfg.depth, minInstancesPerNode=cfg.min_rows,
                                bootstrap=cfg.bootstrap, featureSubsetStrategy=cfg.feature_share,
-                               seed=cfg.seed, maxBins=64)
+                               seed=cfg.seed, maxBins=64, maxMemoryInMB=TREE_MEMORY_MB,
+                               cacheNodeIds=True, checkpointInterval=10)
     return Pipeline(stages=[_assembler(features), rf]).fit(train)
 
 
@@ -119,7 +124,7 @@ def fit_categorical_gbt(train: DataFrame, numeric: Sequence[str], categorical: S
                                maxIter=cfg.rounds, stepSize=cfg.rate, maxDepth=cfg.depth,
                                minInstancesPerNode=cfg.min_rows, maxBins=max(cfg.bins, max_levels),
                                subsamplingRate=cfg.row_share, seed=cfg.seed, cacheNodeIds=True,
-                               checkpointInterval=10))
+                               checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB))
     return Pipeline(stages=stages).fit(train)
 
 

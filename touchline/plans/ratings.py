@@ -25,7 +25,7 @@ GROUP = "player_id"
 
 BOOSTED = M.GBTConfig(rounds=300, rate=0.03, depth=4, min_rows=20)
 SAMPLED = M.GBTConfig(rounds=300, rate=0.02, depth=4, min_rows=50, row_share=0.9, feature_share="0.8", seed=2)
-CATEGORICAL = M.GBTConfig(rounds=200, rate=0.05, depth=6, min_rows=20, seed=42)
+CATEGORICAL = M.GBTConfig(rounds=100, rate=0.1, depth=6, min_rows=20, seed=42)
 RESIDUAL_BOOSTED = M.GBTConfig(rounds=300, rate=0.03, depth=4, min_rows=50, seed=1)
 FOLD_BOOSTED = M.GBTConfig(rounds=60, rate=0.1, depth=3, min_rows=20, seed=3)
 FOREST = M.ForestConfig(trees=300, depth=8, min_rows=5, bootstrap=True, feature_share="onethird")
@@ -162,6 +162,7 @@ class _Data:
     def __init__(self, spark: SparkSession, data_dir: str, spec: FE.ContextSpec | None = None,
                  drop: tuple[str, ...] = ()):
         panel = FE.drop_prohibited(_panel(spark, data_dir), drop) if drop else _panel(spark, data_dir)
+        self.panel_columns = list(panel.columns)
         if spec is not None:
             panel = FE.context_features(panel, spec)
         self.panel = panel.cache()
@@ -174,14 +175,19 @@ class _Data:
         self.panel.unpersist()
 
 
+def _panel_numeric(data: _Data) -> list[str]:
+    """Numeric features of the panel itself (context columns left out)."""
+    return [c for c in _boosted_features(data.train) if c in data.panel_columns]
+
+
 def _boosted(data: _Data, cfg: M.GBTConfig, name: str) -> M.Member:
-    return M.Member(name, None, [M.fit_gbt(data.active, _boosted_features(data.train), LABEL, cfg)])
+    return M.Member(name, None, [M.fit_gbt(data.active, _panel_numeric(data), LABEL, cfg)])
 
 
 def _ridge_plus(data: _Data, name: str, learner: str, feats: list[str] | None = None) -> M.Member:
     base = M.ridge_base(data.active)
     resid = M.residual_frame(data.active, base).cache()
-    feats = feats or _boosted_features(data.train)
+    feats = feats or _panel_numeric(data)
     if learner == "boosted":
         models = [M.fit_gbt(resid, feats, "_residual", RESIDUAL_BOOSTED)]
     elif learner == "forest":
@@ -288,7 +294,7 @@ def family_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
                _boosted(data, SAMPLED, "sampled"), _categorical(data, "categorical"),
                _ridge_plus(data, "smooth", "smooth")]
     return _ensemble(spark, data, members, FAMILY_WEIGHTS, 0.0, True, "family_ensemble",
-                     {"numeric_features": _boosted_features(data.train)})
+                     {"numeric_features": _panel_numeric(data)})
 
 
 def context_ensemble(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
