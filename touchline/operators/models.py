@@ -35,7 +35,7 @@ def active() -> Column:
 NOT_FEATURES = {"Id", "player_id", "split", LABEL}
 # Split statistics a tree learner may hold per task; every executor thread holds its own,
 # so this stays well below an executor's heap divided by its cores.
-TREE_MEMORY_MB = 64
+TREE_MEMORY_MB = 16
 
 
 def numeric_features(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
