@@ -50,7 +50,7 @@ def test_leakage_guard():
         FE.assert_leakage_free(["goals", "performance_score"], "features")
 
 
-def test_leakage_free_job_contract(spark, sf, quick):
+def test_leakage_free_job_output(spark, sf, quick):
     preds = ratings.rating_predictions_v3(spark, sf)
     test = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).filter("split = 'test'")
     joined = test.select("Id", "minutes_played").join(preds, "Id", "full_outer")
