@@ -32,6 +32,8 @@ CASES = [
     (history.history_key_audit, history.HISTORY_KEY_AUDIT_SQL),
     (history.describe_match_columns, history.DESCRIBE_MATCH_COLUMNS_SQL),
     (history.margin_outliers, history.MARGIN_OUTLIERS_SQL),
+    (history.head_to_head_records, history.HEAD_TO_HEAD_RECORDS_SQL),
+    (history.home_advantage_by_decade, history.HOME_ADVANTAGE_BY_DECADE_SQL),
     (players.normalize_player_values, players.NORMALIZE_PLAYER_VALUES_SQL),
     (players.player_pool, players.PLAYER_POOL_SQL),
     (players.find_target_player, players.FIND_TARGET_PLAYER_SQL),

@@ -231,3 +231,38 @@ def approx_quantiles(df: DataFrame, cols: Sequence[str], probs: Sequence[float],
                      F.col(c)[i].cast("int").alias("value"))
             for c in cols for i, p in enumerate(probs)]
     return wide.select(F.inline(F.array(*rows)))
+
+
+def head_to_head(results: DataFrame) -> DataFrame:
+    """Record of every pair of teams that met: one row per pair, names in ascending order.
+
+    Each result is turned around so that team_a < team_b, then aggregated per pair with a
+    map-side partial step; a frequent pairing costs no task more than its share.
+    """
+    hs, as_ = F.col("home_score"), F.col("away_score")
+    home_first = F.col("home_team") < F.col("away_team")
+    a = F.when(home_first, F.col("home_team")).otherwise(F.col("away_team"))
+    b = F.when(home_first, F.col("away_team")).otherwise(F.col("home_team"))
+    ga = F.when(home_first, hs).otherwise(as_)
+    gb = F.when(home_first, as_).otherwise(hs)
+    pairs = (results.filter(F.col("home_team") != F.col("away_team"))
+             .select(a.alias("team_a"), b.alias("team_b"), ga.alias("ga"), gb.alias("gb")))
+    return pairs.groupBy("team_a", "team_b").agg(
+        F.count(F.lit(1)).alias("matches"),
+        F.count_if(F.col("ga") > F.col("gb")).alias("wins_a"),
+        F.count_if(F.col("ga") < F.col("gb")).alias("wins_b"),
+        F.count_if(F.col("ga") == F.col("gb")).alias("draws"),
+        F.sum("ga").cast("long").alias("goals_a"), F.sum("gb").cast("long").alias("goals_b"))
+
+
+def home_advantage(results: DataFrame) -> DataFrame:
+    """Per decade and venue kind (home ground or neutral): matches and home/draw/away shares."""
+    hs, as_ = F.col("home_score"), F.col("away_score")
+    venue = F.when(F.col("neutral"), F.lit("neutral")).otherwise(F.lit("home_ground"))
+    return (results.filter(F.col("neutral").isNotNull())
+            .groupBy(decade("date").alias("decade"), venue.alias("venue")).agg(
+                F.count(F.lit(1)).alias("matches"),
+                (F.avg((hs > as_).cast("double")) * 100).alias("home_win_rate"),
+                (F.avg((hs == as_).cast("double")) * 100).alias("draw_rate"),
+                (F.avg((hs < as_).cast("double")) * 100).alias("away_win_rate"),
+                F.avg(hs - as_).alias("mean_goal_difference")))

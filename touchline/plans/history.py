@@ -171,6 +171,17 @@ def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
                               ["goal_margin", "total_goals"], [0.25, 0.5, 0.75, 0.9, 0.99])
 
 
+def head_to_head_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time record between every two teams that met (rule CR, repeated keys kept)."""
+    return H.head_to_head(_results(spark, data_dir))
+
+
+def home_advantage_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the home side gains on its own ground against neutral venues, per decade."""
+    results = _results(spark, data_dir)
+    return H.home_advantage(results)
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
@@ -334,3 +345,22 @@ m AS (SELECT row_id, abs(home_score - away_score) AS goal_margin FROM clean_resu
 f AS (SELECT quantile_cont(goal_margin, 0.75) + 1.5 * (quantile_cont(goal_margin, 0.75)
                                                        - quantile_cont(goal_margin, 0.25)) AS fence FROM m)
 SELECT row_id, goal_margin, fence FROM m, f WHERE goal_margin > fence"""
+
+HEAD_TO_HEAD_RECORDS_SQL = f"""WITH {CLEAN_RESULTS_CTE},
+p AS (SELECT least(home_team, away_team) AS team_a, greatest(home_team, away_team) AS team_b,
+             CASE WHEN home_team < away_team THEN home_score ELSE away_score END AS ga,
+             CASE WHEN home_team < away_team THEN away_score ELSE home_score END AS gb
+      FROM clean_results WHERE home_team <> away_team)
+SELECT team_a, team_b, count(*) AS matches, count_if(ga > gb) AS wins_a, count_if(ga < gb) AS wins_b,
+       count_if(ga = gb) AS draws, sum(ga) AS goals_a, sum(gb) AS goals_b
+FROM p GROUP BY team_a, team_b"""
+
+HOME_ADVANTAGE_BY_DECADE_SQL = f"""WITH {CLEAN_RESULTS_CTE},
+r AS (SELECT c.*, raw.neutral FROM clean_results c JOIN results raw USING (row_id))
+SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade,
+       CASE WHEN neutral THEN 'neutral' ELSE 'home_ground' END AS venue, count(*) AS matches,
+       100 * avg(CASE WHEN home_score > away_score THEN 1.0 ELSE 0.0 END) AS home_win_rate,
+       100 * avg(CASE WHEN home_score = away_score THEN 1.0 ELSE 0.0 END) AS draw_rate,
+       100 * avg(CASE WHEN home_score < away_score THEN 1.0 ELSE 0.0 END) AS away_win_rate,
+       avg(home_score - away_score) AS mean_goal_difference
+FROM r WHERE neutral IS NOT NULL GROUP BY 1, 2"""
