@@ -123,3 +123,17 @@ def test_blocked_running_sums_equal_one_window(spark):
     w = Window.partitionBy("g").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("g", "seq", F.sum("v").over(w).alias("s"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_context_features_match_pandas(spark, sf):
+    from touchline.operators.features import LEAKAGE_FREE_SPEC, context_features
+    panel = spark.read.parquet(os.path.join(sf, "rating_panel.parquet"))
+    got = context_features(panel, LEAKAGE_FREE_SPEC).toPandas().set_index("Id").sort_index()
+    pdf = panel.toPandas().set_index("Id").sort_index()
+    for prefix, keys in LEAKAGE_FREE_SPEC.groups:
+        grouped = pdf.groupby(keys, dropna=False)
+        for c in ["offensive_contribution", "market_value_eur"]:
+            mean = grouped[c].transform("mean")
+            assert np.allclose(got[f"{prefix}_{c}_mean"], mean, rtol=1e-9, equal_nan=True)
+            assert np.allclose(got[f"{prefix}_{c}_diff"], pdf[c] - mean, rtol=1e-9, atol=1e-6, equal_nan=True)
+        assert (got[f"{prefix}_row_count"] == grouped[c].transform("size")).all()

@@ -53,23 +53,35 @@ def pct_rank(c: str, keys: Sequence[str]) -> Column:
     return F.when(F.col(c).isNotNull(), avg_rank / F.count(F.col(c)).over(w))
 
 
-def group_context_columns(spec: ContextSpec) -> list[Column]:
-    cols = []
-    for prefix, keys in spec.groups:
-        w = Window.partitionBy(*keys)
-        for c in spec.aggregate:
-            mean = F.avg(c).over(w)
-            cols += [mean.alias(f"{prefix}_{c}_mean"), (F.col(c) - mean).alias(f"{prefix}_{c}_diff")]
-        cols.append(F.count(F.lit(1)).over(w).alias(f"{prefix}_row_count"))
-    for prefix, keys in spec.rank_groups:
-        for c in spec.ranked:
-            cols.append(pct_rank(c, keys).alias(f"{prefix}_{c}_pct_rank"))
-    return cols
+def _group_means(panel: DataFrame, prefix: str, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Per group: mean of each column and the row count (null keys form their own group)."""
+    return panel.groupBy(*keys).agg(*[F.avg(c).alias(f"{prefix}_{c}_mean") for c in cols],
+                                    F.count(F.lit(1)).alias(f"{prefix}_row_count"))
 
 
 def context_features(panel: DataFrame, spec: ContextSpec = LEAKAGE_FREE_SPEC) -> DataFrame:
-    """All panel columns plus the group means, differences, row counts and percentile ranks."""
-    return panel.repartition("match_id").select("*", *group_context_columns(spec))
+    """All panel columns plus the group means, differences, row counts and percentile ranks.
+
+    Group means are aggregations joined back on the group keys (null-safe, so null keys form
+    a group): partial aggregation and AQE's skew-join splitting keep a frequent player or
+    match from landing in one task. Percentile ranks need an order within the group and use
+    windows over the match groups, which share one hash partitioning by match_id.
+    """
+    out = panel
+    added = []
+    for prefix, keys in spec.groups:
+        stats = _group_means(panel, prefix, keys, spec.aggregate)
+        renamed = stats.select(*[F.col(k).alias(f"_k_{k}") for k in keys],
+                               *[c for c in stats.columns if c not in keys])
+        cond = [out[k].eqNullSafe(renamed[f"_k_{k}"]) for k in keys]
+        out = out.join(renamed, cond, "left").drop(*[f"_k_{k}" for k in keys])
+        for c in spec.aggregate:
+            mean = F.col(f"{prefix}_{c}_mean")
+            added += [mean, (F.col(c) - mean).alias(f"{prefix}_{c}_diff")]
+        added.append(F.col(f"{prefix}_row_count"))
+    ranks = [pct_rank(c, keys).alias(f"{prefix}_{c}_pct_rank")
+             for prefix, keys in spec.rank_groups for c in spec.ranked]
+    return out.repartition("match_id").select(*panel.columns, *added, *ranks)
 
 
 def group_pct_ranks(panel: DataFrame, cols: Sequence[str], keys: Sequence[str] = ("match_id",),
