@@ -17,7 +17,7 @@ from touchline.plans.sqlparts import (
     CLEAN_GOALS_CTE, CLEAN_RESULTS_CTE, CLEAN_SHOOTOUTS_CTE, CUTOFF, TEAM_ROWS_CTE, iso_date,
 )
 from touchline.session import run_concurrently, run_folder
-from touchline.sources import read_table, write_table
+from touchline.sources import read_table, write_summary, write_table
 
 CLEAN_COLUMNS = ["row_id", "date", "home_team", "away_team", "home_score", "away_score",
                  "tournament", "decade", "total_goals", "goal_margin", "is_draw", "winner"]
@@ -111,8 +111,14 @@ def shootouts_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.shootouts_by_decade(_shootouts(spark, data_dir))
 
 
-def shootouts_by_tournament(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.shootouts_by_tournament(enrich_shootouts(spark, data_dir))
+def shootouts_by_tournament(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Top tournaments by shoot-outs; also writes the count of shoot-outs matching no result."""
+    out_dir = out_dir or run_folder(spark, "shootouts_by_tournament")
+    enriched = enrich_shootouts(spark, data_dir)
+    path = write_table(H.shootouts_by_tournament(enriched), os.path.join(out_dir, "top"))
+    write_summary(spark, {"unmatched_shootouts": H.unmatched_shootouts(enriched)},
+                  os.path.join(out_dir, "summary"))
+    return spark.read.parquet(path)
 
 
 def shootout_tournament_report(spark: SparkSession, data_dir: str) -> dict:
@@ -158,8 +164,12 @@ def describe_match_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.describe_columns(featured, ["home_score", "away_score", "total_goals", "goal_margin"])
 
 
-def margin_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.iqr_outliers(C.match_features(_results(spark, data_dir)), "goal_margin", "row_id")
+def margin_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Results above the upper fence; also writes the fence, flagged count and share."""
+    out_dir = out_dir or run_folder(spark, "margin_outliers")
+    featured = C.match_features(_results(spark, data_dir))
+    write_summary(spark, H.outlier_report(featured, "goal_margin"), os.path.join(out_dir, "summary"))
+    return H.iqr_outliers(featured, "goal_margin", "row_id")
 
 
 def margin_outlier_report(spark: SparkSession, data_dir: str) -> dict:
