@@ -74,6 +74,7 @@ CASES = [
     (streams.event_feed_landing, events.EVENT_FEED_LANDING_SQL),
     (streams.stream_match_scoreboard, events.MATCH_FINAL_SCORES_SQL),
     (streams.stream_dismissals, events.DISMISSALS_SQL),
+    (streams.stream_team_event_summary, events.TEAM_EVENT_SUMMARY_SQL),
     (streams.stream_group_standings, groups.GROUP_STANDINGS_FROM_FEED_SQL),
     (streams.stream_scan_validation, tickets.GATE_SCAN_COUNTS_SQL),
 ]

@@ -65,6 +65,13 @@ def test_live_dismissals_equal_batch(spark, data_root, folder):
     assert_same(got, events.DISMISSALS_SQL, data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_live_team_totals_equal_batch(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = _run_in_two_steps(spark, streams.stream_team_event_summary, data_dir, "match_events", "ingested_at")
+    assert_same(got, events.TEAM_EVENT_SUMMARY_SQL, data_dir)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_live_group_tables_equal_batch(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

@@ -120,6 +120,57 @@ def stream_dismissals(spark: SparkSession, data_dir: str, out_dir: str | None =
     return B.latest_by_key(B.read_batches(spark, cards, DISMISSAL_SCHEMA), ["match_id", "team"])
 
 
+TEAM_TOTALS_SCHEMA = schema_from(
+    "team STRING, matches BIGINT, goals BIGINT, incidents BIGINT, substitutions BIGINT")
+
+
+def stream_team_event_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                              source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per-team totals of the feed kept current as events land.
+
+    Each batch adds the newly landed events to the touched teams' totals (a match counts
+    for a team the first time one of its events lands) and re-decides the dismissals of the
+    touched (match, team) pairs, so late incidents are handled as in the batch job.
+    """
+    out_dir = out_dir or run_folder(spark, "stream_team_event_summary")
+    landed = os.path.join(out_dir, "events")
+    totals, cards = os.path.join(out_dir, "team_totals"), os.path.join(out_dir, "dismissals")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = _land(spark, batch, batch_id, landed)
+        prior_events = B.read_batches(spark, landed, EVENT_SCHEMA, before=batch_id)
+        sides = F.array(F.col("home_team"), F.col("away_team"))
+        seen = prior_events.select("match_id", F.explode(sides).alias("team")).distinct()
+        new_matches = (fresh.select("match_id", F.explode(sides).alias("team")).distinct()
+                       .join(seen, ["match_id", "team"], "left_anti")
+                       .groupBy("team").agg(F.count(F.lit(1)).alias("dm")))
+        et = F.col("event_type")
+        counted = fresh.filter(F.col("team").isNotNull()).groupBy("team").agg(
+            F.count_if(et == "GOAL").alias("dg"), F.count_if(et == "INCIDENT").alias("di"),
+            F.count_if(et == "SUBSTITUTION").alias("ds"))
+        delta = new_matches.join(counted, "team", "full_outer")
+        prior = B.latest_by_key(B.read_batches(spark, totals, TEAM_TOTALS_SCHEMA, before=batch_id), ["team"])
+        merged = delta.join(prior, "team", "left").select(
+            "team", *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(d), F.lit(0))).cast("long").alias(c)
+                      for c, d in [("matches", "dm"), ("goals", "dg"), ("incidents", "di"),
+                                   ("substitutions", "ds")]])
+        B.write_batch(merged, totals, batch_id)
+        touched = (fresh.filter((et == "INCIDENT") & F.col("team").isNotNull() & F.col("player").isNotNull())
+                   .select("match_id", "team").distinct())
+        incidents = (_landed(spark, landed).filter(et == "INCIDENT")
+                     .join(touched, ["match_id", "team"], "left_semi"))
+        B.write_batch(EV.dismissals(incidents), cards, batch_id)
+
+    B.run_to_end(_source(spark, data_dir, "match_events", source, max_files), handle,
+                 os.path.join(out_dir, "_checkpoint"))
+    current = B.latest_by_key(B.read_batches(spark, totals, TEAM_TOTALS_SCHEMA), ["team"])
+    red = (B.latest_by_key(B.read_batches(spark, cards, DISMISSAL_SCHEMA), ["match_id", "team"])
+           .groupBy("team").agg(F.count(F.lit(1)).alias("dismissals")))
+    return (current.filter(F.col("matches") > 0).join(red, "team", "left")
+            .select("team", "matches", "goals", "incidents", "substitutions",
+                    F.coalesce("dismissals", F.lit(0)).cast("long").alias("dismissals")))
+
+
 # ---------------------------------------------------------------------------------------
 # Group score feed.
 
