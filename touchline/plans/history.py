@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from touchline.operators import cleaning as C
 from touchline.operators import history as H
 from touchline.plans.sqlparts import (
-    CLEAN_GOALS_CTE, CLEAN_RESULTS_CTE, CLEAN_SHOOTOUTS_CTE, CUTOFF, TEAM_ROWS_CTE, iso_date,
+    CLEAN_GOALS_CTE, CLEAN_RESULTS_CTE, CLEAN_SHOOTOUTS_CTE, TEAM_ROWS_CTE, iso_date,
 )
 from touchline.session import run_concurrently, run_folder
 from touchline.sources import read_table, write_summary, write_table
@@ -131,8 +131,15 @@ def shootout_tournament_report(spark: SparkSession, data_dir: str) -> dict:
         enriched.unpersist()
 
 
-def enrich_goals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return H.enrich_goals(_goals(spark, data_dir), _links(spark, data_dir))
+def enrich_goals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Goals with the final score of their match.
+
+    The links are written once to the run folder; the uniqueness check and the join both
+    read that table, so the cleaning and keep-first aggregation run a single time.
+    """
+    out_dir = out_dir or run_folder(spark, "enrich_goals")
+    path = write_table(_links(spark, data_dir), os.path.join(out_dir, "result_links"))
+    return H.enrich_goals(_goals(spark, data_dir), spark.read.parquet(path))
 
 
 def first_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
