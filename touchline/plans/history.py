@@ -121,16 +121,6 @@ def shootouts_by_tournament(spark: SparkSession, data_dir: str, out_dir: str | N
     return spark.read.parquet(path)
 
 
-def shootout_tournament_report(spark: SparkSession, data_dir: str) -> dict:
-    """Top tournaments plus the number of kept shoot-outs matching no result."""
-    enriched = enrich_shootouts(spark, data_dir).cache()
-    try:
-        return {"top": [r.asDict() for r in H.shootouts_by_tournament(enriched).collect()],
-                "unmatched": H.unmatched_shootouts(enriched)}
-    finally:
-        enriched.unpersist()
-
-
 def enrich_goals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Goals with the final score of their match.
 
@@ -179,10 +169,6 @@ def margin_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return H.iqr_outliers(featured, "goal_margin", "row_id")
 
 
-def margin_outlier_report(spark: SparkSession, data_dir: str) -> dict:
-    return H.outlier_report(C.match_features(_results(spark, data_dir)), "goal_margin")
-
-
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.approx_quantiles(C.match_features(_results(spark, data_dir)),
                               ["goal_margin", "total_goals"], [0.25, 0.5, 0.75, 0.9, 0.99])
