@@ -13,22 +13,27 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def match_final_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score, result (home, away or draw), penalties flag and phase of every match."""
     return EV.final_scores(_events(spark, data_dir))
 
 
 def match_scoreboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running score after every counted goal of every match, with the home side's status."""
     return EV.scoreboard(_events(spark, data_dir))
 
 
 def dismissals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players sent off at their second incident in a match, with the teammates left."""
     return EV.dismissals(_events(spark, data_dir))
 
 
 def shootout_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoot-out totals per match and the first round from five on that decided it."""
     return EV.shootout_progress(_events(spark, data_dir))
 
 
 def team_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: matches, goals, incidents, substitutions and dismissals over the feed."""
     events = _events(spark, data_dir)
     return EV.team_summary(events, EV.dismissals(events))
 

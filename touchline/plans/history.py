@@ -62,52 +62,63 @@ def clean_match_history(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def team_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaned result from both sides: goals for, against and points."""
     return H.team_matches(_results(spark, data_dir))
 
 
 def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time record per team: matches, goals, goals against, points and per-match rates."""
     return H.team_summary(H.team_matches(_results(spark, data_dir))).select(
         "team", "matches", "goals", "goals_against", "points", "points_per_match", "goals_per_match")
 
 
 def team_points_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten teams with the most points per match among teams with 100+ matches."""
     s = team_summary(spark, data_dir)
     return H.top_efficiency(s, "points_per_match").select(
         "rank", "team", "matches", "points", "points_per_match")
 
 
 def team_goals_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten teams with the most goals per match among teams with 100+ matches."""
     s = team_summary(spark, data_dir)
     return H.top_efficiency(s, "goals_per_match").select(
         "rank", "team", "matches", "goals", "goals_per_match")
 
 
 def top_team_goals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten teams with the most goals over the whole history."""
     return H.top_team_goals(team_summary(spark, data_dir)).select(
         "rank", "team", "matches", "goals", "goals_per_match")
 
 
 def top_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten scorers with the most credited goals (own goals excluded)."""
     return H.top_scorers(_goals(spark, data_dir))
 
 
 def result_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One cleaned result per match key (smallest row_id), used to link goals and shoot-outs."""
     return _links(spark, data_dir)
 
 
 def era_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per decade: matches, goals per match, draw percentage and mean winning margin."""
     return H.era_summary(_results(spark, data_dir))
 
 
 def most_lopsided(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten results with the largest goal margin."""
     return H.most_lopsided(C.match_features(_results(spark, data_dir)))
 
 
 def enrich_shootouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shoot-outs with the tournament of their linked result (null when none) and decade."""
     return H.enrich_shootouts(_shootouts(spark, data_dir), _links(spark, data_dir))
 
 
 def shootouts_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of shoot-outs per decade, linked or not."""
     return H.shootouts_by_decade(_shootouts(spark, data_dir))
 
 
@@ -133,14 +144,17 @@ def enrich_goals(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def first_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per match with all goal minutes known: the team alone at the earliest goal, and whether it won."""
     return H.first_scorers(_goals(spark, data_dir), _links(spark, data_dir))
 
 
 def lead_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per team: matches it scored first in, and how many of those it did not win."""
     return H.lead_failures(first_scorers(spark, data_dir))
 
 
 def worst_after_scoring_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten teams that most often failed to win after scoring first."""
     return H.worst_after_scoring_first(lead_failures(spark, data_dir))
 
 
@@ -152,11 +166,13 @@ def history_table_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rows and distinct match keys of each match-history source."""
     return H.key_audit({"results": _results(spark, data_dir), "goalscorers": _goals(spark, data_dir),
                         "shootouts": _shootouts(spark, data_dir)})
 
 
 def describe_match_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample std, min, quartiles and max of scores, totals and margins."""
     featured = C.match_features(_results(spark, data_dir))
     return H.describe_columns(featured, ["home_score", "away_score", "total_goals", "goal_margin"])
 
@@ -170,6 +186,7 @@ def margin_outliers(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def approx_margin_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quantiles of goal margin and total goals in one bounded-memory pass."""
     return H.approx_quantiles(C.match_features(_results(spark, data_dir)),
                               ["goal_margin", "total_goals"], [0.25, 0.5, 0.75, 0.9, 0.99])
 

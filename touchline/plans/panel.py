@@ -42,29 +42,35 @@ def schema_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per panel column: type, missing and distinct values per split, and an example value."""
     return Q.column_catalog(_panel(spark, data_dir), ID, SPLIT, LABEL)
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per split: rows, null cells, duplicate ids and duplicate rows."""
     panel = _panel(spark, data_dir).filter(F.col(SPLIT).isin("train", "test"))
     return Q.quality_summary(panel, ID, SPLIT, LABEL)
 
 
 def target_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distribution summary of the training label."""
     return Q.target_summary(_labelled(_panel(spark, data_dir)), LABEL)
 
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Equal-width histograms of training ratings: all (40 bins) and positive (35 bins)."""
     labelled = _labelled(_panel(spark, data_dir)).select(LABEL)
     return (Q.histogram(labelled, LABEL, 40, "all")
             .unionByName(Q.histogram(labelled.filter(F.col(LABEL) > 0), LABEL, 35, "positive")))
 
 
 def rating_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty smallest distinct training ratings with their counts."""
     return Q.value_counts(_labelled(_panel(spark, data_dir)), LABEL, 20)
 
 
 def minutes_rating_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zero minutes against zero rating on training rows, with totals."""
     labelled = _labelled(_panel(spark, data_dir))
     return Q.crosstab_margins(labelled, F.col("minutes_played") == 0, F.col(LABEL) == 0,
                               "minutes_zero", "rating_zero")
@@ -93,26 +99,31 @@ def _numeric(panel: DataFrame) -> list[str]:
 
 
 def target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The thirty numeric columns most correlated with the label."""
     panel = _panel(spark, data_dir)
     return Q.target_correlations(_train(panel), LABEL, _numeric(panel), 30)
 
 
 def numeric_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 numeric columns whose test mean moved most from train, in train std units."""
     panel = _panel(spark, data_dir)
     return Q.numeric_shift(_train(panel), panel.filter(F.col(SPLIT) == "test"), _numeric(panel), 25)
 
 
 def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the hidden label file covers the test rows, with its public and private sizes."""
     panel = _panel(spark, data_dir)
     return Q.label_coverage(panel.filter(F.col(SPLIT) == "test"),
                             read_table(spark, data_dir, "rating_solution"), ID)
 
 
 def player_key_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap of player and match keys between the splits."""
     return Q.key_overlap(_panel(spark, data_dir), KEYS, SPLIT)
 
 
 def category_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per text column: values per split, shared values and test values unseen in training."""
     panel = _panel(spark, data_dir)
     return Q.category_coverage(panel, Q.string_columns(panel, exclude=[ID, SPLIT]), SPLIT)
 

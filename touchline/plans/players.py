@@ -18,14 +18,17 @@ def _pool(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_player_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market value text of every player as euros."""
     return V.normalize_money(read_table(spark, data_dir, "players"))
 
 
 def player_pool(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete-case player pool used by PCA and similarity search."""
     return _pool(spark, data_dir)
 
 
 def find_target_player(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """The single pool player with the target name (fails unless exactly one)."""
     pool = _pool(spark, data_dir)
     name = target_name if target_name is not None else S.default_target_name(pool)
     row = S.find_target(pool, name)
@@ -33,14 +36,17 @@ def find_target_player(spark: SparkSession, data_dir: str, target_name: str | No
 
 
 def standardize_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population z-scores of the nine scouting features."""
     return V.standardize(_pool(spark, data_dir), V.FEATURES)
 
 
 def feature_scales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and population std of each raw feature, largest spread first."""
     return V.feature_scales(_pool(spark, data_dir), V.FEATURES)
 
 
 def covariance_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Covariance of the standardized features as 81 (row, column) entries."""
     pool = _pool(spark, data_dir)
     z = V.standardize(pool, V.FEATURES, keep=())
     c = V.covariance(z, [f"z_{f}" for f in V.FEATURES])
@@ -53,12 +59,14 @@ def _pca(spark: SparkSession, data_dir: str):
 
 
 def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Eigenvalues with explained and cumulative variance of all components."""
     _, model = _pca(spark, data_dir)
     return spark.createDataFrame(model.variance_rows(), "component STRING, eigenvalue DOUBLE, "
                                  "explained_variance DOUBLE, cumulative_variance DOUBLE")
 
 
 def pca_loadings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loadings of all components, each signed so its largest loading is positive."""
     _, model = _pca(spark, data_dir)
     return spark.createDataFrame(model.loading_rows(), "component STRING, feature STRING, loading DOUBLE")
 
@@ -151,23 +159,28 @@ class ScoutingRun:
 
 
 def similarity_scores(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """Every pool player scored against the target under four metrics, raw and standardized."""
     return ScoutingRun(spark, data_dir, target_name).scores()
 
 
 def complete_ranks(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """Full-pool rank of every player per metric on standardized features."""
     return ScoutingRun(spark, data_dir, target_name).ranks()
 
 
 def consensus_shortlist(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """Five players no older than the target with the best mean rank over four metrics."""
     return ScoutingRun(spark, data_dir, target_name).shortlist()
 
 
 def shortlist_pca_distance(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """The shortlist on the first two components with its distance to the target."""
     run = ScoutingRun(spark, data_dir, target_name)
     return run.shortlist_with_pca().select("Recommendation", "ID", "PC1", "PC2", "pca_distance")
 
 
 def topk_overlap(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """Shared players between the top-five lists of every pair of metrics."""
     return S.topk_overlap(ScoutingRun(spark, data_dir, target_name).top_lists())
 
 
@@ -191,6 +204,7 @@ def _summary_frame(run: ScoutingRun, top: DataFrame | None = None,
 
 
 def scouting_summary(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
+    """One nested row summarising a scouting run."""
     return _summary_frame(ScoutingRun(spark, data_dir, target_name))
 
 

@@ -54,14 +54,17 @@ def _boosted_features(df: DataFrame) -> list[str]:
 # Splits, baselines and linear models.
 
 def group_pct_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-match percentile ranks (ties averaged) of four contribution scores."""
     return FE.group_pct_ranks(_panel(spark, data_dir), FE.COMPONENTS[:4], ["match_id"], "match", ID)
 
 
 def player_group_holdout(spark: SparkSession, data_dir: str, fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Holds out ceil(fraction x players) training players by a seeded hash."""
     return V.group_holdout(_split(_panel(spark, data_dir), "train"), GROUP, fraction, seed)
 
 
 def player_group_kfold(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Assigns training players to folds so no player spans folds and folds stay balanced."""
     return V.group_kfold(_split(_panel(spark, data_dir), "train"), GROUP, k)
 
 
@@ -78,6 +81,7 @@ def ratio_baseline_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ridge_component_model(spark: SparkSession, data_dir: str, alpha: float = 10.0) -> DataFrame:
+    """Closed-form ridge of the rating on the seven standardized components (alpha 10)."""
     train = _split(_panel(spark, data_dir), "train").filter(M.active() & F.col(LABEL).isNotNull())
     model = V.fit_ridge(train, FE.COMPONENTS, LABEL, alpha)
     return spark.createDataFrame(model.terms(), "term STRING, coefficient DOUBLE")
@@ -91,6 +95,7 @@ def _holdout_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataF
 
 
 def polynomial_regression(spark: SparkSession, data_dir: str, degrees=(1, 2, 3, 5)) -> DataFrame:
+    """Player-holdout MSE of least-squares polynomials of performance_score."""
     fit_side, hold = _holdout_sides(spark, data_dir)
     active = fit_side.filter(M.active() & F.col(LABEL).isNotNull()).cache()
     rows = []
@@ -147,6 +152,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate models ranked by pooled out-of-fold MSE."""
     from pyspark.sql import Window
     oof = out_of_fold_scores(spark, data_dir)
     w = Window.orderBy(F.asc("oof_mse"), F.asc("model"))
@@ -222,31 +228,38 @@ def _single(spark: SparkSession, data_dir: str, build, spec=None) -> DataFrame:
 
 
 def residual_stack(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge plus boosted trees fitted to its residual, scored on test rows."""
     return _single(spark, data_dir, lambda d: _ridge_plus(d, "residual_stack", "boosted"))
 
 
 def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees on the numeric panel columns, scored on test rows."""
     return _single(spark, data_dir, lambda d: _boosted(d, BOOSTED, "boosted_trees"))
 
 
 def sampled_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gradient-boosted trees with 90% row and 80% feature sampling per tree."""
     return _single(spark, data_dir, lambda d: _boosted(d, SAMPLED, "sampled_boosted_trees"))
 
 
 def categorical_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on panel and context columns with text columns as categories."""
     return _single(spark, data_dir, lambda d: _categorical(d, "categorical_boosted_trees"),
                    FE.LEAKAGE_FREE_SPEC)
 
 
 def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge plus a bootstrap forest fitted to its residual."""
     return _single(spark, data_dir, lambda d: _ridge_plus(d, "random_forest", "forest"))
 
 
 def randomized_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge plus a forest without bootstrap and a 55% feature share per split."""
     return _single(spark, data_dir, lambda d: _ridge_plus(d, "randomized_forest", "randomized_forest"))
 
 
 def smooth_residual_learner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge plus the mean of four seeded factorization machines on its residual."""
     return _single(spark, data_dir, lambda d: _ridge_plus(d, "smooth_residual_learner", "smooth"))
 
 
@@ -299,6 +312,7 @@ def family_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def context_ensemble(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
                      offset: float = CONTEXT_OFFSET) -> DataFrame:
+    """Ridge plus randomized forest blended with categorical boosting on context features."""
     data = _Data(spark, data_dir, FE.WITH_PERFORMANCE_SPEC)
     feats = M.numeric_features(data.train, exclude=["jersey_number"])
     members = [_ridge_plus(data, "ridge_randomized_forest", "randomized_forest", feats),

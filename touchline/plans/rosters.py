@@ -9,14 +9,17 @@ from touchline.sources import read_table
 
 
 def team_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attack, defense and stamina ratings of each club's active lineup."""
     return R.team_strength(read_table(spark, data_dir, "rosters"))
 
 
 def bench_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each club's roster members outside the active lineup."""
     return R.bench(read_table(spark, data_dir, "rosters"))
 
 
 def recommend_substitutions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The substitution the fixed rule would make for each club, or why none."""
     return R.recommend_substitutions(read_table(spark, data_dir, "rosters"))
 
 

@@ -6,15 +6,18 @@ NUMBER = r"[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 
 
 def strip(x: str) -> str:
+    """SQL removing surrounding white space from a text expression."""
     return f"regexp_replace({x}, '^{WS}+|{WS}+$', '', 'g')"
 
 
 def iso_date(x: str) -> str:
+    """SQL reading a yyyy-MM-dd text as a calendar date, else null."""
     return (f"CASE WHEN regexp_full_match({x}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
             f"THEN CAST(try_strptime({x}, '%Y-%m-%d') AS DATE) END")
 
 
 def num_int(x: str) -> str:
+    """SQL reading number text as an integer truncated toward zero, else null."""
     return f"CASE WHEN regexp_full_match({x}, '{NUMBER}') THEN CAST(trunc(CAST({x} AS DOUBLE)) AS INTEGER) END"
 
 

@@ -13,6 +13,7 @@ from touchline.sources import read_table, write_table
 
 
 def issue_ticket_barcodes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Attach a checksum barcode to every ticket and write the barcode table."""
     out_dir = out_dir or run_folder(spark, "issue_ticket_barcodes")
     path = write_table(T.issue_barcodes(read_table(spark, data_dir, "tickets")),
                        os.path.join(out_dir, "barcodes"))
@@ -34,6 +35,7 @@ def validate_ticket_scans(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def gate_scan_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per gate: scans, valid, corrupted, unissued and repeat entries."""
     return T.gate_summary(_judged(spark, data_dir), read_table(spark, data_dir, "tickets"))
 
 

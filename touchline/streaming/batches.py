@@ -32,6 +32,7 @@ def source_path(folder: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """A file stream of Parquet files with a declared schema."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -50,6 +51,7 @@ def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
 
 
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Write one micro-batch's rows to its own partition, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
 
 
