@@ -59,6 +59,7 @@ CASES = [
     (events.dismissals, events.DISMISSALS_SQL),
     (events.shootout_progress, events.SHOOTOUT_PROGRESS_SQL),
     (events.team_event_summary, events.TEAM_EVENT_SUMMARY_SQL),
+    (events.scoreboard_timeline, events.SCOREBOARD_TIMELINE_SQL),
     (panel.quality_summary, panel.QUALITY_SUMMARY_SQL),
     (panel.target_summary, panel.TARGET_SUMMARY_SQL),
     (panel.rating_histogram, panel.RATING_HISTOGRAM_SQL),

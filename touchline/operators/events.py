@@ -135,3 +135,35 @@ def team_summary(events: DataFrame, dismissed: DataFrame) -> DataFrame:
     out = teams.join(counts, "team", "left").join(red, "team", "left")
     return out.select("team", "matches", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                             for c in ["goals", "incidents", "substitutions", "dismissals"]])
+
+
+def scoreboard_timeline(events: DataFrame) -> DataFrame:
+    """One row per match minute from 1 to the match's last event minute.
+
+    home_goals and away_goals count the match's goals up to and including that minute
+    (goals without a minute are not placed); phase is first_half until the minute of the
+    first HALF_TIME event, second_half after it, finished from the first FULL_TIME minute.
+    The minute grid is generated per match (bounded by the match length), and running sums
+    use a window over a match's minutes only.
+    """
+    et = F.col("event_type")
+    side = _side()
+    per_match = events.groupBy("match_id").agg(
+        F.max("minute").alias("_last"),
+        F.min(F.when(et == "HALF_TIME", F.col("minute"))).alias("_ht"),
+        F.min(F.when(et == "FULL_TIME", F.col("minute"))).alias("_ft"))
+    grid = (per_match.filter(F.col("_last") >= 1)
+            .select("match_id", "_ht", "_ft", F.explode(F.sequence(F.lit(1), F.col("_last"))).alias("minute")))
+    goals = (events.filter((et == "GOAL") & side.isNotNull() & F.col("minute").isNotNull())
+             .groupBy("match_id", "minute").agg(F.count_if(side == "home").alias("h"),
+                                                F.count_if(side == "away").alias("a")))
+    w = Window.partitionBy("match_id").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
+    joined = grid.join(goals, ["match_id", "minute"], "left")
+    phase = (F.when(F.col("_ft").isNotNull() & (F.col("minute") >= F.col("_ft")), F.lit("finished"))
+             .when(F.col("_ht").isNotNull() & (F.col("minute") > F.col("_ht")), F.lit("second_half"))
+             .otherwise(F.lit("first_half")))
+    return joined.select(
+        "match_id", F.col("minute").cast("int"),
+        F.sum(F.coalesce("h", F.lit(0))).over(w).cast("int").alias("home_goals"),
+        F.sum(F.coalesce("a", F.lit(0))).over(w).cast("int").alias("away_goals"),
+        phase.alias("phase"))

@@ -38,6 +38,11 @@ def team_event_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.team_summary(events, EV.dismissals(events))
 
 
+def scoreboard_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running score and phase of every match at every minute, for live-style display."""
+    return EV.scoreboard_timeline(_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -103,3 +108,20 @@ FROM t LEFT JOIN c USING (team) LEFT JOIN d USING (team)"""
 EVENT_FEED_LANDING_SQL = f"""WITH {_EV}
 SELECT event_id, match_id, seq, home_team, away_team, event_type, minute, team, player, outcome_text,
        kick_round, kick_scored, event_time, ingested_at FROM ev"""
+
+SCOREBOARD_TIMELINE_SQL = f"""WITH {_EV},
+m AS (SELECT match_id, max(minute) AS last_minute,
+             min(CASE WHEN event_type = 'HALF_TIME' THEN minute END) AS ht,
+             min(CASE WHEN event_type = 'FULL_TIME' THEN minute END) AS ft
+      FROM ev GROUP BY match_id HAVING max(minute) >= 1),
+grid AS (SELECT match_id, ht, ft, unnest(range(1, last_minute + 1)) AS minute FROM m),
+g AS (SELECT match_id, minute, count_if(team = home_team) AS h, count_if(team = away_team) AS a
+      FROM ev WHERE event_type = 'GOAL' AND (team = home_team OR team = away_team) AND minute IS NOT NULL
+      GROUP BY match_id, minute)
+SELECT grid.match_id, CAST(grid.minute AS INTEGER) AS minute,
+       CAST(sum(coalesce(g.h, 0)) OVER w AS INTEGER) AS home_goals,
+       CAST(sum(coalesce(g.a, 0)) OVER w AS INTEGER) AS away_goals,
+       CASE WHEN ft IS NOT NULL AND grid.minute >= ft THEN 'finished'
+            WHEN ht IS NOT NULL AND grid.minute > ht THEN 'second_half' ELSE 'first_half' END AS phase
+FROM grid LEFT JOIN g ON g.match_id = grid.match_id AND g.minute = grid.minute
+WINDOW w AS (PARTITION BY grid.match_id ORDER BY grid.minute ROWS UNBOUNDED PRECEDING)"""
