@@ -77,3 +77,14 @@ def test_residual_stack_beats_mean_on_player_holdout(spark, sf):
     mse = scored.agg(F.avg((pred - F.col("player_rating")) ** 2).alias("m"),
                      F.avg((baseline - F.col("player_rating")) ** 2).alias("b")).first()
     assert mse.m < mse.b
+
+
+def test_out_of_fold_predicts_every_train_row_once(spark, sf, quick):
+    train_rows = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).filter("split = 'train'").count()
+    scores = {r.model: (r.rows, r.oof_mse) for r in ratings.out_of_fold_scores(spark, sf).collect()}
+    assert set(scores) == {"ridge", "direct_boosting", "ridge_residual_boosting"}
+    assert all(rows == train_rows and mse >= 0 for rows, mse in scores.values())
+    board = ratings.model_leaderboard(spark, sf).orderBy("rank").collect()
+    assert [r.rank for r in board] == list(range(1, 6))
+    assert {r.model for r in board} >= set(scores) | {"ratio_baseline", "mean_active_rating"}
+    assert [r.oof_mse for r in board] == sorted(r.oof_mse for r in board)

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import strip_ws
@@ -107,8 +107,14 @@ def polynomial_regression(spark: SparkSession, data_dir: str, degrees=(1, 2, 3,
     return spark.createDataFrame(rows, "degree INT, holdout_mse DOUBLE")
 
 
-def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Pooled out-of-fold MSE of ridge, direct boosting and ridge + residual boosting."""
+def _out_of_fold(spark: SparkSession, data_dir: str, k: int = 5, baselines: bool = False) -> DataFrame:
+    """One row per model with rows and pooled out-of-fold MSE over all train rows.
+
+    Ridge models for every fold come from one aggregation of per-fold sufficient statistics;
+    the boosters are fitted once per fold on the other folds' active rows. With
+    ``baselines`` the ratio rule (performance_score / 10) and the fold's mean active rating
+    are scored the same way.
+    """
     train = _split(_panel(spark, data_dir), "train")
     folds = V.group_kfold(train, GROUP, k).select(GROUP, "fold")
     tagged = train.join(folds, GROUP).cache()
@@ -119,10 +125,13 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
         total = st if total is None else V.Stats(total.n + st.n, total.s + st.s, total.sxx + st.sxx,
                                                  total.sy + st.sy, total.sxy + st.sxy)
     empty = V.Stats(0.0, total.s * 0, total.sxx * 0, 0.0, total.sxy * 0)
-    ridges = {f: V.ridge_from_stats(total - per_fold.get(f, empty), FE.COMPONENTS, 10.0) for f in range(k)}
+    rest = {f: total - per_fold.get(f, empty) for f in range(k)}
+    ridges = {f: V.ridge_from_stats(rest[f], FE.COMPONENTS, 10.0) for f in range(k)}
     ridge_col = F.lit(None).cast("double")
+    mean_col = F.lit(None).cast("double")
     for f, m in ridges.items():
         ridge_col = F.when(F.col("fold") == f, m.predict()).otherwise(ridge_col)
+        mean_col = F.when(F.col("fold") == f, F.lit(rest[f].sy / rest[f].n)).otherwise(mean_col)
     feats = _boosted_features(train)
     direct, stacked = [], []
     for f in range(k):
@@ -133,10 +142,14 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
         resid = M.residual_frame(fit_rows, ridges[f])
         r_model = M.fit_gbt(resid, feats, "_residual", FOLD_BOOSTED)
         stacked.append(M.predict(r_model, held, [ID], "residual"))
-    scored = (tagged.select(ID, LABEL, "minutes_played", ridge_col.alias("ridge"))
+    scored = (tagged.select(ID, LABEL, "minutes_played", "performance_score", ridge_col.alias("ridge"),
+                            mean_col.alias("mean"))
               .join(_union(direct), ID).join(_union(stacked), ID))
     preds = {"ridge": M.gated(F.col("ridge")), "direct_boosting": M.gated(F.col("direct")),
              "ridge_residual_boosting": M.gated(F.col("ridge") + F.col("residual"))}
+    if baselines:
+        preds["ratio_baseline"] = M.gated(F.col("performance_score") / 10.0, clip_it=False)
+        preds["mean_active_rating"] = M.gated(F.col("mean"))
     row = scored.agg(F.count(F.lit(1)).alias("rows"),
                      *[F.avg((p - F.col(LABEL)) ** 2).alias(n) for n, p in preds.items()]).first()
     tagged.unpersist()
@@ -144,6 +157,11 @@ def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
                                  "model STRING, rows BIGINT, oof_mse DOUBLE")
 
 
+def out_of_fold_scores(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """Pooled out-of-fold MSE of ridge, direct boosting and ridge + residual boosting."""
+    return _out_of_fold(spark, data_dir, k)
+
+
 def _union(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -153,8 +171,7 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate models ranked by pooled out-of-fold MSE."""
-    from pyspark.sql import Window
-    oof = out_of_fold_scores(spark, data_dir)
+    oof = _out_of_fold(spark, data_dir, baselines=True)
     w = Window.orderBy(F.asc("oof_mse"), F.asc("model"))
     return oof.select(F.row_number().over(w).cast("int").alias("rank"), "model", "oof_mse")
 
