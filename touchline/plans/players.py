@@ -158,30 +158,42 @@ class ScoutingRun:
         self.pool.unpersist()
 
 
+def _finish(run: ScoutingRun, df: DataFrame, job: str) -> DataFrame:
+    """Write a run's result to its folder, release the run's caches, return the written table."""
+    path = write_table(df, os.path.join(run_folder(run.spark, job), "result"))
+    run.release()
+    return run.spark.read.parquet(path)
+
+
 def similarity_scores(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
     """Every pool player scored against the target under four metrics, raw and standardized."""
-    return ScoutingRun(spark, data_dir, target_name).scores()
+    run = ScoutingRun(spark, data_dir, target_name)
+    return _finish(run, run.scores(), "similarity_scores")
 
 
 def complete_ranks(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
     """Full-pool rank of every player per metric on standardized features."""
-    return ScoutingRun(spark, data_dir, target_name).ranks()
+    run = ScoutingRun(spark, data_dir, target_name)
+    return _finish(run, run.ranks(), "complete_ranks")
 
 
 def consensus_shortlist(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
     """Five players no older than the target with the best mean rank over four metrics."""
-    return ScoutingRun(spark, data_dir, target_name).shortlist()
+    run = ScoutingRun(spark, data_dir, target_name)
+    return _finish(run, run.shortlist(), "consensus_shortlist")
 
 
 def shortlist_pca_distance(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
     """The shortlist on the first two components with its distance to the target."""
     run = ScoutingRun(spark, data_dir, target_name)
-    return run.shortlist_with_pca().select("Recommendation", "ID", "PC1", "PC2", "pca_distance")
+    out = run.shortlist_with_pca().select("Recommendation", "ID", "PC1", "PC2", "pca_distance")
+    return _finish(run, out, "shortlist_pca_distance")
 
 
 def topk_overlap(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
     """Shared players between the top-five lists of every pair of metrics."""
-    return S.topk_overlap(ScoutingRun(spark, data_dir, target_name).top_lists())
+    run = ScoutingRun(spark, data_dir, target_name)
+    return _finish(run, S.topk_overlap(run.top_lists()), "topk_overlap")
 
 
 def _summary_frame(run: ScoutingRun, top: DataFrame | None = None,
@@ -205,7 +217,8 @@ def _summary_frame(run: ScoutingRun, top: DataFrame | None = None,
 
 def scouting_summary(spark: SparkSession, data_dir: str, target_name: str | None = None) -> DataFrame:
     """One nested row summarising a scouting run."""
-    return _summary_frame(ScoutingRun(spark, data_dir, target_name))
+    run = ScoutingRun(spark, data_dir, target_name)
+    return _finish(run, _summary_frame(run), "scouting_summary")
 
 
 def player_similarity_search(spark: SparkSession, data_dir: str, target_name: str | None = None,
