@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import repeats
+from touchline.llm import repeats, similarity_join
 from touchline.llm.tables import read
 
 
@@ -13,3 +13,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without passages of 35 words that occur more than once in the corpus."""
     cleaned = repeats.remove_repeats(read(spark, data_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose sets of 4-word shingles are at least 85% alike."""
+    return similarity_join.similar_documents(read(spark, data_dir, "documents"), shingle=4, percent=85)
