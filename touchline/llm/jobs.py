@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import repeats, similarity_join
+from touchline.llm import packing, repeats, similarity_join
 from touchline.llm.tables import read
 
 
@@ -18,3 +20,13 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose sets of 4-word shingles are at least 85% alike."""
     return similarity_join.similar_documents(read(spark, data_dir, "documents"), shingle=4, percent=85)
+
+
+def vocabulary_path() -> str:
+    """The byte-level BPE tokenizer file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents, tokenised and packed into training sequences of at most 2048 tokens."""
+    return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary_path(), length=2048, separator=0)
