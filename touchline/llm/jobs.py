@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import packing, repeats, similarity_join
+from touchline.llm import archive, packing, repeats, similarity_join
 from touchline.llm.tables import read
+from touchline.session import run_folder
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,3 +31,12 @@ def vocabulary_path() -> str:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, tokenised and packed into training sequences of at most 2048 tokens."""
     return packing.pack_documents(read(spark, data_dir, "documents"), vocabulary_path(), length=2048, separator=0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All web pages written to an archive that stores equal payloads once, then read back."""
+    folder = run_folder(spark, "web_archive")
+    archive.write_archive(read(spark, data_dir, "pages"), folder)
+    return archive.read_archive(spark, folder).select(
+        "page_id", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
+        "record_type", "refers_to")
