@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import archive, packing, repeats, similarity_join
+from touchline.llm import archive, line_labels, packing, repeats, similarity_join
 from touchline.llm.tables import read
 from touchline.session import run_folder
 
@@ -40,3 +40,10 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive.read_archive(spark, folder).select(
         "page_id", F.length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"),
         "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line-based quality verdict of every document, with the counts behind it."""
+    docs = read(spark, data_dir, "documents")
+    field = line_labels.fit_lines(docs, read(spark, data_dir, "labels"))
+    return line_labels.judge_lines(docs, field, ["doc_id"])
