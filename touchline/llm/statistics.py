@@ -90,3 +90,23 @@ def count_texts(data: np.ndarray, offsets: np.ndarray) -> TextCounts:
         W.count_by_row(SYMBOLS[data], offsets), np.bincount(lines.row, duplicate, rows).astype(np.int64),
         sums(repeated, first_word, last_word), sums(distinct, first_word, last_word),
         np.searchsorted(lines.row, np.arange(rows + 1)), line_words, features)
+
+
+DOCUMENT_FEATURES = ("words", "word_bytes", *_CLASSES, "repeated", "duplicate_lines", "distinct", "line_words", "worst_symbols", "worst_repeated")
+
+
+def describe_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """One row of ``DOCUMENT_FEATURES`` per text: means over its words, and its worst lines."""
+    counts = count_texts(data, offsets)
+    n_words, n_lines = np.maximum(counts.n_words, 1), np.diff(counts.first)
+    weighted = np.zeros((len(counts.features) + 1, counts.features.shape[1]))
+    np.cumsum(counts.features * counts.line_words[:, None], axis=0, out=weighted[1:])
+    means = (weighted[counts.first[1:]] - weighted[counts.first[:-1]]) / n_words[:, None]
+    worst = np.zeros((len(n_words), 2))
+    full = n_lines > 0
+    if full.any():
+        columns = [LINE_FEATURES.index("symbols"), LINE_FEATURES.index("repeated")]
+        worst[full] = np.maximum.reduceat(counts.features[:, columns], counts.first[:-1][full])
+    return np.column_stack([
+        np.log1p(counts.n_words), means[:, 1:-1], counts.n_dup_lines / np.maximum(n_lines, 1),
+        counts.distinct_words / n_words, np.log1p(counts.n_words / np.maximum(n_lines, 1)), worst])
