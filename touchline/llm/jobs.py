@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import archive, line_labels, packing, quality_model, repeats, similarity_join
+from touchline.llm import archive, licenses, line_labels, packing, quality_model, repeats, similarity_join
 from touchline.llm.tables import read
 from touchline.session import run_folder
 
@@ -53,3 +53,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones outside a held-out third."""
     docs = read(spark, data_dir, "documents")
     return quality_model.score_quality(docs, quality_model.fit_quality(docs, read(spark, data_dir, "labels")))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License phrases and notices in every document."""
+    return licenses.find_licenses(read(spark, data_dir, "documents"))
