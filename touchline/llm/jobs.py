@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import archive, licenses, line_labels, packing, quality_model, repeats, similarity_join
+from touchline.llm import archive, licenses, line_labels, mixture, packing, quality_model, repeats, similarity_join
 from touchline.llm.tables import read
 from touchline.session import run_folder
 
@@ -58,3 +58,20 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.find_licenses(read(spark, data_dir, "documents"))
+
+
+#: Target weights of the corpus mix: long texts over short ones, English over other languages.
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_WEIGHTS = {"domain": {"long": 3.0, "short": 1.0}, "lang": {"en": 4.0, "*": 1.0}}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    """Add the token estimate, and the domain: texts of 1000 tokens and more are long."""
+    return docs.withColumn("n_tokens", mixture.estimated_tokens(F.col("text"))).withColumn(
+        "domain", F.when(F.col("n_tokens") >= 1000, "long").otherwise("short"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents chosen to bring domains, languages and sources to their target weights."""
+    docs = with_domain(read(spark, data_dir, "documents")).select("doc_id", *MIX_LEVELS, "n_tokens")
+    return mixture.mix_sources(docs, MIX_LEVELS, MIX_WEIGHTS, share=0.75, epochs=2)
