@@ -51,8 +51,10 @@ def _xor(digests: Column) -> Column:
 
 def fingerprint(digests: Column, cells: int = 16) -> Column:
     """The sketch of one text in a single small subtable, as text: its size and cells in hex."""
-    parts = [F.lpad(F.hex(_xor(F.filter(digests, lambda x, c=c: F.shiftright(x, 16).bitwiseAND(F.lit(cells - 1)) == c))), 16, "0")
-             for c in range(cells)]
+    def cell(number: int) -> Column:
+        return _xor(F.filter(digests, lambda x: F.shiftright(x, 16).bitwiseAND(F.lit(cells - 1)) == number))
+
+    parts = [F.lpad(F.hex(cell(i)), 16, "0") for i in range(cells)]
     return F.concat(F.hex(F.size(digests)), F.lit(":"), *parts)
 
 
