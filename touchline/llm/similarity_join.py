@@ -20,14 +20,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm import words as W
 from touchline.llm.components import connect
 from touchline.llm.tables import Workspace, join_sized
 
-SKETCH_LONGS = 8
+SKETCH_LONGS = 16
 _SIZE_STEP = 1.5
 
 
@@ -86,7 +86,7 @@ def _band_values(members: np.ndarray, number: int, differing: int) -> np.ndarray
     values = np.zeros(bands, np.uint64)
     values[full] = np.bitwise_xor.reduceat(W.mix(members), starts[full])
     keys = W.mix(values + W.codes(bands)) ^ np.uint64(number * 0x9E3779B97F4A7C15 & (2**64 - 1))
-    return keys[full] if bands - len(full) < bands - differing else keys
+    return keys[full] if len(full) > differing else keys
 
 
 def _bands(shingle: int, percent: int):
@@ -116,18 +116,18 @@ def _sets(shingle: int):
     return run
 
 
+def _may_link(percent: int) -> Column:
+    """Whether sketches ``a_brief`` and ``b_brief`` leave the similarity possible."""
+    hamming = sum(F.bit_count(F.col("a_brief.sketch")[i].bitwiseXOR(F.col("b_brief.sketch")[i])) for i in range(SKETCH_LONGS))
+    return (100 + percent) * hamming <= (100 - percent) * (F.col("a_brief.size") + F.col("b_brief.size"))
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets reach the similarity."""
-    side = lambda x: sets.select(F.col("doc_id").alias(x), F.struct("size", "sketch").alias(f"{x}_brief"))
-    full = lambda x: sets.select(F.col("doc_id").alias(x), F.col("members").alias(f"{x}_members"))
-    both = F.col("a_brief.size") + F.col("b_brief.size")
-    hamming = sum(F.bit_count(F.col("a_brief.sketch")[i].bitwiseXOR(F.col("b_brief.sketch")[i])) for i in range(SKETCH_LONGS))
-    likely = (pairs.join(side("a"), "a").join(side("b"), "b")
-              .where((100 + percent) * hamming <= (100 - percent) * both)
-              .select("a", "b", both.alias("both")))
+    full = lambda x: sets.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("members").alias(f"{x}_members"))
     common = F.size(F.array_intersect("a_members", "b_members"))
-    return (likely.join(full("a"), "a").join(full("b"), "b")
-            .where(100 * common >= percent * (F.col("both") - common)).select("a", "b"))
+    return (pairs.join(full("a"), "a").join(full("b"), "b")
+            .where(100 * common >= percent * (F.col("a_size") + F.col("b_size") - common)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -159,7 +159,9 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     members = work.keep(join_sized(texts, ids, ["doc_id"]).mapInArrow(
         _sets(shingle), "doc_id long, size long, sketch array<long>, members array<long>"), "sets")
 
+    brief = lambda x: members.select(F.col("doc_id").alias(x), F.struct("size", "sketch").alias(f"{x}_brief"))
     stars = meets.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+    stars = stars.join(brief("a"), "a").join(brief("b"), "b").where(_may_link(percent)).select("a", "b")
     links = work.keep(_similar(stars, members, percent), "star_links")
     groups = connect(links, work, "star_groups")
 
@@ -168,10 +170,11 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
               .select("value", "doc_id", F.coalesce("component_id", "doc_id").alias("place")))
     open_values = (placed.groupBy("value").agg(F.min("place").alias("low"), F.max("place").alias("high"))
                    .where("low < high").select("value"))
-    apart = work.keep(placed.join(open_values, "value"), "apart")
-    left, right = (apart.select("value", F.col("doc_id").alias(x), F.col("place").alias(f"{x}_place")) for x in "ab")
-    pairs = (left.join(right, "value").where("a < b AND a_place != b_place").select("a", "b").distinct()
-             .join(stars, ["a", "b"], "left_anti"))
+    apart = work.keep(placed.join(open_values, "value"), "apart").join(members.select("doc_id", F.struct("size", "sketch").alias("brief")), "doc_id")
+    left, right = (apart.select("value", *[F.col(c).alias(n) for c, n in (("doc_id", x), ("place", f"{x}_place"), ("brief", f"{x}_brief"))])
+                   for x in "ab")
+    likely = (left["value"] == right["value"]) & (F.col("a") < F.col("b")) & (F.col("a_place") != F.col("b_place")) & _may_link(percent)
+    pairs = left.join(right, likely).select("a", "b").distinct()
     more = work.keep(_similar(pairs, members, percent), "other_links")
 
     every = links.unionByName(more).unionByName(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
