@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,26 +67,36 @@ def _paths(window: int):
 
 
 def _edges(window: int):
-    """Rows (edge, row_key, start) of all edges on the paths listed with each text."""
+    """Rows (anchor, edge, row_key, start) of all edges that start in the spans listed with each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in W.text_slices(batches):
             words = W.find_words(data, offsets)
-            rolling = W.Rolling(W.hash_words(data, words))
-            listed = rows.column("paths")
-            counts = listed.value_lengths().to_numpy(zero_copy_only=False)
-            paths = listed.flatten()
-            row = np.repeat(np.arange(len(rows)), counts)
-            begin, edges = (paths.field(i).to_numpy(zero_copy_only=False) for i in range(2))
-            anchors = np.repeat(paths.field(2).to_numpy(zero_copy_only=False), edges)
+            hashes = W.hash_words(data, words)
+            grams = W.hash_grams(hashes, ANCHOR)
+            anchors = grams[_smallest(grams, window - ANCHOR + 1)]
+            listed = rows.column("spans")
+            row = np.repeat(np.arange(len(rows)), listed.value_lengths().to_numpy(zero_copy_only=False))
+            begin, end = (listed.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+            edges = end - begin
             place = np.arange(edges.sum()) - np.repeat(np.cumsum(edges) - edges, edges) + np.repeat(begin, edges)
             row = np.repeat(row, edges)
             starts = place + words.first[row]
             yield pa.record_batch({
-                "anchor": anchors, "edge": W.signed(rolling.spans(starts, starts + window)),
+                "anchor": W.signed(anchors[starts]), "edge": W.signed(W.Rolling(hashes).spans(starts, starts + window)),
                 "row_key": rows.column("row_key").to_numpy(zero_copy_only=False)[row], "start": place})
     return run
 
 
+def _compacted(spans: DataFrame) -> DataFrame:
+    """Join spans (row_key, start, end) that touch or overlap; one row per text with its list ``spans``."""
+    in_order = Window.partitionBy("row_key").orderBy("start", "end")
+    reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = F.when(reached.isNull() | (F.col("start") > reached), 1).otherwise(0)
+    return (spans.withColumn("apart", apart).withColumn("number", F.sum("apart").over(in_order))
+            .groupBy("row_key", "number").agg(F.min("start").alias("start"), F.max("end").alias("end"))
+            .groupBy("row_key").agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+
+
 def _without(schema: list[str]):
     """Texts without the words of their spans."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -136,16 +146,15 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
         .where("seen > 1").select("anchor", (F.col("low") != F.col("high")).alias("branches")), "anchors")
     repeated = work.keep(join_sized(paths, anchors, ["anchor"]).drop("path"), "repeated_paths")
 
-    at_branches = work.keep(
-        repeated.where("branches").dropDuplicates(["row_key", "start"]).groupBy("row_key")
-        .agg(F.collect_list(F.struct("start", "edges", "anchor")).alias("paths")), "paths_at_branches")
+    at_branches = work.keep(_compacted(repeated.where("branches").select(
+        "row_key", "start", (F.col("start") + F.col("edges")).alias("end"))), "paths_at_branches")
     edges = work.keep(join_sized(texts, at_branches, ["row_key"]).mapInArrow(
         _edges(window), "anchor long, edge long, row_key long, start long"), "edges")
     twice = work.keep(edges.groupBy("anchor", "edge").count().where("count > 1").drop("count"), "repeated_edges")
     spans = (repeated.where("NOT branches").select("row_key", "start", (F.col("start") + F.col("edges") + window - 1).alias("end"))
              .unionByName(join_sized(edges, twice, ["anchor", "edge"])
                           .select("row_key", "start", (F.col("start") + window).alias("end"))))
-    spans = work.keep(spans.groupBy("row_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
+    spans = work.keep(_compacted(spans), "spans")
 
     fields = [*docs.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType()),
               T.StructField("kept_text", T.StringType())]

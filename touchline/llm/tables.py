@@ -6,11 +6,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from touchline.session import run_folder
 
-#: A join side is broadcast only after counting at most this many rows of a few longs (about 100 MB).
-BROADCAST_ROWS = 2_000_000
+#: A join side is broadcast only after counting at most this many values in it (about 100 MB as a hash table).
+BROADCAST_VALUES = 3_000_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -32,12 +33,17 @@ class Workspace:
         return self.spark.read.schema(df.schema).parquet(path)
 
 
+def _values(table: DataFrame) -> int:
+    """Number of values in all columns, members of arrays included."""
+    arrays = [F.sum(F.size(f.name)) for f in table.schema if isinstance(f.dataType, T.ArrayType)]
+    rows, *members = table.agg(F.count("*"), *arrays).first()
+    return rows * len(table.columns) + 2 * sum(n or 0 for n in members)
+
+
 def join_sized(large: DataFrame, small: DataFrame, on: list[str], how: str = "inner",
-               max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Join with a written table of narrow rows: broadcast below ``max_rows``, else shuffled.
+               most: int = BROADCAST_VALUES) -> DataFrame:
+    """Join with a written table: broadcast if it has ``most`` values or fewer, else shuffled.
 
-    ``small`` should come from ``Workspace.keep``, so that counting reads file footers only.
+    ``small`` should come from ``Workspace.keep``, so that counting doesn't compute it again.
     """
-    if small.count() <= max_rows:
-        return large.join(F.broadcast(small), on, how)
-    return large.join(small, on, how)
+    return large.join(F.broadcast(small) if _values(small) <= most else small, on, how)
