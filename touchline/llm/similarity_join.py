@@ -102,17 +102,37 @@ def _bands(shingle: int, percent: int):
     return run
 
 
-def _sets(shingle: int):
-    """Rows (doc_id, size, sketch, members) for verification."""
+def _bit_sketch(members: np.ndarray, longs: int) -> list[int]:
+    """A bit for each residue of the member hashes: set if an odd number of members has it."""
+    places = (W.mix(members) % np.uint64(64 * longs)).astype(np.int64)
+    return np.packbits((np.bincount(places, minlength=64 * longs) & 1).astype(np.uint8)).view(np.int64).tolist()
+
+
+def _sketches(shingle: int):
+    """Rows (doc_id, size, sketch, fine, coarse) to tell unlike sets apart.
+
+    ``sketch`` has the same length for all sets. ``fine`` grows with the set, so that it also tells
+    large ones apart; ``coarse`` is half as long, to compare with the ``fine`` of a smaller set.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        longs = pa.list_(pa.int64())
         for rows, data, offsets in W.text_slices(batches):
             sets = _shingles(rows, data, offsets, shingle)
-            sketches = [np.packbits(np.bincount((W.mix(s) % np.uint64(64 * SKETCH_LONGS)).astype(np.int64),
-                                                minlength=64 * SKETCH_LONGS) & 1).view(np.int64) for s in sets]
+            levels = [2 << max(len(s) // 48, 1).bit_length() for s in sets]
             yield pa.record_batch({
                 "doc_id": rows.column("doc_id"), "size": np.array([len(s) for s in sets], np.int64),
-                "sketch": pa.array([s.tolist() for s in sketches], pa.list_(pa.int64())),
-                "members": pa.array([W.signed(s) for s in sets], pa.list_(pa.int64()))})
+                "sketch": pa.array([_bit_sketch(s, SKETCH_LONGS) for s in sets], longs),
+                "fine": pa.array([_bit_sketch(s, n) for s, n in zip(sets, levels)], longs),
+                "coarse": pa.array([_bit_sketch(s, n // 2) for s, n in zip(sets, levels)], longs)})
+    return run
+
+
+def _members(shingle: int):
+    """Rows (doc_id, members) with the full sets."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in W.text_slices(batches):
+            sets = [W.signed(s) for s in _shingles(rows, data, offsets, shingle)]
+            yield pa.record_batch({"doc_id": rows.column("doc_id"), "members": pa.array(sets, pa.list_(pa.int64()))})
     return run
 
 
@@ -122,12 +142,27 @@ def _may_link(percent: int) -> Column:
     return (100 + percent) * hamming <= (100 - percent) * (F.col("a_brief.size") + F.col("b_brief.size"))
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the similarity."""
-    full = lambda x: sets.select(F.col("doc_id").alias(x), F.col("size").alias(f"{x}_size"), F.col("members").alias(f"{x}_members"))
+def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle: int, percent: int, work: Workspace, name: str) -> DataFrame:
+    """The pairs (a, b) whose sets reach the similarity; full sets are made for likely pairs only."""
+    def side(x: str) -> DataFrame:
+        return sketches.select(F.col("doc_id").alias(x), *[F.col(c).alias(f"{x}_{c}") for c in ("size", "fine", "coarse")])
+
+    def hamming(x: str, y: str) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, n: total + n)
+
+    same = lambda x, y: F.size(x) == F.size(y)
+    differing = (F.when(same("a_fine", "b_fine"), hamming("a_fine", "b_fine"))
+                 .when(same("a_fine", "b_coarse"), hamming("a_fine", "b_coarse"))
+                 .when(same("a_coarse", "b_fine"), hamming("a_coarse", "b_fine")))  # else the sizes are too far apart
+    both = F.col("a_size") + F.col("b_size")
+    likely = work.keep(pairs.join(side("a"), "a").join(side("b"), "b").where((100 + percent) * differing <= (100 - percent) * both)
+                       .select("a", "b", both.alias("both")), f"{name}_likely")
+    ids = work.keep(likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), f"{name}_documents")
+    members = work.keep(join_sized(texts, ids, ["doc_id"]).mapInArrow(_members(shingle), "doc_id long, members array<long>"), f"{name}_members")
+    full = lambda x: members.select(F.col("doc_id").alias(x), F.col("members").alias(f"{x}_members"))
     common = F.size(F.array_intersect("a_members", "b_members"))
-    return (pairs.join(full("a"), "a").join(full("b"), "b")
-            .where(100 * common >= percent * (F.col("a_size") + F.col("b_size") - common)).select("a", "b"))
+    return work.keep(likely.join(full("a"), "a").join(full("b"), "b")
+                     .where(100 * common >= percent * (F.col("both") - common)).select("a", "b").distinct(), name)
 
 
 def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -156,13 +191,13 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
                        .where("a < high").drop("high"), "shared_bands")
     meets = work.keep(join_sized(bands, shared, ["value"]), "meetings")
     ids = work.keep(meets.select("doc_id").distinct(), "candidates")
-    members = work.keep(join_sized(texts, ids, ["doc_id"]).mapInArrow(
-        _sets(shingle), "doc_id long, size long, sketch array<long>, members array<long>"), "sets")
+    sketches = work.keep(join_sized(texts, ids, ["doc_id"]).mapInArrow(
+        _sketches(shingle), "doc_id long, size long, sketch array<long>, fine array<long>, coarse array<long>"), "sketches")
 
-    brief = lambda x: members.select(F.col("doc_id").alias(x), F.struct("size", "sketch").alias(f"{x}_brief"))
+    brief = lambda x: sketches.select(F.col("doc_id").alias(x), F.struct("size", "sketch").alias(f"{x}_brief"))
     stars = meets.where("a < doc_id").select("a", F.col("doc_id").alias("b")).distinct()
     stars = stars.join(brief("a"), "a").join(brief("b"), "b").where(_may_link(percent)).select("a", "b")
-    links = work.keep(_similar(stars, members, percent), "star_links")
+    links = _similar(stars, sketches, texts, shingle, percent, work, "star_links")
     groups = connect(links, work, "star_groups")
 
     # Sets that share a value but not yet a group: compare them with each other.
@@ -170,12 +205,12 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
               .select("value", "doc_id", F.coalesce("component_id", "doc_id").alias("place")))
     open_values = (placed.groupBy("value").agg(F.min("place").alias("low"), F.max("place").alias("high"))
                    .where("low < high").select("value"))
-    apart = work.keep(placed.join(open_values, "value"), "apart").join(members.select("doc_id", F.struct("size", "sketch").alias("brief")), "doc_id")
+    apart = work.keep(placed.join(open_values, "value"), "apart").join(sketches.select("doc_id", F.struct("size", "sketch").alias("brief")), "doc_id")
     left, right = (apart.select("value", *[F.col(c).alias(n) for c, n in (("doc_id", x), ("place", f"{x}_place"), ("brief", f"{x}_brief"))])
                    for x in "ab")
     likely = (left["value"] == right["value"]) & (F.col("a") < F.col("b")) & (F.col("a_place") != F.col("b_place")) & _may_link(percent)
     pairs = left.join(right, likely).select("a", "b").distinct()
-    more = work.keep(_similar(pairs, members, percent), "other_links")
+    more = _similar(pairs, sketches, texts, shingle, percent, work, "other_links")
 
     every = links.unionByName(more).unionByName(copies.select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     groups = connect(work.keep(every, "links"), work, "groups")
