@@ -45,9 +45,50 @@ def test_gate_and_clip(spark):
     assert [r[0] for r in df.select(M.gated(F.col("p"))).collect()] == [0.0, 10.0, 0.0]
 
 
-def test_leakage_guard():
-    with pytest.raises(RuntimeError):
-        FE.assert_leakage_free(["goals", "performance_score"], "features")
+def test_inputs_that_reveal_the_label_are_refused(spark):
+    df = spark.createDataFrame([(1.0, 2.0)], "player_performance_score_mean DOUBLE, player_rating DOUBLE")
+    with pytest.raises(ValueError, match="reveal the label"):
+        M.fit_gbt(df, ["player_performance_score_mean"], "player_rating", M.GBTConfig(), banned=FE.LEAKING)
+
+
+def test_clip_keeps_nan_and_null(spark):
+    row = spark.createDataFrame([(float("nan"), None, 11.0)], "a DOUBLE, b DOUBLE, c DOUBLE").select(*[clip(c) for c in "abc"]).first()
+    assert row[0] != row[0] and row[1] is None and row[2] == 10.0
+
+
+@pytest.mark.parametrize("rows,message", [
+    ([("a", 1.0), ("b", 0.0)], None), ([("a", 1.0), ("a", 1.0), ("b", 0.0)], "not unique"), ([("a", float("nan")), ("b", 0.0)], "missing"),
+    ([("a", None), ("b", 0.0)], "missing"), ([("a", 1.0)], "missing"), ([("a", 1.0), ("b", 0.5)], "ungated"), ([("a", 1.0), ("b", 0.0), ("c", 1.0)], "unknown")])
+def test_prediction_validation(spark, rows, message):
+    test = spark.createDataFrame([("a", 90.0), ("b", 0.0)], "Id STRING, minutes_played DOUBLE")
+    preds = spark.createDataFrame(rows, "Id STRING, player_rating DOUBLE")
+    if message is None:
+        ratings.validate_predictions(preds, test)
+    else:
+        with pytest.raises(ValueError, match=message):
+            ratings.validate_predictions(preds, test)
+
+
+def test_category_means_leave_out_the_own_fold(spark):
+    rows = [(f"p{i}", team, float(i), i % 7 != 0) for i in range(40) for team in ("x", None)]
+    panel = spark.createDataFrame([*rows, ("new", "x", None, False), ("new", "unseen", None, False)],
+                                  "player_id STRING, team STRING, player_rating DOUBLE, known BOOLEAN")
+    got = FE.category_means(panel, ["team"], "player_rating", F.col("known"), smoothing=2.0).withColumn(
+        "fold", F.pmod(F.xxhash64("player_id"), F.lit(5))).toPandas()
+    known = got[got.known]
+    for r in got.itertuples():
+        same = known[(known.team == r.team) | (known.team.isna() & (r.team is None))]
+        same = same[same.fold != r.fold] if r.known else same
+        want = (same.player_rating.sum() + 2 * known.player_rating.mean()) / (len(same) + 2)
+        assert r.team_rating == pytest.approx(want)
+
+
+@pytest.mark.parametrize("job", ["residual_stack", "boosted_trees", "sampled_boosted_trees", "categorical_boosted_trees", "random_forest",
+                                 "randomized_forest", "smooth_residual_learner", "family_ensemble", "context_ensemble"])
+def test_every_learner_predicts_each_test_row(spark, sf, quick, job):
+    preds = getattr(ratings, job)(spark, sf)
+    ratings.validate_predictions(preds, spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).where("split = 'test'"))
+    assert preds.where("player_rating NOT BETWEEN 0 AND 10").count() == 0
 
 
 def test_leakage_free_job_output(spark, sf, quick):

@@ -4,9 +4,9 @@ from touchline.functions.text import (
     iso_date, money_to_euros, numeric_text, strip_ws, unicode_digits_to_int,
 )
 from touchline.functions.checksum import barcode_checksum_hex
-from touchline.functions.numeric import clip, gate
+from touchline.functions.numeric import clip
 
 __all__ = [
     "iso_date", "money_to_euros", "numeric_text", "strip_ws", "unicode_digits_to_int",
-    "barcode_checksum_hex", "clip", "gate",
+    "barcode_checksum_hex", "clip",
 ]

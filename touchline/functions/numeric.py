@@ -1,4 +1,4 @@
-"""Numeric helpers: clipping, gating and quantile expressions."""
+"""Numeric helpers: clipping."""
 
 from __future__ import annotations
 
@@ -11,20 +11,6 @@ def _col(c) -> Column:
 
 
 def clip(c, lo: float = 0.0, hi: float = 10.0) -> Column:
-    """Clip into [lo, hi]; null stays null (``greatest``/``least`` would turn it into a bound)."""
+    """Clip into [lo, hi]; null and NaN stay (``greatest``/``least`` would turn them into a bound)."""
     c = _col(c)
-    return F.when(c.isNotNull(), F.greatest(F.lit(lo), F.least(F.lit(hi), c)))
-
-
-def gate(active, value) -> Column:
-    """``value`` where ``active`` holds, else exactly 0."""
-    return F.when(_col(active), _col(value)).otherwise(F.lit(0.0))
-
-
-def interpolated_quantile(c, p: float) -> Column:
-    """Exact quantile with linear interpolation at position p*(n-1).
-
-    Spark's ``percentile`` keeps one counter per distinct value, so its partial buffers stay
-    small for low-cardinality columns such as scores and ratings.
-    """
-    return F.percentile(_col(c), F.lit(p))
+    return F.when(F.isnan(c), c).when(c.isNotNull(), F.greatest(F.lit(lo), F.least(F.lit(hi), c)))

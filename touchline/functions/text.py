@@ -73,11 +73,6 @@ def numeric_text(c) -> Column:
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double"))
 
 
-def truncated_int(c) -> Column:
-    """Number text truncated toward zero to an int; null when not a number or out of range."""
-    return numeric_text(c).try_cast("int")
-
-
 def money_to_euros(c) -> Column:
     """Market value text to euros.
 
@@ -88,7 +83,7 @@ def money_to_euros(c) -> Column:
     last = F.upper(F.substring(t, -1, 1))
     factor = (F.when(last == "K", F.lit(1e3)).when(last == "M", F.lit(1e6))
               .when(last == "B", F.lit(1e9)).otherwise(F.lit(1.0)))
-    body = F.regexp_replace(t, "[KkMmBb]$", "")
+    body = F.regexp_replace(t, r"[KkMmBb]\z", "")
     return F.when(F.length(t) > 0, numeric_text(strip_ws(body)) * factor)
 
 

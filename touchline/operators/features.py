@@ -48,7 +48,7 @@ def pct_rank(c: str, keys: Sequence[str]) -> Column:
     """
     w = Window.partitionBy(*keys)
     ordered = w.orderBy(F.col(c).asc_nulls_last())
-    ties = F.count(F.col(c)).over(Window.partitionBy(*keys, c))
+    ties = F.count(F.col(c)).over(ordered.rangeBetween(0, 0))
     avg_rank = F.rank().over(ordered) + (ties - 1) / 2.0
     return F.when(F.col(c).isNotNull(), avg_rank / F.count(F.col(c)).over(w))
 
@@ -93,7 +93,27 @@ def drop_prohibited(df: DataFrame, names: Sequence[str] = tuple(LEAKING)) -> Dat
     return df.drop(*[n for n in names if n in df.columns])
 
 
-def assert_leakage_free(columns: Sequence[str], what: str, names: Sequence[str] = tuple(LEAKING)) -> None:
-    leaked = sorted(set(columns) & set(names))
-    if leaked:
-        raise RuntimeError(f"{what} contains prohibited features: {leaked}")
+def category_means(panel: DataFrame, columns: Sequence[str], label: str, known: Column, group: str = "player_id",
+                   folds: int = 5, smoothing: float = 20.0) -> DataFrame:
+    """Add ``{column}_rating`` for text columns: the mean label of the rows with the same text.
+
+    Only ``known`` rows give labels. A known row takes the mean over the other folds of ``group``,
+    so never its own label; other rows take the mean over all folds. Means are drawn towards the
+    overall mean by ``smoothing`` rows, which is also the value of texts without known rows.
+    Every column is treated alike, however many texts it has; statistics stay in tables.
+    """
+    rows = panel.withColumns({"_fold": F.pmod(F.xxhash64(group), F.lit(folds)).cast("int"), "_known": F.coalesce(known, F.lit(False))})
+    labelled = rows.where("_known")
+    overall = labelled.agg(F.avg(label)).first()[0] or 0.0
+    for c in columns:
+        in_fold = [F.col("_fold") == i for i in range(folds)]
+        stats = labelled.groupBy(F.col(c).alias("_text")).agg(
+            F.sum(label).alias("_sum"), F.count(label).alias("_rows"),
+            F.array(*[F.coalesce(F.sum(F.when(f, F.col(label))), F.lit(0.0)) for f in in_fold]).alias("_fold_sums"),
+            F.array(*[F.count(F.when(f, F.col(label))) for f in in_fold]).alias("_fold_rows"))
+        own = lambda name: F.when(F.col("_known"), F.get(name, "_fold")).otherwise(0)
+        total = F.coalesce(F.col("_sum") - own("_fold_sums"), F.lit(0.0)) + smoothing * overall
+        count = F.coalesce(F.col("_rows") - own("_fold_rows"), F.lit(0)) + smoothing
+        rows = (rows.join(stats, F.col(c).eqNullSafe(F.col("_text")), "left").withColumn(f"{c}_rating", total / count)
+                .drop("_text", "_sum", "_rows", "_fold_sums", "_fold_rows"))
+    return rows.drop("_fold", "_known")

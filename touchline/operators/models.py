@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import StandardScaler, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,18 +76,22 @@ class ForestConfig:
     seed: int = 7
 
 
-def _assembler(features: Sequence[str], out: str = "features") -> VectorAssembler:
+def _assembler(features: Sequence[str], out: str = "features", banned: Sequence[str] = ()) -> VectorAssembler:
+    """Model inputs as one vector; fails if an input is, or is derived from, a banned column."""
+    if found := [f for f in features if any(name in f for name in banned)]:
+        raise ValueError(f"model inputs reveal the label: {', '.join(found)}")
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep")
 
 
-def fit_gbt(train: DataFrame, features: Sequence[str], label: str, cfg: GBTConfig) -> PipelineModel:
+def fit_gbt(train: DataFrame, features: Sequence[str], label: str, cfg: GBTConfig,
+            banned: Sequence[str] = ()) -> PipelineModel:
     shared_root(train.sparkSession)  # boosting checkpoints its lineage every 10 rounds
     gbt = GBTRegressor(labelCol=label, featuresCol="features", predictionCol="prediction",
                        maxIter=cfg.rounds, stepSize=cfg.rate, maxDepth=cfg.depth,
                        minInstancesPerNode=cfg.min_rows, subsamplingRate=cfg.row_share,
                        featureSubsetStrategy=cfg.feature_share, maxBins=cfg.bins, seed=cfg.seed,
                        cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB)
-    return Pipeline(stages=[_assembler(features), gbt]).fit(train)
+    return Pipeline(stages=[_assembler(features, banned=banned), gbt]).fit(train)
 
 
 def fit_forest(train: DataFrame, features: Sequence[str], label: str, cfg: ForestConfig) -> PipelineModel:
@@ -100,34 +104,6 @@ def fit_forest(train: DataFrame, features: Sequence[str], label: str, cfg: Fores
     return Pipeline(stages=[_assembler(features), rf]).fit(train)
 
 
-def fit_categorical_gbt(train: DataFrame, numeric: Sequence[str], categorical: Sequence[str],
-                        label: str, cfg: GBTConfig, max_levels: int = 64) -> PipelineModel:
-    """Boosting with text inputs as categories.
-
-    Columns with few levels enter as native categorical splits (indexed, unseen levels go
-    to an extra bucket); columns with many levels (match ids) enter target-encoded with
-    smoothing, since tree bins cannot hold every level.
-    """
-    shared_root(train.sparkSession)
-    levels = train.agg(*[F.count_distinct(c).alias(c) for c in categorical]).first() if categorical else {}
-    low = [c for c in categorical if levels[c] + 1 <= max_levels]
-    high = [c for c in categorical if c not in low]
-    stages = [StringIndexer(inputCols=list(categorical), outputCols=[f"_ix_{c}" for c in categorical],
-                            handleInvalid="keep")] if categorical else []
-    if high:
-        stages.append(TargetEncoder(inputCols=[f"_ix_{c}" for c in high], outputCols=[f"_te_{c}" for c in high],
-                                    labelCol=label, targetType="continuous", handleInvalid="keep",
-                                    smoothing=20.0))
-    inputs = [*numeric, *[f"_ix_{c}" for c in low], *[f"_te_{c}" for c in high]]
-    stages.append(_assembler(inputs))
-    stages.append(GBTRegressor(labelCol=label, featuresCol="features", predictionCol="prediction",
-                               maxIter=cfg.rounds, stepSize=cfg.rate, maxDepth=cfg.depth,
-                               minInstancesPerNode=cfg.min_rows, maxBins=max(cfg.bins, max_levels),
-                               subsamplingRate=cfg.row_share, seed=cfg.seed, cacheNodeIds=True,
-                               checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB))
-    return Pipeline(stages=stages).fit(train)
-
-
 def fit_smooth(train: DataFrame, features: Sequence[str], label: str, seeds: Sequence[int] = (0, 1, 2, 3),
                factors: int = 8, iters: int = 100) -> list[PipelineModel]:
     """Factorization machines on standardized features, one per seed (averaged at scoring)."""

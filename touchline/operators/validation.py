@@ -47,12 +47,17 @@ def group_kfold(df: DataFrame, group_col: str, k: int = 5) -> DataFrame:
 
 def mse_by_split(df: DataFrame, label: str, prediction: str, split_col: str,
                  splits: Sequence[str], overall: str = "overall") -> DataFrame:
-    """rows, MSE and MSE after half-even rounding to one decimal, per split and overall."""
+    """rows, MSE and MSE after half-even rounding to one decimal, per split and overall.
+
+    A split without rows has 0 rows and null errors.
+    """
     err = F.col(prediction) - F.col(label)
     err_r = F.bround(F.col(prediction), 1) - F.col(label)
     aggs = [F.count(F.lit(1)).alias("rows"), F.avg(err * err).alias("mse"),
             F.avg(err_r * err_r).alias("mse_rounded")]
     per = df.filter(F.col(split_col).isin(*splits)).groupBy(F.col(split_col).alias("split")).agg(*aggs)
+    listed = df.sparkSession.createDataFrame([(s,) for s in splits], "split STRING")
+    per = listed.join(per, "split", "left").withColumn("rows", F.coalesce("rows", F.lit(0)))
     return per.unionByName(df.agg(F.lit(overall).alias("split"), *aggs))
 
 

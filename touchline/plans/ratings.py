@@ -16,7 +16,7 @@ from touchline.operators import features as FE
 from touchline.operators import models as M
 from touchline.operators import validation as V
 from touchline.operators.common import assert_unique
-from touchline.session import run_folder
+from touchline.session import run_concurrently, run_folder
 from touchline.sources import read_table, write_table
 
 LABEL = M.LABEL
@@ -25,7 +25,7 @@ GROUP = "player_id"
 
 BOOSTED = M.GBTConfig(rounds=300, rate=0.03, depth=4, min_rows=20)
 SAMPLED = M.GBTConfig(rounds=300, rate=0.02, depth=4, min_rows=50, row_share=0.9, feature_share="0.8", seed=2)
-CATEGORICAL = M.GBTConfig(rounds=100, rate=0.1, depth=6, min_rows=20, seed=42)
+CATEGORICAL = M.GBTConfig(rounds=300, rate=0.05, depth=6, min_rows=20, seed=42)
 RESIDUAL_BOOSTED = M.GBTConfig(rounds=300, rate=0.03, depth=4, min_rows=50, seed=1)
 FOLD_BOOSTED = M.GBTConfig(rounds=60, rate=0.1, depth=3, min_rows=20, seed=3)
 FOREST = M.ForestConfig(trees=300, depth=8, min_rows=5, bootstrap=True, feature_share="onethird")
@@ -180,22 +180,26 @@ def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 # Single learners, trained on active train rows and scored on test rows.
 
 class _Data:
-    """Train and test frames of one run, with optional context features (label-free)."""
+    """Train and test frames of one run, with optional context features.
+
+    The panel is written once and read back, so the number of tasks follows its size. With context
+    features, text columns (but for player names) also enter as the mean rating of their rows.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, spec: FE.ContextSpec | None = None,
                  drop: tuple[str, ...] = ()):
         panel = FE.drop_prohibited(_panel(spark, data_dir), drop) if drop else _panel(spark, data_dir)
         self.panel_columns = list(panel.columns)
         if spec is not None:
-            panel = FE.context_features(panel, spec)
-        self.panel = panel.cache()
+            self.text = M.text_features(panel, exclude=["player_name"])
+            panel = FE.category_means(FE.context_features(panel, spec), self.text, LABEL, (F.col("split") == "train") & M.active() & F.col(LABEL).isNotNull())
+        self.panel = spark.read.parquet(write_table(panel, os.path.join(run_folder(spark, "rating_inputs"), "panel")))
         self.train = _split(self.panel, "train")
         self.active = self.train.filter(M.active() & F.col(LABEL).isNotNull()).cache()
         self.test = _split(self.panel, "test")
 
     def release(self) -> None:
         self.active.unpersist()
-        self.panel.unpersist()
 
 
 def _panel_numeric(data: _Data) -> list[str]:
@@ -224,9 +228,7 @@ def _ridge_plus(data: _Data, name: str, learner: str, feats: list[str] | None =
 
 
 def _categorical(data: _Data, name: str, exclude: tuple[str, ...] = ("player_name", "performance_score")) -> M.Member:
-    numeric = M.numeric_features(data.train, exclude=list(exclude))
-    text = M.text_features(data.train, exclude=list(exclude))
-    return M.Member(name, None, [M.fit_categorical_gbt(data.active, numeric, text, LABEL, CATEGORICAL)])
+    return M.Member(name, None, [M.fit_gbt(data.active, M.numeric_features(data.train, exclude=list(exclude)), LABEL, CATEGORICAL)])
 
 
 def _predictions(data: _Data, member: M.Member) -> DataFrame:
@@ -305,13 +307,14 @@ def _ensemble(spark: SparkSession, data: _Data, members: list[M.Member], weights
 
 
 def validate_predictions(preds: DataFrame, test: DataFrame) -> None:
-    """Same Ids as the test rows (by key), no nulls, exactly 0 for inactive rows."""
+    """The Ids of the test rows, each once; no null or NaN; exactly 0 for inactive rows."""
     if preds.columns != [ID, LABEL]:
         raise ValueError(f"prediction columns {preds.columns}")
+    assert_unique(preds, [ID], "predictions")
     joined = test.select(ID, "minutes_played").join(preds, ID, "full_outer")
     bad = joined.agg(
         F.count_if(F.col("minutes_played").isNull()).alias("unknown"),
-        F.count_if(F.col(LABEL).isNull()).alias("missing"),
+        F.count_if(F.col(LABEL).isNull() | F.isnan(LABEL)).alias("missing"),
         F.count_if((F.col("minutes_played") == 0) & (F.col(LABEL) != 0)).alias("ungated")).first()
     if any(bad):
         raise ValueError(f"invalid predictions: {bad.asDict()}")
@@ -320,20 +323,22 @@ def validate_predictions(preds: DataFrame, test: DataFrame) -> None:
 def family_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """0.75 * (0.6 * forest + 0.4 * mean of three boosters) + 0.25 * smooth learner."""
     data = _Data(spark, data_dir, FE.LEAKAGE_FREE_SPEC)
-    members = [_ridge_plus(data, "forest", "forest"), _boosted(data, BOOSTED, "boosted"),
-               _boosted(data, SAMPLED, "sampled"), _categorical(data, "categorical"),
-               _ridge_plus(data, "smooth", "smooth")]
+    # Boosting runs one short job after another, so members are fitted side by side.
+    members = run_concurrently([
+        lambda: _categorical(data, "categorical"), lambda: _boosted(data, BOOSTED, "boosted"), lambda: _boosted(data, SAMPLED, "sampled"),
+        lambda: _ridge_plus(data, "forest", "forest"), lambda: _ridge_plus(data, "smooth", "smooth")], max_workers=5)
     return _ensemble(spark, data, members, FAMILY_WEIGHTS, 0.0, True, "family_ensemble",
-                     {"numeric_features": _panel_numeric(data)})
+                     {"numeric_features": _panel_numeric(data), "categorical_text": data.text,
+                      "categorical_numeric": M.numeric_features(data.train, exclude=["player_name", "performance_score"])})
 
 
 def context_ensemble(spark: SparkSession, data_dir: str, weights: dict[str, float] | None = None,
                      offset: float = CONTEXT_OFFSET) -> DataFrame:
     """Ridge plus randomized forest blended with categorical boosting on context features."""
     data = _Data(spark, data_dir, FE.WITH_PERFORMANCE_SPEC)
-    feats = M.numeric_features(data.train, exclude=["jersey_number"])
-    members = [_ridge_plus(data, "ridge_randomized_forest", "randomized_forest", feats),
-               _categorical(data, "categorical", exclude=("player_name",))]
+    feats = [c for c in M.numeric_features(data.train, exclude=["jersey_number"]) if c not in {f"{t}_rating" for t in data.text}]
+    members = run_concurrently([lambda: _ridge_plus(data, "ridge_randomized_forest", "randomized_forest", feats),
+                                lambda: _categorical(data, "categorical", exclude=("player_name",))])
     return _ensemble(spark, data, members, weights or CONTEXT_WEIGHTS, offset, True, "context_ensemble",
                      {"numeric_features": feats})
 
@@ -341,24 +346,20 @@ def context_ensemble(spark: SparkSession, data_dir: str, weights: dict[str, floa
 def rating_predictions_v3(spark: SparkSession, data_dir: str) -> DataFrame:
     """Leakage-free job: drop performance_score first, add context, three members, blend."""
     data = _Data(spark, data_dir, FE.LEAKAGE_FREE_SPEC, drop=tuple(FE.LEAKING))
-    if any(c in data.panel.columns for c in FE.LEAKING):
-        raise RuntimeError("a prohibited feature survived input sanitization")
     broken = data.train.filter(~M.active() & (F.col(LABEL) != 0)).limit(1).count()
     if broken:
         raise RuntimeError("a zero-minute training row has a non-zero rating")
     numeric = M.numeric_features(data.train, exclude=["jersey_number"])
-    FE.assert_leakage_free(numeric, "numeric features")
+    numeric = [c for c in numeric if c not in {f"{t}_rating" for t in data.text}]
     cat_numeric = M.numeric_features(data.train, exclude=["player_name"])
-    cat_text = M.text_features(data.train, exclude=["player_name"])
-    FE.assert_leakage_free(cat_numeric + cat_text, "categorical model features")
-    members = [
-        M.Member("categorical", None, [M.fit_categorical_gbt(data.active, cat_numeric, cat_text, LABEL, CATEGORICAL)]),
-        M.Member("sampled", None, [M.fit_gbt(data.active, numeric, LABEL, SAMPLED)]),
-        _ridge_plus(data, "ridge_residual_boosted", "boosted", numeric),
-    ]
+    members = run_concurrently([
+        lambda: M.Member("categorical", None, [M.fit_gbt(data.active, cat_numeric, LABEL, CATEGORICAL, banned=FE.LEAKING)]),
+        lambda: M.Member("sampled", None, [M.fit_gbt(data.active, numeric, LABEL, SAMPLED, banned=FE.LEAKING)]),
+        lambda: _ridge_plus(data, "ridge_residual_boosted", "boosted", numeric),
+    ])
     return _ensemble(spark, data, members, V3_WEIGHTS, 0.0, False, "rating_predictions_v3",
                      {"prohibited_features": FE.LEAKING, "numeric_features": numeric,
-                      "categorical_numeric": cat_numeric, "categorical_text": cat_text})
+                      "categorical_numeric": cat_numeric, "categorical_text": data.text})
 
 
 # ---------------------------------------------------------------------------------------
