@@ -8,6 +8,10 @@ equality join on those values finds every similar pair. Since similar sets have
 the number of bands follows the size: sizes are cut into classes, and a set near the top of its
 class also enters the next one.
 
+Some bands are spare: similar sets agree in more than one band, so each set may leave out as many
+of its most frequent values as it has spare bands and still meets every similar set in a rarer
+one. This keeps texts apart that merely have a common passage.
+
 Candidates are then thinned by a short bit sketch whose Hamming distance never exceeds the
 number of differing shingles, and verified on the full sets. Nothing is emitted for all pairs
 of a group: equal sets are joined once, the sets that share a value are first compared with one
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.llm import words as W
@@ -71,34 +75,38 @@ def _size_classes(size: int, percent: int) -> list[tuple[int, int]]:
     return out
 
 
-def _band_values(members: np.ndarray, number: int, differing: int) -> np.ndarray:
-    """Join keys of one set in one size class.
+def _band_values(members: np.ndarray, number: int, differing: int) -> tuple[np.ndarray, int]:
+    """Join keys of one set in one size class, and how many of them the set can do without.
 
-    Empty bands tell nothing, and would join unrelated sets. A few spare bands allow leaving
-    them out; a set with more empty bands than spare ones keeps them, so no pair is lost.
+    Empty bands tell nothing, and would join unrelated sets. Spare bands allow leaving them out;
+    a set with more empty bands than spare ones keeps them all, so no pair is lost.
     """
     if differing == 0:
-        return np.array([W.mix(np.array([members.sum(dtype=np.uint64)]))[0]], np.uint64)
-    bands = differing + 2 + differing // 25
+        return np.array([W.mix(np.array([members.sum(dtype=np.uint64)]))[0]], np.uint64), 0
+    bands = differing + 2 + differing // 4
     edges = (np.arange(bands, dtype=np.uint64) << np.uint64(32)) // np.uint64(bands) << np.uint64(32)
     starts = np.searchsorted(members, edges)
     full = np.flatnonzero(np.diff(np.r_[starts, len(members)]))
     values = np.zeros(bands, np.uint64)
     values[full] = np.bitwise_xor.reduceat(W.mix(members), starts[full])
     keys = W.mix(values + W.codes(bands)) ^ np.uint64(number * 0x9E3779B97F4A7C15 & (2**64 - 1))
-    return keys[full] if len(full) > differing else keys
+    return (keys[full], len(full) - differing - 1) if len(full) > differing else (keys, 0)
 
 
 def _bands(shingle: int, percent: int):
-    """Rows (value, doc_id), one for each band of each set."""
+    """Rows (value, doc_id, class, spare), one for each band of each set."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in W.text_slices(batches):
-            ids, values = rows.column("doc_id").to_numpy(zero_copy_only=False), []
-            for members in _shingles(rows, data, offsets, shingle):
-                values.append(np.concatenate([_band_values(members, *c) for c in _size_classes(len(members), percent)]
-                                             or [members[:0]]))
-            yield pa.record_batch({"value": W.signed(np.concatenate(values)),
-                                   "doc_id": np.repeat(ids, [len(v) for v in values])})
+            ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
+            found = [(doc, number, *_band_values(members, number, differing))
+                     for doc, members in zip(ids, _shingles(rows, data, offsets, shingle))
+                     for number, differing in (_size_classes(len(members), percent) if len(members) else [])]
+            if found:
+                docs, numbers, values, spare = zip(*found)
+                lengths = [len(v) for v in values]
+                yield pa.record_batch({"value": W.signed(np.concatenate(values)), "doc_id": np.repeat(np.array(docs, np.int64), lengths),
+                                       "class": np.repeat(np.array(numbers, np.int32), lengths),
+                                       "spare": np.repeat(np.array(spare, np.int32), lengths)})
     return run
 
 
@@ -186,10 +194,15 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
                        .where("doc_id != first").select("doc_id", "first").distinct(), "copies")
     different = join_sized(texts.where("doc_id IS NOT NULL"), copies.select("doc_id"), ["doc_id"], "left_anti")
 
-    bands = work.keep(different.mapInArrow(_bands(shingle, percent), "value long, doc_id long"), "bands")
-    shared = work.keep(bands.groupBy("value").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high"))
-                       .where("a < high").drop("high"), "shared_bands")
-    meets = work.keep(join_sized(bands, shared, ["value"]), "meetings")
+    bands = work.keep(different.mapInArrow(_bands(shingle, percent), "value long, doc_id long, class int, spare int"), "bands")
+    shared = work.keep(bands.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("seen"))
+                       .where("low < high").select("value", "seen"), "shared_bands")
+    frequent_first = Window.partitionBy("doc_id", "class").orderBy(F.desc("seen"), F.desc("value"))
+    rarer = work.keep(join_sized(bands, shared, ["value"]).withColumn("place", F.row_number().over(frequent_first))
+                      .where("place > spare").select("value", "doc_id"), "rarer_bands")
+    centres = work.keep(rarer.groupBy("value").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high"))
+                        .where("a < high").drop("high"), "centres")
+    meets = work.keep(join_sized(rarer, centres, ["value"]), "meetings")
     ids = work.keep(meets.select("doc_id").distinct(), "candidates")
     sketches = work.keep(join_sized(texts, ids, ["doc_id"]).mapInArrow(
         _sketches(shingle), "doc_id long, size long, sketch array<long>, fine array<long>, coarse array<long>"), "sketches")
