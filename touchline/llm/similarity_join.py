@@ -195,8 +195,7 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     different = join_sized(texts.where("doc_id IS NOT NULL"), copies.select("doc_id"), ["doc_id"], "left_anti")
 
     bands = work.keep(different.mapInArrow(_bands(shingle, percent), "value long, doc_id long, class int, spare int"), "bands")
-    shared = work.keep(bands.groupBy("value").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"), F.count("*").alias("seen"))
-                       .where("low < high").select("value", "seen"), "shared_bands")
+    shared = work.keep(bands.groupBy("value").agg(F.count("*").alias("seen")).where("seen > 1"), "shared_bands")
     frequent_first = Window.partitionBy("doc_id", "class").orderBy(F.desc("seen"), F.desc("value"))
     rarer = work.keep(join_sized(bands, shared, ["value"]).withColumn("place", F.row_number().over(frequent_first))
                       .where("place > spare").select("value", "doc_id"), "rarer_bands")
