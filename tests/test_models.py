@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -129,3 +130,29 @@ def test_out_of_fold_predicts_every_train_row_once(spark, sf, quick):
     assert [r.rank for r in board] == list(range(1, 6))
     assert {r.model for r in board} >= set(scores) | {"ratio_baseline", "mean_active_rating"}
     assert [r.oof_mse for r in board] == sorted(r.oof_mse for r in board)
+
+
+def test_residual_correlations_match_numpy(spark, sf):
+    panel = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).toPandas()
+    rows = panel[(panel.split == "train") & (panel.minutes_played > 0) & panel.player_rating.notna()]
+    x = rows[["performance_score", *FE.COMPONENTS]]
+    z = ((x - x.mean()) / x.std(ddof=0)).to_numpy()
+    y = rows.player_rating - rows.player_rating.mean()
+    residual = y - z @ np.linalg.solve(z.T @ z + np.eye(z.shape[1]), z.T @ y)
+    numeric = rows.select_dtypes("number").drop(columns="player_rating")
+    numeric = numeric.loc[:, numeric.nunique() > 1]
+    want = numeric.corrwith(residual).sort_values(key=abs, ascending=False)[:25]
+    got = ratings.residual_correlations(spark, sf).orderBy("rank").toPandas()
+    assert list(got["rank"]) == list(range(1, len(want) + 1)) and list(got.feature) == list(want.index)
+    assert got.correlation.to_numpy() == pytest.approx(want.to_numpy(), abs=1e-6)
+
+
+def test_predictions_are_scored_by_split(spark, sf):
+    test = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).where("split = 'test'")
+    preds = test.select("Id", M.gated(F.col("performance_score") / 10, clip_it=False).alias("player_rating"))
+    got = {r.split: (r.rows, r.mse) for r in ratings.score_predictions(spark, sf, preds).collect()}
+    want = {r.split: (r.rows, r.mse) for r in ratings.ratio_baseline_score(spark, sf).collect()}
+    assert set(got) == {"Public", "Private", "overall"}
+    assert all(got[s] == pytest.approx(want[s]) for s in want)
+    with pytest.raises(ValueError, match="not unique"):
+        ratings.score_predictions(spark, sf, preds.union(preds.limit(1)))

@@ -16,6 +16,7 @@ CASES = [
     (history.team_goals_leaderboard, history.TEAM_GOALS_LEADERBOARD_SQL),
     (history.team_matches, history.TEAM_MATCHES_SQL),
     (history.team_summary, history.TEAM_SUMMARY_SQL),
+    (history.team_form_streaks, history.TEAM_FORM_STREAKS_SQL),
     (history.top_team_goals, history.TOP_TEAM_GOALS_SQL),
     (history.top_scorers, history.TOP_SCORERS_SQL),
     (history.result_links, history.RESULT_LINKS_SQL),

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import MATCH_KEY, decade
@@ -45,6 +45,28 @@ def team_summary(team_rows: DataFrame) -> DataFrame:
     })
 
 
+def form_streaks(team_rows: DataFrame) -> DataFrame:
+    """Longest winning and unbeaten run of every team; the earliest of equally long ones.
+
+    Each match that breaks a run starts a new numbered stretch, so a run is the rest of its
+    stretch. The window holds the matches of one team, which its calendar bounds.
+    """
+    in_order = Window.partitionBy("team").orderBy("date", "row_id", F.desc("side"))
+    kinds = {"wins": F.col("points") == 3, "unbeaten": F.col("points") >= 1}
+    numbered = team_rows.where("team IS NOT NULL").select(
+        "team", "date", F.row_number().over(in_order).alias("place"),
+        F.array(*[F.struct(F.lit(kind).alias("kind"), going.alias("going"), F.count_if(~going).over(in_order).alias("stretch"))
+                  for kind, going in kinds.items()]).alias("runs"))
+    dates = F.when(F.col("going"), F.col("date"))
+    runs = (numbered.select("team", "date", "place", F.inline("runs")).groupBy("team", "kind", "stretch")
+            .agg(F.count_if("going").alias("matches"), (-F.min("place")).alias("earliest"),
+                 F.min(dates).alias("start"), F.max(dates).alias("end")))
+    longest = {kind: F.max(F.when(F.col("kind") == kind, F.struct("matches", "earliest", "start", "end"))) for kind in kinds}
+    return (runs.groupBy("team").agg(*[run.alias(kind) for kind, run in longest.items()])
+            .select("team", *[F.col(f"{kind}.{field}").alias(name) for kind in kinds for field, name in
+                              (("matches", f"longest_{kind}"), ("start", f"{kind}_start"), ("end", f"{kind}_end"))]))
+
+
 def top_efficiency(summary: DataFrame, metric: str, min_matches: int = 100, k: int = 10) -> DataFrame:
     """Teams with ``matches >= min_matches`` by ``metric`` desc, matches desc, team asc."""
     eligible = summary.filter(F.col("matches") >= min_matches)

@@ -90,7 +90,7 @@ def fit_gbt(train: DataFrame, features: Sequence[str], label: str, cfg: GBTConfi
                        maxIter=cfg.rounds, stepSize=cfg.rate, maxDepth=cfg.depth,
                        minInstancesPerNode=cfg.min_rows, subsamplingRate=cfg.row_share,
                        featureSubsetStrategy=cfg.feature_share, maxBins=cfg.bins, seed=cfg.seed,
-                       cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB)
+                       cacheNodeIds=False, checkpointInterval=10, maxMemoryInMB=TREE_MEMORY_MB)
     return Pipeline(stages=[_assembler(features, banned=banned), gbt]).fit(train)
 
 

@@ -72,6 +72,11 @@ def team_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         "team", "matches", "goals", "goals_against", "points", "points_per_match", "goals_per_match")
 
 
+def team_form_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest winning and unbeaten runs of every team, with the dates they started and ended."""
+    return H.form_streaks(H.team_matches(_results(spark, data_dir)))
+
+
 def team_points_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten teams with the most points per match among teams with 100+ matches."""
     s = team_summary(spark, data_dir)
@@ -384,3 +389,21 @@ SELECT CAST(floor(year(date) / 10) * 10 AS INTEGER) AS decade,
        100 * avg(CASE WHEN home_score < away_score THEN 1.0 ELSE 0.0 END) AS away_win_rate,
        avg(home_score - away_score) AS mean_goal_difference
 FROM r WHERE neutral IS NOT NULL GROUP BY 1, 2"""
+
+
+def _longest_sql(kind: str, going: str) -> str:
+    return f"""
+{kind}_marked AS (SELECT team, date, place, {going} AS going,
+  count_if(NOT ({going})) OVER (PARTITION BY team ORDER BY place) AS stretch FROM placed),
+{kind}_runs AS (SELECT team, count(*) AS n, min(date) AS first_date, max(date) AS last_date, min(place) AS place
+  FROM {kind}_marked WHERE going GROUP BY team, stretch),
+{kind}_best AS (SELECT * FROM {kind}_runs QUALIFY row_number() OVER (PARTITION BY team ORDER BY n DESC, place) = 1)"""
+
+
+TEAM_FORM_STREAKS_SQL = f"""WITH {CLEAN_RESULTS_CTE}, {TEAM_ROWS_CTE},
+placed AS (SELECT *, row_number() OVER (PARTITION BY team ORDER BY date, row_id, side DESC) AS place
+           FROM team_rows WHERE team IS NOT NULL),
+{_longest_sql('wins', 'goals_for > goals_against')}, {_longest_sql('unbeaten', 'goals_for >= goals_against')}
+SELECT s.team, coalesce(w.n, 0) AS longest_wins, w.first_date AS wins_start, w.last_date AS wins_end,
+       coalesce(u.n, 0) AS longest_unbeaten, u.first_date AS unbeaten_start, u.last_date AS unbeaten_end
+FROM summary s LEFT JOIN wins_best w USING (team) LEFT JOIN unbeaten_best u USING (team)"""

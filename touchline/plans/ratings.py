@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from touchline.functions.text import strip_ws
 from touchline.operators import features as FE
 from touchline.operators import models as M
+from touchline.operators import profiling as PR
 from touchline.operators import validation as V
-from touchline.operators.common import assert_unique
+from touchline.operators.common import assert_unique, checked_join
 from touchline.session import run_concurrently, run_folder
 from touchline.sources import read_table, write_table
 
@@ -87,6 +88,34 @@ def ridge_component_model(spark: SparkSession, data_dir: str, alpha: float = 10.
     return spark.createDataFrame(model.terms(), "term STRING, coefficient DOUBLE")
 
 
+def residual_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 numeric columns most correlated with what a ridge of all component scores leaves unexplained.
+
+    The ridge (penalty 1) also uses performance_score. It is fitted on active labelled training
+    rows with all components; rows without one have no residual and count nowhere.
+    """
+    panel = _panel(spark, data_dir)
+    components = [*FE.LEAKING, *FE.COMPONENTS]
+    rows = _split(panel, "train").filter(M.active() & F.col(LABEL).isNotNull()).dropna(subset=components)
+    if rows.isEmpty():
+        return PR.target_correlations(rows, LABEL, M.numeric_features(panel), 25)
+    residual = M.residual_frame(rows, V.fit_ridge(rows, components, LABEL, 1.0))
+    return PR.target_correlations(residual, "_residual", M.numeric_features(panel), 25)
+
+
+def score_predictions(spark: SparkSession, data_dir: str, predictions: DataFrame | None = None) -> DataFrame:
+    """Validate rating predictions (Id, player_rating) and score them against the hidden labels.
+
+    One row each for the Public and Private split and overall, with the predictions as they are.
+    Without a table, the predictions of ``rating_predictions_v3`` are scored.
+    """
+    predictions = rating_predictions_v3(spark, data_dir) if predictions is None else predictions
+    validate_predictions(predictions, _split(_panel(spark, data_dir), "test"))
+    labels = read_table(spark, data_dir, "rating_solution").select(ID, F.col(LABEL).alias("label"), strip_ws("Usage").alias("usage"))
+    joined = checked_join(predictions, labels, [ID], validate="one_to_one")
+    return V.mse_by_split(joined, "label", LABEL, "usage", ["Public", "Private"]).drop("mse_rounded")
+
+
 def _holdout_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     train = _split(_panel(spark, data_dir), "train")
     flags = V.group_holdout(train, GROUP)
