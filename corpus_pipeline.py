@@ -22,11 +22,35 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
     return line_labels.judge_lines(docs.select(COLUMNS), field).where("kept").select(COLUMNS)
 
 
+def _one_row_per_text(docs: DataFrame, work: Workspace) -> DataFrame:
+    """Drop rows that repeat both id and text, and give each other row its own long ``row_key``.
+
+    That is the doc_id, except for rows without one and for further texts under an id that is
+    taken: they get a hash above 2^62, so that they come after usual ids.
+    """
+    with_id = docs.where("doc_id IS NOT NULL")
+    taken = work.keep(with_id.groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1").select("doc_id"), "repeated_ids")
+    clear = join_sized(with_id, taken, ["doc_id"], "left_anti").withColumn("row_key", F.col("doc_id"))
+    late = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    others = work.keep(join_sized(with_id, taken, ["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+                       .withColumn("row_key", late).dropDuplicates(["row_key"]), "other_rows")
+    first = work.keep(others.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.min("row_key").alias("row_key"))
+                      .withColumnRenamed("doc_id", "first_of"), "first_texts")
+    others = join_sized(others, first, ["row_key"], "left").withColumn("row_key", F.coalesce("first_of", "row_key")).drop("first_of")
+    return clear.unionByName(others)
+
+
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near duplicates (5-word shingles, similarity 0.8), keep the smallest doc_id."""
-    groups = similarity_join.similar_documents(docs, shingle=5, percent=80)
-    others = Workspace(spark, "duplicates").keep(groups.where("component_id != doc_id").select("doc_id").distinct(), "others")
-    return join_sized(docs.select(COLUMNS), others, ["doc_id"], "left_anti")
+    """Of near duplicates (5-word shingles, similarity 0.8), keep the smallest doc_id.
+
+    Repeated rows and rows without an id are compared like all others, as the next stage would
+    cut every copy of a text that is left twice. Different texts under one id all stay.
+    """
+    work = Workspace(spark, "duplicates")
+    rows = _one_row_per_text(docs.select(COLUMNS), work)
+    groups = similarity_join.similar_documents(rows.select(F.col("row_key").alias("doc_id"), "text"), shingle=5, percent=80)
+    others = work.keep(groups.where("component_id != doc_id").select(F.col("doc_id").alias("row_key")), "others")
+    return join_sized(rows, others, ["row_key"], "left_anti").select(COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
