@@ -223,6 +223,22 @@ def test_changed_notice_is_found(spark):
     assert found == {1: ("bsd", len(notice) + 3), 2: ("", 9), 3: ("", 2)}
 
 
+@pytest.mark.parametrize("text,labels", [
+    ("This work is licensed under the GNU General Public License version 3", "gpl,gpl-3.0"),
+    ("This work is licensed under the GNU General Public License version 2", "gpl"),
+    ("This work is licensed under the GNU General Public License", "gpl"),
+    ("This work is licensed under the GNU Lesser General Public License version 3", "gpl"),
+    ("This Source Code Form is subject to the terms of the Eclipse Public License", ""),
+    ("Licensed under the Apache License, Version 2.0", "apache-2.0"),
+    ("Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc"),
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Released under the MIT license", "mit"),
+    ("the MIT license, the MIT license", "")])
+def test_notices_of_similar_wording(spark, text, labels):
+    docs = spark.createDataFrame([(1, text), (1, text), (None, f"Before. {text}, after")], "doc_id long, text string")
+    assert [r.labels for r in licenses.find_licenses(docs).collect()] == [labels] * 3
+
+
 # --- token counts
 
 @pytest.mark.parametrize("block", [1, 3, 7, 1000])
