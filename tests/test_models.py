@@ -26,7 +26,7 @@ def sf(data_root):
 
 @pytest.fixture
 def quick(monkeypatch):
-    for name in ["BOOSTED", "SAMPLED", "CATEGORICAL", "RESIDUAL_BOOSTED", "FOLD_BOOSTED"]:
+    for name in ["BOOSTED", "SAMPLED", "CATEGORICAL", "RESIDUAL_BOOSTED"]:
         cfg = getattr(ratings, name)
         monkeypatch.setattr(ratings, name, M.GBTConfig(**{**cfg.__dict__, "rounds": 5}))
     monkeypatch.setattr(ratings, "FOREST", M.ForestConfig(**{**ratings.FOREST.__dict__, "trees": 10}))
@@ -156,3 +156,11 @@ def test_predictions_are_scored_by_split(spark, sf):
     assert all(got[s] == pytest.approx(want[s]) for s in want)
     with pytest.raises(ValueError, match="not unique"):
         ratings.score_predictions(spark, sf, preds.union(preds.limit(1)))
+
+
+def test_folds_are_scored_with_the_full_boosters(spark, sf, monkeypatch):
+    used = []
+    monkeypatch.setattr(M, "fit_gbt", lambda rows, features, label, cfg: used.append(cfg))
+    monkeypatch.setattr(M, "predict", lambda model, rows, keep, name: rows.select(*keep, F.lit(0.0).alias(name)))
+    ratings.out_of_fold_scores(spark, sf)
+    assert used == [ratings.BOOSTED, ratings.RESIDUAL_BOOSTED] * 5

@@ -28,7 +28,6 @@ BOOSTED = M.GBTConfig(rounds=300, rate=0.03, depth=4, min_rows=20)
 SAMPLED = M.GBTConfig(rounds=300, rate=0.02, depth=4, min_rows=50, row_share=0.9, feature_share="0.8", seed=2)
 CATEGORICAL = M.GBTConfig(rounds=300, rate=0.05, depth=6, min_rows=20, seed=42)
 RESIDUAL_BOOSTED = M.GBTConfig(rounds=300, rate=0.03, depth=4, min_rows=50, seed=1)
-FOLD_BOOSTED = M.GBTConfig(rounds=60, rate=0.1, depth=3, min_rows=20, seed=3)
 FOREST = M.ForestConfig(trees=300, depth=8, min_rows=5, bootstrap=True, feature_share="onethird")
 RANDOMIZED_FOREST = M.ForestConfig(trees=500, depth=10, min_rows=25, bootstrap=False, feature_share="0.55")
 
@@ -166,10 +165,10 @@ def _out_of_fold(spark: SparkSession, data_dir: str, k: int = 5, baselines: bool
     for f in range(k):
         fit_rows = active.filter(F.col("fold") != f)
         held = tagged.filter(F.col("fold") == f)
-        d_model = M.fit_gbt(fit_rows, feats, LABEL, FOLD_BOOSTED)
+        d_model = M.fit_gbt(fit_rows, feats, LABEL, BOOSTED)
         direct.append(M.predict(d_model, held, [ID], "direct"))
         resid = M.residual_frame(fit_rows, ridges[f])
-        r_model = M.fit_gbt(resid, feats, "_residual", FOLD_BOOSTED)
+        r_model = M.fit_gbt(resid, feats, "_residual", RESIDUAL_BOOSTED)
         stacked.append(M.predict(r_model, held, [ID], "residual"))
     scored = (tagged.select(ID, LABEL, "minutes_played", "performance_score", ridge_col.alias("ridge"),
                             mean_col.alias("mean"))
