@@ -61,8 +61,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Choose documents so that domains, languages and sources approach their target weights."""
-    return mixture.mix_sources(with_domain(docs.select(COLUMNS)), MIX_LEVELS, MIX_WEIGHTS, share=0.75).select(COLUMNS)
+    """Choose documents so that domains, languages and sources approach their target weights; scarce ones come twice."""
+    return mixture.mix_sources(with_domain(docs.select(COLUMNS)), MIX_LEVELS, MIX_WEIGHTS, share=0.75, epochs=2).select(COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
