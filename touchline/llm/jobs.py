@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm import archive, licenses, line_labels, mixture, packing, quality_model, repeats, similarity_join
+from touchline.llm import archive, language, licenses, line_labels, mixture, packing, quality_model, repeats, similarity_join
 from touchline.llm.tables import read
 from touchline.session import run_folder
 
@@ -55,6 +55,13 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_model.score_quality(docs, quality_model.fit_quality(docs, read(spark, data_dir, "labels")))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from the labelled ones outside a held-out third."""
+    docs, held_out = read(spark, data_dir, "documents"), quality_model.is_held_out(F.col("doc_id"))
+    found = language.identify_languages(docs, language.fit_languages(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """License phrases and notices in every document."""
     return licenses.find_licenses(read(spark, data_dir, "documents"))
