@@ -70,6 +70,13 @@ def test_similar_documents(request, table, shingle, percent):
     assert rows_of(similarity_join.similar_documents(docs, shingle, percent), "doc_id", "n_shingles", "component_id") == want
 
 
+def test_repeated_id_keeps_the_links_of_all_its_texts(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(100))
+    rows = [(1, text("a")), (3, text("a")), (3, text("e")), (9, text("e").replace("e99", "changed"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.component_id for r in similarity_join.similar_documents(docs).collect()} == {1}
+
+
 # --- packing
 
 @pytest.mark.parametrize("table", ["odd_documents", "repeated_documents", "no_documents"])
@@ -307,3 +314,10 @@ def test_mixing(request, table):
     assert total(half) <= 0.5 * total(docs)
     with pytest.raises(ValueError, match="negative weight"):
         mixture.mix_sources(docs, ["lang"], {"lang": {"en": -1.0}})
+
+
+@pytest.mark.parametrize("scheme", ["", "file:", "file://"])
+def test_token_files_open_by_every_form_of_path(tmp_path, scheme):
+    (tmp_path / "tokens.bin").write_bytes(b"abcd")
+    store, path = token_counts.open_store(f"{scheme}{tmp_path}/tokens.bin")
+    assert store.open_input_file(path).read() == b"abcd"

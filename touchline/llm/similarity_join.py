@@ -192,12 +192,17 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     first = linked.groupBy("signature").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = work.keep(join_sized(linked, work.keep(first.drop("last"), "equal_sets"), ["signature"])
                        .where("doc_id != first").select("doc_id", "first").distinct(), "copies")
-    different = join_sized(texts.where("doc_id IS NOT NULL"), copies.select("doc_id"), ["doc_id"], "left_anti")
-
-    bands = work.keep(different.mapInArrow(_bands(shingle, percent), "value long, doc_id long, class int, spare int"), "bands")
-    shared = work.keep(bands.groupBy("value").agg(F.count("*").alias("seen")).where("seen > 1"), "shared_bands")
+    # A copy needs no further comparison, unless its id also stands for other texts.
+    one_text = (join_sized(linked, copies.select("doc_id").distinct(), ["doc_id"]).groupBy("doc_id")
+                .agg(F.min("signature").alias("low"), F.max("signature").alias("high")).where("low = high").select("doc_id"))
+    different = join_sized(texts.where("doc_id IS NOT NULL"), work.keep(one_text, "settled"), ["doc_id"], "left_anti")
+
+    # Most band values occur once. They go with the only shuffle that all bands take part in.
+    seen = F.count("*").over(Window.partitionBy("value"))
+    shared = work.keep(different.mapInArrow(_bands(shingle, percent), "value long, doc_id long, class int, spare int")
+                       .withColumn("seen", seen).where("seen > 1"), "shared_bands")
     frequent_first = Window.partitionBy("doc_id", "class").orderBy(F.desc("seen"), F.desc("value"))
-    rarer = work.keep(join_sized(bands, shared, ["value"]).withColumn("place", F.row_number().over(frequent_first))
+    rarer = work.keep(shared.withColumn("place", F.row_number().over(frequent_first))
                       .where("place > spare").select("value", "doc_id"), "rarer_bands")
     centres = work.keep(rarer.groupBy("value").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("high"))
                         .where("a < high").drop("high"), "centres")
@@ -215,8 +220,10 @@ def similar_documents(docs: DataFrame, shingle: int = 5, percent: int = 80) -> D
     # Sets that share a value but not yet a group: compare them with each other.
     placed = (meets.join(groups, "doc_id", "left")
               .select("value", "doc_id", F.coalesce("component_id", "doc_id").alias("place")))
-    open_values = (placed.groupBy("value").agg(F.min("place").alias("low"), F.max("place").alias("high"))
-                   .where("low < high").select("value"))
+    # A passage makes many values that all stand for the same documents; one of them is enough.
+    open_values = (placed.groupBy("value").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.count("*").alias("rows"),
+                                               F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("members"))
+                   .where("low < high").groupBy("rows", "members").agg(F.min("value").alias("value")).select("value"))
     apart = work.keep(placed.join(open_values, "value"), "apart").join(sketches.select("doc_id", F.struct("size", "sketch").alias("brief")), "doc_id")
     left, right = (apart.select("value", *[F.col(c).alias(n) for c, n in (("doc_id", x), ("place", f"{x}_place"), ("brief", f"{x}_brief"))])
                    for x in "ab")

@@ -21,11 +21,14 @@ BLOCK_TOKENS = 1 << 22
 
 
 def open_store(path: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a path as Spark writes it (``file:/a``, ``s3a://...``), and the path there."""
+    """The file system of a path as Spark writes it (``file:/a``, ``s3a://...``), and the path there.
+
+    A remote store is opened with the credentials that pyarrow finds on the machine, not with Spark's.
+    """
     scheme, colon, rest = path.partition(":")
-    if not colon:
-        return fs.LocalFileSystem(), path
-    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{rest.lstrip('/') if rest.startswith('//') else rest}")
+    if not colon or scheme == "file":
+        return fs.LocalFileSystem(), "/" + (rest or path).lstrip("/")
+    return fs.FileSystem.from_uri(f"{scheme.replace('s3a', 's3')}://{rest.removeprefix('//')}")
 
 
 def _scan(separator: int, width: int):
