@@ -79,6 +79,21 @@ def test_live_group_tables_equal_batch(spark, data_root, folder):
     assert_same(got, groups.GROUP_STANDINGS_FROM_FEED_SQL, data_dir)
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_delivery_report_equals_batch(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = _run_in_two_steps(spark, streams.feed_delivery_report, data_dir, "match_events", "ingested_at")
+    assert_same(got, events.FEED_DELIVERY_REPORT_SQL, data_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_repeat_entries_are_reported_once(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    got = _run_in_two_steps(spark, streams.repeat_entry_alerts, data_dir, "ticket_scans", F.struct("scanned_at", "scan_id"))
+    assert_same(got, tickets.REPEAT_ENTRY_ALERTS_SQL, data_dir)
+    assert_same(streams.repeat_entry_alerts(spark, data_dir), tickets.REPEAT_ENTRY_ALERTS_SQL, data_dir)
+
+
 def test_scan_counts_resume(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     got = _run_in_two_steps(spark, streams.stream_scan_validation, data_dir, "ticket_scans", "scanned_at")

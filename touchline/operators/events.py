@@ -36,14 +36,18 @@ def _side():
 
 def final_scores(events: DataFrame) -> DataFrame:
     """Score, result and phase per match from deduplicated events."""
+    return score_frame(score_counts(events))
+
+
+def score_counts(events: DataFrame) -> DataFrame:
+    """Goals of both sides and the phase flags of every match."""
     goal = F.col("event_type") == "GOAL"
     side = _side()
-    agg = events.groupBy("match_id", "home_team", "away_team").agg(
+    return events.groupBy("match_id", "home_team", "away_team").agg(
         F.count_if(goal & (side == "home")).cast("int").alias("home_goals"),
         F.count_if(goal & (side == "away")).cast("int").alias("away_goals"),
         F.bool_or(F.col("event_type") == "FULL_TIME").alias("_ft"),
         F.bool_or(F.col("event_type") == "HALF_TIME").alias("_ht"))
-    return score_frame(agg)
 
 
 def score_frame(agg: DataFrame) -> DataFrame:
@@ -124,13 +128,17 @@ def team_summary(events: DataFrame, dismissed: DataFrame) -> DataFrame:
     aggregates per task, so a team present in a large share of rows costs no single task more
     than its share of the input.
     """
+    et = F.col("event_type")
+    return team_totals(events.select("match_id", "home_team", "away_team", "team", *[
+        (et == kind).cast("long").alias(name) for name, kind in (("goals", "GOAL"), ("incidents", "INCIDENT"), ("substitutions", "SUBSTITUTION"))]), dismissed)
+
+
+def team_totals(counted: DataFrame, dismissed: DataFrame) -> DataFrame:
+    """The same from rows with a match header, a team (or none) and its goals, incidents and substitutions."""
     sides = F.array(F.col("home_team"), F.col("away_team"))
-    teams = (events.select("match_id", F.explode(sides).alias("team")).distinct()
+    teams = (counted.select("match_id", F.explode(sides).alias("team")).distinct()
              .groupBy("team").agg(F.count(F.lit(1)).alias("matches")))
-    et = F.col("event_type")
-    counts = events.filter(F.col("team").isNotNull()).groupBy("team").agg(
-        F.count_if(et == "GOAL").alias("goals"), F.count_if(et == "INCIDENT").alias("incidents"),
-        F.count_if(et == "SUBSTITUTION").alias("substitutions"))
+    counts = counted.filter(F.col("team").isNotNull()).groupBy("team").agg(*[F.sum(c).alias(c) for c in ("goals", "incidents", "substitutions")])
     red = dismissed.groupBy("team").agg(F.count(F.lit(1)).alias("dismissals"))
     out = teams.join(counts, "team", "left").join(red, "team", "left")
     return out.select("team", "matches", *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

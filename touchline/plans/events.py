@@ -125,3 +125,10 @@ SELECT grid.match_id, CAST(grid.minute AS INTEGER) AS minute,
             WHEN ht IS NOT NULL AND grid.minute > ht THEN 'second_half' ELSE 'first_half' END AS phase
 FROM grid LEFT JOIN g ON g.match_id = grid.match_id AND g.minute = grid.minute
 WINDOW w AS (PARTITION BY grid.match_id ORDER BY grid.minute ROWS UNBOUNDED PRECEDING)"""
+
+FEED_DELIVERY_REPORT_SQL = """
+SELECT CAST(event_time AS DATE) AS event_day, count(*) AS deliveries, count(DISTINCT event_id) AS events,
+       count(*) - count(DISTINCT event_id) AS resends,
+       count(DISTINCT CASE WHEN ingested_at - event_time > INTERVAL 1 HOUR THEN event_id END) AS late_events,
+       max(epoch_us(ingested_at) - epoch_us(event_time)) / 1e6 AS max_delay_seconds
+FROM match_events GROUP BY 1"""

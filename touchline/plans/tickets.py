@@ -75,3 +75,10 @@ FROM judged LEFT JOIN flags USING (scan_id) GROUP BY gate"""
 GATE_SCAN_COUNTS_SQL = f"""WITH {_JUDGED_CTE}
 SELECT gate, count(*) AS scans, count_if(is_valid) AS valid_scans, count_if(NOT is_valid) AS corrupted_scans
 FROM judged GROUP BY gate"""
+
+REPEAT_ENTRY_ALERTS_SQL = f"""WITH {_JUDGED_CTE},
+v AS (SELECT scan_id, head AS ticket_id, gate, scanned_at FROM judged WHERE is_valid)
+SELECT s.scan_id, s.ticket_id, s.gate, s.scanned_at, p.scan_id AS previous_scan_id, p.gate AS previous_gate, p.scanned_at AS previous_scanned_at
+FROM v s JOIN v p ON p.ticket_id = s.ticket_id AND p.gate <> s.gate AND (p.scanned_at, p.scan_id) < (s.scanned_at, s.scan_id)
+  AND s.scanned_at - p.scanned_at <= INTERVAL 24 HOUR
+QUALIFY row_number() OVER (PARTITION BY s.scan_id ORDER BY p.scanned_at DESC, p.scan_id DESC) = 1"""

@@ -5,12 +5,12 @@ are declared as text and parsed by the cleaning jobs, never by the reader.
 """
 
 from pyspark.sql.types import (
-    BooleanType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
+    BooleanType, DateType, DoubleType, IntegerType, LongType, StringType, StructField, StructType,
     TimestampNTZType,
 )
 
 _TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(),
-          "STRING": StringType(), "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampNTZType()}
+          "STRING": StringType(), "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampNTZType(), "DATE": DateType()}
 
 
 def schema_from(columns: str) -> StructType:

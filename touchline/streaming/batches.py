@@ -3,7 +3,8 @@
 Every micro-batch writes its output to its own partition ``batch=<id>`` with overwrite, so
 a micro-batch replayed after a failure replaces exactly what its first attempt wrote and
 nothing is counted twice. A keyed table is read as "the rows of the latest batch that
-wrote each key". While a batch runs it reads only earlier batches.
+wrote each key". No batch reads the output of another; what has to be remembered is kept in
+the query's streaming state.
 """
 
 from __future__ import annotations
@@ -39,17 +40,28 @@ def read_stream(spark: SparkSession, path: str, schema: StructType, max_files: i
     return reader.parquet(path)
 
 
-def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_to_end(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
     """Process everything available now in micro-batches, then stop.
 
     Progress is kept in ``checkpoint``: a later run with the same folder resumes after the
     last committed batch.
     """
-    query = (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.outputMode(mode).foreachBatch(handle).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
+def append_to_end(stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
+    """Append everything available now to a Parquet table, each row exactly once, and return the table.
+
+    The table's own log names the files that count, so files of a failed attempt are never read.
+    """
+    (stream.writeStream.format("parquet").option("path", table).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
+    spark = stream.sparkSession
+    return spark.read.schema(stream.schema).parquet(table) if _exists(spark, table) else spark.createDataFrame([], stream.schema)
+
+
 def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     """Write one micro-batch's rows to its own partition, replacing an earlier attempt."""
     df.write.mode("overwrite").parquet(os.path.join(table, f"{BATCH}={batch_id}"))
@@ -62,13 +74,12 @@ def _exists(spark: SparkSession, table: str) -> bool:
     return fs.exists(hpath)
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All batch rows (with the ``batch`` column), optionally only batches before ``before``."""
+def read_batches(spark: SparkSession, table: str, schema: StructType) -> DataFrame:
+    """All batch rows (with the ``batch`` column)."""
     full = StructType(list(schema.fields)).add(BATCH, "long")
     if not _exists(spark, table):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).parquet(table)
-    return df if before is None else df.filter(F.col(BATCH) < before)
+    return spark.read.schema(full).parquet(table)
 
 
 def latest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:

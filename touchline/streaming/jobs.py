@@ -1,14 +1,17 @@
 """Streaming jobs over the event feed, the group score feed and the gate scan log.
 
-Each job reads its source as a file stream and processes what is available in
-micro-batches; progress lives in a checkpoint under the job's output folder, so calling the
-job again with the same ``out_dir`` resumes after the last committed batch. The final
-result of a run equals the batch job over the whole table.
+Each job reads its source as a file stream and processes what is available in micro-batches.
+What must be remembered between batches (seen event ids, running counts, a ticket's last
+admissions) is Spark's streaming state, so a batch reads only its own rows and the keys it
+touches. Progress and state live in checkpoints under the job's output folder: calling the job
+again with the same ``out_dir`` resumes after the last committed batch. The final result of a run
+equals the batch job over the whole table.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +23,15 @@ from touchline.session import run_folder
 from touchline.sources import SCHEMAS, read_table
 from touchline.sources.schemas import schema_from
 from touchline.streaming import batches as B
+from touchline.streaming.alerts import repeat_entries
 
-EVENT_SCHEMA = SCHEMAS["match_events"]
-SCORE_STATE = schema_from(
+SCORE_SCHEMA = schema_from(
     "match_id BIGINT, home_team STRING, away_team STRING, home_goals INT, away_goals INT, "
     "_ft BOOLEAN, _ht BOOLEAN")
 DISMISSAL_SCHEMA = schema_from(
     "match_id BIGINT, team STRING, player STRING, event_id BIGINT, minute INT, players_left INT")
-FIXTURE_SCHEMA = schema_from(
-    "group_id STRING, team1 STRING, team2 STRING, goals1 INT, goals2 INT, feed_id BIGINT, "
-    "received_at TIMESTAMP")
+MATCH_TEAM_SCHEMA = schema_from(
+    "match_id BIGINT, home_team STRING, away_team STRING, team STRING, goals BIGINT, incidents BIGINT, substitutions BIGINT")
 STANDING_SCHEMA = schema_from(
     "group_id STRING, position INT, team STRING, P INT, W INT, D INT, L INT, GF INT, GA INT, GD INT, Pts INT")
 
@@ -39,136 +41,90 @@ def _source(spark: SparkSession, data_dir: str, name: str, source: str | None, m
     return B.read_stream(spark, path, SCHEMAS[name], max_files)
 
 
-# ---------------------------------------------------------------------------------------
-# Event feed: landing and live tables.
+def _publish(changed: DataFrame, out_dir: str, name: str, shape: Callable[[DataFrame], DataFrame] | None = None) -> str:
+    """After every batch, write the rows of the keys that it changed; returns the table's folder."""
+    table = os.path.join(out_dir, name)
+    B.run_to_end(changed, lambda batch, batch_id: B.write_batch(shape(batch) if shape else batch, table, batch_id),
+                 os.path.join(out_dir, f"_checkpoint_{name}"), mode="update")
+    return table
 
-def _land(spark: SparkSession, batch: DataFrame, batch_id: int, landed: str) -> DataFrame:
-    """Write this batch's events whose event_id has not landed yet; return them."""
-    fresh = batch.dropDuplicates(["event_id"])
-    prior = B.read_batches(spark, landed, EVENT_SCHEMA, before=batch_id).select("event_id")
-    fresh = fresh.join(prior, "event_id", "left_anti")
-    B.write_batch(fresh.select(*EV.EVENT_COLUMNS), landed, batch_id)
-    return spark.read.parquet(os.path.join(landed, f"{B.BATCH}={batch_id}"))
 
+# ---------------------------------------------------------------------------------------
+# Event feed: landing and live tables.
 
-def _landed(spark: SparkSession, landed: str) -> DataFrame:
-    return B.read_batches(spark, landed, EVENT_SCHEMA).drop(B.BATCH)
+def _first_deliveries(events: DataFrame) -> DataFrame:
+    """Every event once, however often it is sent again; seen ids are kept as state."""
+    return events.dropDuplicates(["event_id"])
 
 
 def event_feed_landing(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                        source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Land the feed once per event_id: resends land once, late events are kept."""
     out_dir = out_dir or run_folder(spark, "event_feed_landing")
-    landed = os.path.join(out_dir, "events")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _land(spark, batch, batch_id, landed)
-
-    B.run_to_end(_source(spark, data_dir, "match_events", source, max_files), handle,
-                 os.path.join(out_dir, "_checkpoint"))
-    return _landed(spark, landed)
+    fresh = _first_deliveries(_source(spark, data_dir, "match_events", source, max_files)).select(*EV.EVENT_COLUMNS)
+    return B.append_to_end(fresh, os.path.join(out_dir, "events"), os.path.join(out_dir, "_checkpoint"))
 
 
 def stream_match_scoreboard(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                             source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Live score and phase per match; each batch adds the counts of newly landed events."""
+    """Live score and phase per match."""
     out_dir = out_dir or run_folder(spark, "stream_match_scoreboard")
-    landed, board = os.path.join(out_dir, "events"), os.path.join(out_dir, "scoreboard")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _land(spark, batch, batch_id, landed)
-        goal = F.col("event_type") == "GOAL"
-        delta = fresh.groupBy("match_id").agg(
-            F.min("home_team").alias("home_team"), F.min("away_team").alias("away_team"),
-            F.count_if(goal & (F.col("team") == F.col("home_team"))).cast("int").alias("dh"),
-            F.count_if(goal & (F.col("team") == F.col("away_team"))).cast("int").alias("da"),
-            F.bool_or(F.col("event_type") == "FULL_TIME").alias("dft"),
-            F.bool_or(F.col("event_type") == "HALF_TIME").alias("dht"))
-        prior = B.latest_by_key(B.read_batches(spark, board, SCORE_STATE, before=batch_id), ["match_id"])
-        merged = delta.join(prior, "match_id", "left").select(
-            "match_id", F.coalesce(prior.home_team, delta.home_team).alias("home_team"),
-            F.coalesce(prior.away_team, delta.away_team).alias("away_team"),
-            (F.coalesce("home_goals", F.lit(0)) + F.col("dh")).cast("int").alias("home_goals"),
-            (F.coalesce("away_goals", F.lit(0)) + F.col("da")).cast("int").alias("away_goals"),
-            (F.coalesce("_ft", F.lit(False)) | F.col("dft")).alias("_ft"),
-            (F.coalesce("_ht", F.lit(False)) | F.col("dht")).alias("_ht"))
-        B.write_batch(merged, board, batch_id)
-
-    B.run_to_end(_source(spark, data_dir, "match_events", source, max_files), handle,
-                 os.path.join(out_dir, "_checkpoint"))
-    current = B.latest_by_key(B.read_batches(spark, board, SCORE_STATE), ["match_id"])
-    return EV.score_frame(current)
+    counts = EV.score_counts(_first_deliveries(_source(spark, data_dir, "match_events", source, max_files)))
+    board = B.read_batches(spark, _publish(counts, out_dir, "scoreboard"), SCORE_SCHEMA)
+    return EV.score_frame(B.latest_by_key(board, ["match_id", "home_team", "away_team"]))
 
 
 def stream_dismissals(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Red cards as they happen; a late earlier incident re-decides its (match, team)."""
+    """Red cards as they happen; a late earlier incident re-decides its team's cards in the match.
+
+    State holds the incidents of one team in one match, which are few.
+    """
     out_dir = out_dir or run_folder(spark, "stream_dismissals")
-    landed, cards = os.path.join(out_dir, "events"), os.path.join(out_dir, "dismissals")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _land(spark, batch, batch_id, landed)
-        touched = (fresh.filter((F.col("event_type") == "INCIDENT") & F.col("team").isNotNull()
-                                & F.col("player").isNotNull())
-                   .select("match_id", "team").distinct())
-        incidents = (_landed(spark, landed).filter(F.col("event_type") == "INCIDENT")
-                     .join(touched, ["match_id", "team"], "left_semi"))
-        B.write_batch(EV.dismissals(incidents), cards, batch_id)
-
-    B.run_to_end(_source(spark, data_dir, "match_events", source, max_files), handle,
-                 os.path.join(out_dir, "_checkpoint"))
+    fresh = _first_deliveries(_source(spark, data_dir, "match_events", source, max_files))
+    incidents = (fresh.filter((F.col("event_type") == "INCIDENT") & F.col("team").isNotNull() & F.col("player").isNotNull())
+                 .groupBy("match_id", "team").agg(F.collect_list(F.struct("event_type", "player", "event_id", "minute", "seq")).alias("incidents")))
+    cards = _publish(incidents, out_dir, "dismissals", lambda batch: EV.dismissals(batch.select("match_id", "team", F.inline("incidents"))))
     return B.latest_by_key(B.read_batches(spark, cards, DISMISSAL_SCHEMA), ["match_id", "team"])
 
 
-TEAM_TOTALS_SCHEMA = schema_from(
-    "team STRING, matches BIGINT, goals BIGINT, incidents BIGINT, substitutions BIGINT")
-
-
 def stream_team_event_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                               source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Per-team totals of the feed kept current as events land.
 
-    Each batch adds the newly landed events to the touched teams' totals (a match counts
-    for a team the first time one of its events lands) and re-decides the dismissals of the
-    touched (match, team) pairs, so late incidents are handled as in the batch job.
+    The stream keeps each team's counts in each match; a team's totals add these few rows up.
     """
     out_dir = out_dir or run_folder(spark, "stream_team_event_summary")
-    landed = os.path.join(out_dir, "events")
-    totals, cards = os.path.join(out_dir, "team_totals"), os.path.join(out_dir, "dismissals")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = _land(spark, batch, batch_id, landed)
-        prior_events = B.read_batches(spark, landed, EVENT_SCHEMA, before=batch_id)
-        sides = F.array(F.col("home_team"), F.col("away_team"))
-        seen = prior_events.select("match_id", F.explode(sides).alias("team")).distinct()
-        new_matches = (fresh.select("match_id", F.explode(sides).alias("team")).distinct()
-                       .join(seen, ["match_id", "team"], "left_anti")
-                       .groupBy("team").agg(F.count(F.lit(1)).alias("dm")))
-        et = F.col("event_type")
-        counted = fresh.filter(F.col("team").isNotNull()).groupBy("team").agg(
-            F.count_if(et == "GOAL").alias("dg"), F.count_if(et == "INCIDENT").alias("di"),
-            F.count_if(et == "SUBSTITUTION").alias("ds"))
-        delta = new_matches.join(counted, "team", "full_outer")
-        prior = B.latest_by_key(B.read_batches(spark, totals, TEAM_TOTALS_SCHEMA, before=batch_id), ["team"])
-        merged = delta.join(prior, "team", "left").select(
-            "team", *[(F.coalesce(F.col(c), F.lit(0)) + F.coalesce(F.col(d), F.lit(0))).cast("long").alias(c)
-                      for c, d in [("matches", "dm"), ("goals", "dg"), ("incidents", "di"),
-                                   ("substitutions", "ds")]])
-        B.write_batch(merged, totals, batch_id)
-        touched = (fresh.filter((et == "INCIDENT") & F.col("team").isNotNull() & F.col("player").isNotNull())
-                   .select("match_id", "team").distinct())
-        incidents = (_landed(spark, landed).filter(et == "INCIDENT")
-                     .join(touched, ["match_id", "team"], "left_semi"))
-        B.write_batch(EV.dismissals(incidents), cards, batch_id)
-
-    B.run_to_end(_source(spark, data_dir, "match_events", source, max_files), handle,
-                 os.path.join(out_dir, "_checkpoint"))
-    current = B.latest_by_key(B.read_batches(spark, totals, TEAM_TOTALS_SCHEMA), ["team"])
-    red = (B.latest_by_key(B.read_batches(spark, cards, DISMISSAL_SCHEMA), ["match_id", "team"])
-           .groupBy("team").agg(F.count(F.lit(1)).alias("dismissals")))
-    return (current.filter(F.col("matches") > 0).join(red, "team", "left")
-            .select("team", "matches", "goals", "incidents", "substitutions",
-                    F.coalesce("dismissals", F.lit(0)).cast("long").alias("dismissals")))
+    fresh, kind = _first_deliveries(_source(spark, data_dir, "match_events", source, max_files)), F.col("event_type")
+    counts = fresh.groupBy("match_id", "home_team", "away_team", F.coalesce("team", F.lit("")).alias("team")).agg(
+        F.count_if(kind == "GOAL").alias("goals"), F.count_if(kind == "INCIDENT").alias("incidents"),
+        F.count_if(kind == "SUBSTITUTION").alias("substitutions"))
+    table = B.read_batches(spark, _publish(counts, out_dir, "match_teams"), MATCH_TEAM_SCHEMA)
+    current = B.latest_by_key(table, ["match_id", "home_team", "away_team", "team"])
+    red = stream_dismissals(spark, data_dir, os.path.join(out_dir, "cards"), source, max_files)
+    return EV.team_totals(current, red)
+
+
+def feed_delivery_report(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         source: str | None = None, max_files: int | None = None) -> DataFrame:
+    """Per match day: deliveries, distinct events, resends, late events and the longest delay.
+
+    An event counts for the day of its event_time, as written, however late it arrives. Late means
+    ingested more than an hour after it. One stream counts deliveries, the other first deliveries.
+    """
+    out_dir = out_dir or run_folder(spark, "feed_delivery_report")
+    delay = F.col("ingested_at") - F.col("event_time")
+    part = lambda unit: F.extract(F.lit(unit), delay).cast("double")
+    seconds = part("DAY") * 86400 + part("HOUR") * 3600 + part("MINUTE") * 60 + part("SECOND")
+    by_day = lambda events: events.groupBy(F.to_date("event_time").alias("event_day"))
+    feed = _source(spark, data_dir, "match_events", source, max_files).select("event_id", "event_time", "ingested_at")
+    all_rows = _publish(by_day(feed).agg(F.count("*").alias("deliveries"), F.max(seconds).alias("max_delay_seconds")), out_dir, "deliveries")
+    once = _publish(by_day(_first_deliveries(feed)).agg(F.count("*").alias("events"), F.count_if(delay > F.expr("INTERVAL '1' HOUR")).alias("late_events")),
+                    out_dir, "events")
+    days = B.latest_by_key(B.read_batches(spark, all_rows, schema_from("event_day DATE, deliveries BIGINT, max_delay_seconds DOUBLE")), ["event_day"])
+    events = B.latest_by_key(B.read_batches(spark, once, schema_from("event_day DATE, events BIGINT, late_events BIGINT")), ["event_day"])
+    return days.join(events, "event_day").select("event_day", "deliveries", "events", (F.col("deliveries") - F.col("events")).alias("resends"),
+                                                 "late_events", "max_delay_seconds")
 
 
 # ---------------------------------------------------------------------------------------
@@ -176,35 +132,27 @@ def stream_team_event_summary(spark: SparkSession, data_dir: str, out_dir: str |
 
 def stream_group_standings(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                            source: str | None = None, max_files: int | None = None) -> DataFrame:
-    """Group tables kept current: corrected scores replace, never add."""
+    """Group tables kept current: corrected scores replace, never add.
+
+    State holds the valid reports of one group; a batch ranks the groups it touches anew.
+    """
     out_dir = out_dir or run_folder(spark, "stream_group_standings")
-    teams = read_table(spark, data_dir, "group_teams").cache()
-    fixtures = os.path.join(out_dir, "fixture_scores")
-    tables = os.path.join(out_dir, "standings")
-    quarantine = os.path.join(out_dir, "quarantine")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        checked = G.validate_feed(batch, teams).persist()
-        B.write_batch(checked.filter(F.col("reason").isNotNull())
-                      .select("feed_id", "group_id", "team1", "team2", "score", "received_at", "reason"),
-                      quarantine, batch_id)
-        new = G.latest_scores(checked.filter(F.col("reason").isNull()))
-        prior = B.latest_by_key(B.read_batches(spark, fixtures, FIXTURE_SCHEMA, before=batch_id), G.FIXTURE_KEY)
-        touched_fixtures = prior.join(new.select(*G.FIXTURE_KEY), G.FIXTURE_KEY, "left_semi")
-        merged = G.latest_scores(touched_fixtures.unionByName(new))
-        B.write_batch(merged, fixtures, batch_id)
-        current = B.latest_by_key(B.read_batches(spark, fixtures, FIXTURE_SCHEMA), G.FIXTURE_KEY)
-        groups = new.select("group_id").distinct()
-        B.write_batch(G.group_tables(current.join(groups, "group_id", "left_semi"),
-                                     teams.join(groups, "group_id", "left_semi")), tables, batch_id)
-        checked.unpersist()
-
-    B.run_to_end(_source(spark, data_dir, "score_feed", source, max_files), handle,
-                 os.path.join(out_dir, "_checkpoint"))
+    teams = read_table(spark, data_dir, "group_teams")
+    checked = G.validate_feed(_source(spark, data_dir, "score_feed", source, max_files), teams)
+    B.append_to_end(checked.filter(F.col("reason").isNotNull()).select("feed_id", "group_id", "team1", "team2", "score", "received_at", "reason"),
+                    os.path.join(out_dir, "quarantine"), os.path.join(out_dir, "_checkpoint_quarantine"))
+    reports = (checked.filter(F.col("reason").isNull()).groupBy("group_id")
+               .agg(F.collect_list(F.struct("team1", "team2", "goals1", "goals2", "received_at", "feed_id")).alias("reports")))
+
+    def ranked(touched: DataFrame) -> DataFrame:
+        scores = G.latest_scores(touched.select("group_id", F.inline("reports")))
+        return G.group_tables(scores, teams.join(touched.select("group_id"), "group_id", "left_semi"))
+
+    tables = _publish(reports, out_dir, "standings", ranked)
     published = B.latest_by_key(B.read_batches(spark, tables, STANDING_SCHEMA), ["group_id"])
     quiet = teams.join(published.select("group_id").distinct(), "group_id", "left_anti")
-    no_fixtures = spark.createDataFrame([], FIXTURE_SCHEMA)
-    return published.unionByName(G.group_tables(no_fixtures, quiet)).select(*G.STANDING_COLUMNS)
+    no_scores = spark.createDataFrame([], "group_id string, team1 string, team2 string, goals1 int, goals2 int")
+    return published.unionByName(G.group_tables(no_scores, quiet)).select(*G.STANDING_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------
@@ -235,3 +183,16 @@ def stream_scan_validation(spark: SparkSession, data_dir: str, out_dir: str | No
     q1.awaitTermination()
     q2.awaitTermination()
     return spark.read.parquet(counts_path).select("gate", "scans", "valid_scans", "corrupted_scans")
+
+
+def repeat_entry_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str | None = None,
+                        max_files: int | None = None, hours: int = 24) -> DataFrame:
+    """Append an alert for every valid scan of a ticket that was admitted at another gate shortly before.
+
+    Scans arrive in the order of scanned_at. Every valid scan is an admission, also one that raised
+    an alert. Each alert is written once, also if the job stops and resumes in between.
+    """
+    out_dir = out_dir or run_folder(spark, "repeat_entry_alerts")
+    judged = T.validate_barcodes(_source(spark, data_dir, "ticket_scans", source, max_files), keep=("scan_id", "gate", "scanned_at"))
+    alerts = repeat_entries(judged.filter("is_valid").select("scan_id", "ticket_id", "gate", "scanned_at"), hours)
+    return B.append_to_end(alerts, os.path.join(out_dir, "alerts"), os.path.join(out_dir, "_checkpoint"))
