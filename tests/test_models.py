@@ -74,7 +74,8 @@ def test_category_means_leave_out_the_own_fold(spark):
     rows = [(f"p{i}", team, float(i), i % 7 != 0) for i in range(40) for team in ("x", None)]
     panel = spark.createDataFrame([*rows, ("new", "x", None, False), ("new", "unseen", None, False)],
                                   "player_id STRING, team STRING, player_rating DOUBLE, known BOOLEAN")
-    got = FE.category_means(panel, ["team"], "player_rating", F.col("known"), smoothing=2.0).withColumn(
+    got = FE.category_means(panel, FE.category_sums(panel.where("known"), ["team"], "player_rating"), ["team"],
+                            panel.where("known").agg(F.avg("player_rating")).first()[0], F.col("known"), smoothing=2.0).withColumn(
         "fold", F.pmod(F.xxhash64("player_id"), F.lit(5))).toPandas()
     known = got[got.known]
     for r in got.itertuples():
@@ -103,6 +104,30 @@ def test_leakage_free_job_output(spark, sf, quick):
     assert row.n == test.count() and row.missing == row.unknown == row.ungated == row.outside == 0
 
 
+def test_saved_bundle_repeats_the_predictions_of_its_training_run(spark, sf, quick, tmp_path):
+    written = ratings.rating_predictions_v3(spark, sf, str(tmp_path / "run"))
+    (tmp_path / "run" / "bundle").rename(tmp_path / "moved")
+    got = ratings.predict_from_saved_bundle(spark, sf, str(tmp_path / "moved"))
+    both = written.join(got.withColumnRenamed("player_rating", "reloaded"), "Id", "full_outer")
+    assert both.where("player_rating IS NULL OR reloaded IS NULL OR abs(player_rating - reloaded) > 1e-9").count() == 0
+    bundle = M.load_bundle(spark, str(tmp_path / "moved"))
+    panel = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).drop("player_rating")
+    with pytest.raises(ValueError, match="stamina_score"):
+        ratings.rate_with_bundle(bundle, panel.drop("stamina_score"))
+
+
+@pytest.mark.parametrize("name,refused", [("clutch_performance_score", False), ("match_clutch_performance_score_mean", False), ("performance_score", True),
+                                          ("match_team_performance_score_diff", True)])
+def test_only_uses_of_the_banned_column_are_refused(spark, name, refused):
+    rows = spark.createDataFrame([(float(i), float(i % 5)) for i in range(40)], f"`{name}` double, player_rating double")
+    fit = lambda: M.fit_gbt(rows, [name], "player_rating", M.GBTConfig(rounds=1, rate=0.1, depth=1, min_rows=1), ["performance_score"])
+    if refused:
+        with pytest.raises(ValueError, match=name):
+            fit()
+    else:
+        fit()
+
+
 def test_residual_stack_beats_mean_on_player_holdout(spark, sf):
     panel = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).filter("split = 'train'")
     flags = V.group_holdout(panel, "player_id")
@@ -163,4 +188,4 @@ def test_folds_are_scored_with_the_full_boosters(spark, sf, monkeypatch):
     monkeypatch.setattr(M, "fit_gbt", lambda rows, features, label, cfg: used.append(cfg))
     monkeypatch.setattr(M, "predict", lambda model, rows, keep, name: rows.select(*keep, F.lit(0.0).alias(name)))
     ratings.out_of_fold_scores(spark, sf)
-    assert used == [ratings.BOOSTED, ratings.RESIDUAL_BOOSTED] * 5
+    assert sorted(used, key=repr) == sorted([ratings.BOOSTED, ratings.RESIDUAL_BOOSTED] * 5, key=repr)

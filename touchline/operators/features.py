@@ -93,24 +93,39 @@ def drop_prohibited(df: DataFrame, names: Sequence[str] = tuple(LEAKING)) -> Dat
     return df.drop(*[n for n in names if n in df.columns])
 
 
-def category_means(panel: DataFrame, columns: Sequence[str], label: str, known: Column, group: str = "player_id",
-                   folds: int = 5, smoothing: float = 20.0) -> DataFrame:
+def derived_names(column: str) -> set[str]:
+    """The column itself and every feature name that the context features or category means make from it."""
+    context = {f"{prefix}_{column}_{kind}" for prefix, _ in CONTEXT_GROUPS for kind in ("mean", "diff", "pct_rank")}
+    return {column, f"{column}_rating", *context}
+
+
+def _fold(group: str, folds: int) -> Column:
+    return F.pmod(F.xxhash64(group), F.lit(folds)).cast("int")
+
+
+def category_sums(labelled: DataFrame, columns: Sequence[str], label: str, group: str = "player_id", folds: int = 5) -> DataFrame:
+    """Per text column and text: sum and number of the labels, in all and in each fold of ``group``."""
+    texts = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("text")) for c in columns]))
+    in_fold = [F.col("fold") == i for i in range(folds)]
+    return labelled.select(F.col(label).alias("label"), _fold(group, folds).alias("fold"), texts).groupBy("column", "text").agg(
+        F.sum("label").alias("sum"), F.count("label").alias("rows"),
+        F.array(*[F.coalesce(F.sum(F.when(f, F.col("label"))), F.lit(0.0)) for f in in_fold]).alias("fold_sums"),
+        F.array(*[F.count(F.when(f, F.col("label"))) for f in in_fold]).alias("fold_rows"))
+
+
+def category_means(panel: DataFrame, sums: DataFrame, columns: Sequence[str], overall: float, known: Column | None = None,
+                   group: str = "player_id", folds: int = 5, smoothing: float = 20.0) -> DataFrame:
     """Add ``{column}_rating`` for text columns: the mean label of the rows with the same text.
 
-    Only ``known`` rows give labels. A known row takes the mean over the other folds of ``group``,
-    so never its own label; other rows take the mean over all folds. Means are drawn towards the
-    overall mean by ``smoothing`` rows, which is also the value of texts without known rows.
-    Every column is treated alike, however many texts it has; statistics stay in tables.
+    ``sums`` are written ``category_sums``. A ``known`` row, whose label is in them, takes the mean
+    over the other folds of ``group``, so never its own label; other rows take the mean over all
+    folds. Means are drawn towards the ``overall`` mean by ``smoothing`` rows, which is also the
+    value of texts without labels. Every column is treated alike, however many texts it has.
     """
-    rows = panel.withColumns({"_fold": F.pmod(F.xxhash64(group), F.lit(folds)).cast("int"), "_known": F.coalesce(known, F.lit(False))})
-    labelled = rows.where("_known")
-    overall = labelled.agg(F.avg(label)).first()[0] or 0.0
+    known = F.lit(False) if known is None else F.coalesce(known, F.lit(False))
+    rows = panel.withColumns({"_fold": _fold(group, folds), "_known": known})
     for c in columns:
-        in_fold = [F.col("_fold") == i for i in range(folds)]
-        stats = labelled.groupBy(F.col(c).alias("_text")).agg(
-            F.sum(label).alias("_sum"), F.count(label).alias("_rows"),
-            F.array(*[F.coalesce(F.sum(F.when(f, F.col(label))), F.lit(0.0)) for f in in_fold]).alias("_fold_sums"),
-            F.array(*[F.count(F.when(f, F.col(label))) for f in in_fold]).alias("_fold_rows"))
+        stats = sums.where(F.col("column") == c).select(F.col("text").alias("_text"), *[F.col(x).alias(f"_{x}") for x in ("sum", "rows", "fold_sums", "fold_rows")])
         own = lambda name: F.when(F.col("_known"), F.get(name, "_fold")).otherwise(0)
         total = F.coalesce(F.col("_sum") - own("_fold_sums"), F.lit(0.0)) + smoothing * overall
         count = F.coalesce(F.col("_rows") - own("_fold_rows"), F.lit(0)) + smoothing

@@ -12,17 +12,19 @@ import os
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.regression import FMRegressor, GBTRegressor, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType
 
 from touchline.functions.numeric import clip
-from touchline.operators.features import COMPONENTS
+from touchline.operators.features import COMPONENTS, derived_names
 from touchline.operators.validation import LinearModel, fit_ridge
 from touchline.session import shared_root
+from touchline.sources import read_summary, write_summary, write_table
 
 LABEL = "player_rating"
 
@@ -78,7 +80,8 @@ class ForestConfig:
 
 def _assembler(features: Sequence[str], out: str = "features", banned: Sequence[str] = ()) -> VectorAssembler:
     """Model inputs as one vector; fails if an input is, or is derived from, a banned column."""
-    if found := [f for f in features if any(name in f for name in banned)]:
+    refused = set().union(*map(derived_names, banned))
+    if found := [f for f in features if f in refused]:
         raise ValueError(f"model inputs reveal the label: {', '.join(found)}")
     return VectorAssembler(inputCols=list(features), outputCol=out, handleInvalid="keep")
 
@@ -154,11 +157,18 @@ class Member:
                             "scale": self.base.scale.tolist(), "coef": self.base.coef.tolist(),
                             "intercept": float(self.base.intercept)}
         for i, m in enumerate(self.learners):
-            p = os.path.join(path, f"{self.name}_{i}")
-            m.write().overwrite().save(p)
-            info["learners"].append(p)
+            name = f"{self.name}_{i}"
+            m.write().save(os.path.join(path, name))
+            info["learners"].append({"folder": name, "features": m.stages[0].getInputCols()})
         return info
 
+    @classmethod
+    def load(cls, path: str, info: dict) -> Member:
+        base = info.get("base")
+        if base:
+            base = LinearModel(base["features"], *[np.array(base[k]) for k in ("mean", "scale", "coef")], base["intercept"])
+        return cls(info["name"], base, [PipelineModel.load(os.path.join(path, m["folder"])) for m in info["learners"]])
+
 
 def ridge_base(train_active: DataFrame, alpha: float = 10.0, features: Sequence[str] = tuple(COMPONENTS)) -> LinearModel:
     return fit_ridge(train_active, list(features), LABEL, alpha)
@@ -179,10 +189,46 @@ def blend(scored: DataFrame, weights: dict[str, float], offset: float = 0.0,
     return total
 
 
-def save_bundle(spark, path: str, members: Sequence[Member], manifest: dict) -> str:
-    """Save every member's fitted models and a JSON manifest (features, weights, counts)."""
-    from touchline.sources import write_summary
+def save_bundle(spark: SparkSession, path: str, members: Sequence[Member], manifest: dict, category_sums: DataFrame | None = None) -> str:
+    """Save every member's fitted models, the label sums behind category features, and a JSON manifest."""
     doc = dict(manifest)
     doc["members"] = [m.save(os.path.join(path, "members")) for m in members]
+    if category_sums is not None:
+        write_table(category_sums, os.path.join(path, "category_sums"))
     write_summary(spark, json.loads(json.dumps(doc, default=float)), os.path.join(path, "manifest"))
     return path
+
+
+@dataclass
+class Bundle:
+    """A saved ensemble as read back from storage; ``category_sums`` is None if it needs none."""
+
+    manifest: dict
+    members: list[Member]
+    category_sums: DataFrame | None
+
+    def inputs(self) -> set[str]:
+        """All feature columns that the members read."""
+        return {f for m in self.manifest["members"] for f in [*m.get("base", {}).get("features", []), *(f for x in m["learners"] for f in x["features"])]}
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Id and blended, clipped and gated prediction of rows that have all features."""
+        if missing := self.inputs() - set(rows.columns):
+            raise ValueError(f"rows lack columns that the bundle needs: {', '.join(sorted(missing))}")
+        return blended_predictions(rows, self.members, self.manifest["weights"], self.manifest["offset"], self.manifest["clip_members"])
+
+
+def load_bundle(spark: SparkSession, path: str) -> Bundle:
+    """Read a bundle that ``save_bundle`` wrote, wherever its folder lies now."""
+    manifest = read_summary(spark, os.path.join(path, "manifest"))
+    sums = spark.read.parquet(os.path.join(path, "category_sums")) if manifest.get("categorical_text") else None
+    return Bundle(manifest, [Member.load(os.path.join(path, "members"), m) for m in manifest["members"]], sums)
+
+
+def blended_predictions(rows: DataFrame, members: Sequence[Member], weights: dict[str, float], offset: float, clip_members: bool,
+                        id_col: str = "Id") -> DataFrame:
+    """Id and the members' weighted sum, 0 for inactive rows and otherwise clipped to the rating scale."""
+    scored = rows.select(id_col, "minutes_played")
+    for m in members:
+        scored = scored.join(m.score(rows), id_col)
+    return scored.select(id_col, gated(blend(scored, weights, offset, clip_members)).alias(LABEL))

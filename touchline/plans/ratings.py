@@ -145,7 +145,7 @@ def _out_of_fold(spark: SparkSession, data_dir: str, k: int = 5, baselines: bool
     """
     train = _split(_panel(spark, data_dir), "train")
     folds = V.group_kfold(train, GROUP, k).select(GROUP, "fold")
-    tagged = train.join(folds, GROUP).cache()
+    tagged = spark.read.parquet(write_table(train.join(folds, GROUP), os.path.join(run_folder(spark, "rating_folds"), "rows")))
     active = tagged.filter(M.active() & F.col(LABEL).isNotNull())
     per_fold = V.sufficient_stats(active, FE.COMPONENTS, LABEL, by="fold")
     total = None
@@ -161,15 +161,19 @@ def _out_of_fold(spark: SparkSession, data_dir: str, k: int = 5, baselines: bool
         ridge_col = F.when(F.col("fold") == f, m.predict()).otherwise(ridge_col)
         mean_col = F.when(F.col("fold") == f, F.lit(rest[f].sy / rest[f].n)).otherwise(mean_col)
     feats = _boosted_features(train)
-    direct, stacked = [], []
-    for f in range(k):
-        fit_rows = active.filter(F.col("fold") != f)
-        held = tagged.filter(F.col("fold") == f)
-        d_model = M.fit_gbt(fit_rows, feats, LABEL, BOOSTED)
-        direct.append(M.predict(d_model, held, [ID], "direct"))
-        resid = M.residual_frame(fit_rows, ridges[f])
-        r_model = M.fit_gbt(resid, feats, "_residual", RESIDUAL_BOOSTED)
-        stacked.append(M.predict(r_model, held, [ID], "residual"))
+
+    def fit(fold: int, stacked: bool) -> DataFrame:
+        """Predictions for one fold by a booster that saw only the others."""
+        rows = active.filter(F.col("fold") != fold)
+        if stacked:
+            model = M.fit_gbt(M.residual_frame(rows, ridges[fold]), feats, "_residual", RESIDUAL_BOOSTED)
+        else:
+            model = M.fit_gbt(rows, feats, LABEL, BOOSTED)
+        return M.predict(model, tagged.filter(F.col("fold") == fold), [ID], "residual" if stacked else "direct")
+
+    # Boosting runs one short job after another, so all fits go side by side.
+    fitted = run_concurrently([lambda f=f, s=s: fit(f, s) for s in (False, True) for f in range(k)], max_workers=2 * k)
+    direct, stacked = fitted[:k], fitted[k:]
     scored = (tagged.select(ID, LABEL, "minutes_played", "performance_score", ridge_col.alias("ridge"),
                             mean_col.alias("mean"))
               .join(_union(direct), ID).join(_union(stacked), ID))
@@ -180,7 +184,6 @@ def _out_of_fold(spark: SparkSession, data_dir: str, k: int = 5, baselines: bool
         preds["mean_active_rating"] = M.gated(F.col("mean"))
     row = scored.agg(F.count(F.lit(1)).alias("rows"),
                      *[F.avg((p - F.col(LABEL)) ** 2).alias(n) for n, p in preds.items()]).first()
-    tagged.unpersist()
     return spark.createDataFrame([(n, row["rows"], float(row[n])) for n in preds],
                                  "model STRING, rows BIGINT, oof_mse DOUBLE")
 
@@ -217,11 +220,16 @@ class _Data:
     def __init__(self, spark: SparkSession, data_dir: str, spec: FE.ContextSpec | None = None,
                  drop: tuple[str, ...] = ()):
         panel = FE.drop_prohibited(_panel(spark, data_dir), drop) if drop else _panel(spark, data_dir)
-        self.panel_columns = list(panel.columns)
+        folder = run_folder(spark, "rating_inputs")
+        self.panel_columns, self.banned = list(panel.columns), drop
+        self.text, self.sums, self.overall, self.spec = [], None, 0.0, spec
         if spec is not None:
             self.text = M.text_features(panel, exclude=["player_name"])
-            panel = FE.category_means(FE.context_features(panel, spec), self.text, LABEL, (F.col("split") == "train") & M.active() & F.col(LABEL).isNotNull())
-        self.panel = spark.read.parquet(write_table(panel, os.path.join(run_folder(spark, "rating_inputs"), "panel")))
+            known = (F.col("split") == "train") & M.active() & F.col(LABEL).isNotNull()
+            self.sums = spark.read.parquet(write_table(FE.category_sums(panel.where(known), self.text, LABEL), os.path.join(folder, "category_sums")))
+            self.overall = panel.where(known).agg(F.avg(LABEL)).first()[0] or 0.0
+            panel = FE.category_means(FE.context_features(panel, spec), self.sums, self.text, self.overall, known)
+        self.panel = spark.read.parquet(write_table(panel, os.path.join(folder, "panel")))
         self.train = _split(self.panel, "train")
         self.active = self.train.filter(M.active() & F.col(LABEL).isNotNull()).cache()
         self.test = _split(self.panel, "test")
@@ -236,7 +244,7 @@ def _panel_numeric(data: _Data) -> list[str]:
 
 
 def _boosted(data: _Data, cfg: M.GBTConfig, name: str) -> M.Member:
-    return M.Member(name, None, [M.fit_gbt(data.active, _panel_numeric(data), LABEL, cfg)])
+    return M.Member(name, None, [M.fit_gbt(data.active, _panel_numeric(data), LABEL, cfg, data.banned)])
 
 
 def _ridge_plus(data: _Data, name: str, learner: str, feats: list[str] | None = None) -> M.Member:
@@ -244,7 +252,7 @@ def _ridge_plus(data: _Data, name: str, learner: str, feats: list[str] | None =
     resid = M.residual_frame(data.active, base).cache()
     feats = feats or _panel_numeric(data)
     if learner == "boosted":
-        models = [M.fit_gbt(resid, feats, "_residual", RESIDUAL_BOOSTED)]
+        models = [M.fit_gbt(resid, feats, "_residual", RESIDUAL_BOOSTED, data.banned)]
     elif learner == "forest":
         models = [M.fit_forest(resid, feats, "_residual", FOREST)]
     elif learner == "randomized_forest":
@@ -314,26 +322,51 @@ def smooth_residual_learner(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ensembles.
 
 def _ensemble(spark: SparkSession, data: _Data, members: list[M.Member], weights: dict[str, float],
-              offset: float, clip_members: bool, job: str, manifest: dict) -> DataFrame:
-    scored = data.test.select(ID, "minutes_played")
-    for m in members:
-        scored = scored.join(m.score(data.test), ID)
-    blended = M.blend(scored, weights, offset, clip_members)
-    preds = scored.select(ID, M.gated(blended).alias(LABEL))
-    out = run_folder(spark, job)
-    path = write_table(preds, os.path.join(out, "predictions"))
+              offset: float, clip_members: bool, job: str, manifest: dict, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or run_folder(spark, job)
+    path = write_table(M.blended_predictions(data.test, members, weights, offset, clip_members), os.path.join(out, "predictions"))
     result = spark.read.parquet(path)
     validate_predictions(result, data.test)
     target = data.active.agg(F.min(LABEL).alias("lo"), F.max(LABEL).alias("hi"),
                              F.count(F.lit(1)).alias("n")).first()
     manifest = dict(manifest, weights=weights, offset=offset, clip_members=clip_members,
+                    categorical_text=data.text, overall_rating=data.overall, prohibited_features=list(data.banned),
+                    panel_columns=[c for c in data.panel_columns if c != LABEL],
+                    context={"aggregate": data.spec.aggregate, "ranked": data.spec.ranked} if data.spec else None,
                     active_target_range=[target["lo"], target["hi"]], active_training_rows=target["n"],
                     training_rows=data.train.count())
-    M.save_bundle(spark, os.path.join(out, "bundle"), members, manifest)
+    M.save_bundle(spark, os.path.join(out, "bundle"), members, manifest, data.sums)
     data.release()
     return result
 
 
+def predict_from_saved_bundle(spark: SparkSession, data_dir: str, bundle: str | None = None) -> DataFrame:
+    """Rate the test rows with a saved model bundle; nothing is fitted and no label is read.
+
+    ``bundle`` is the folder that ``rating_predictions_v3`` wrote. Without one, that job runs first and
+    its bundle is read back from storage. Fails if the panel lacks a column that the bundle needs.
+    """
+    if bundle is None:
+        out = run_folder(spark, "rating_predictions_v3")
+        rating_predictions_v3(spark, data_dir, out)
+        bundle = os.path.join(out, "bundle")
+    return rate_with_bundle(M.load_bundle(spark, bundle), _panel(spark, data_dir).drop(LABEL))
+
+
+def rate_with_bundle(loaded: M.Bundle, panel: DataFrame) -> DataFrame:
+    """Predictions for the test rows of an unlabelled panel, whose other rows give context."""
+    saved = loaded.manifest
+    if missing := [c for c in saved["panel_columns"] if c not in panel.columns]:
+        raise ValueError(f"rows lack columns that the bundle needs: {', '.join(missing)}")
+    rows = FE.drop_prohibited(panel, saved["prohibited_features"]) if saved["prohibited_features"] else panel
+    if saved["context"]:
+        rows = FE.category_means(FE.context_features(rows, FE.ContextSpec(**saved["context"])), loaded.category_sums,
+                                 saved["categorical_text"], saved["overall_rating"])
+    folder = run_folder(panel.sparkSession, "rated_rows")
+    rows = panel.sparkSession.read.parquet(write_table(_split(rows, "test"), os.path.join(folder, "rows")))
+    return panel.sparkSession.read.parquet(write_table(loaded.predict(rows), os.path.join(folder, "predictions")))
+
+
 def validate_predictions(preds: DataFrame, test: DataFrame) -> None:
     """The Ids of the test rows, each once; no null or NaN; exactly 0 for inactive rows."""
     if preds.columns != [ID, LABEL]:
@@ -356,7 +389,7 @@ def family_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: _categorical(data, "categorical"), lambda: _boosted(data, BOOSTED, "boosted"), lambda: _boosted(data, SAMPLED, "sampled"),
         lambda: _ridge_plus(data, "forest", "forest"), lambda: _ridge_plus(data, "smooth", "smooth")], max_workers=5)
     return _ensemble(spark, data, members, FAMILY_WEIGHTS, 0.0, True, "family_ensemble",
-                     {"numeric_features": _panel_numeric(data), "categorical_text": data.text,
+                     {"numeric_features": _panel_numeric(data),
                       "categorical_numeric": M.numeric_features(data.train, exclude=["player_name", "performance_score"])})
 
 
@@ -371,8 +404,11 @@ def context_ensemble(spark: SparkSession, data_dir: str, weights: dict[str, floa
                      {"numeric_features": feats})
 
 
-def rating_predictions_v3(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Leakage-free job: drop performance_score first, add context, three members, blend."""
+def rating_predictions_v3(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Leakage-free job: drop performance_score first, add context, three members, blend.
+
+    Writes the predictions and the model bundle to ``out_dir``.
+    """
     data = _Data(spark, data_dir, FE.LEAKAGE_FREE_SPEC, drop=tuple(FE.LEAKING))
     broken = data.train.filter(~M.active() & (F.col(LABEL) != 0)).limit(1).count()
     if broken:
@@ -381,13 +417,12 @@ def rating_predictions_v3(spark: SparkSession, data_dir: str) -> DataFrame:
     numeric = [c for c in numeric if c not in {f"{t}_rating" for t in data.text}]
     cat_numeric = M.numeric_features(data.train, exclude=["player_name"])
     members = run_concurrently([
-        lambda: M.Member("categorical", None, [M.fit_gbt(data.active, cat_numeric, LABEL, CATEGORICAL, banned=FE.LEAKING)]),
-        lambda: M.Member("sampled", None, [M.fit_gbt(data.active, numeric, LABEL, SAMPLED, banned=FE.LEAKING)]),
+        lambda: M.Member("categorical", None, [M.fit_gbt(data.active, cat_numeric, LABEL, CATEGORICAL, banned=data.banned)]),
+        lambda: M.Member("sampled", None, [M.fit_gbt(data.active, numeric, LABEL, SAMPLED, banned=data.banned)]),
         lambda: _ridge_plus(data, "ridge_residual_boosted", "boosted", numeric),
     ])
     return _ensemble(spark, data, members, V3_WEIGHTS, 0.0, False, "rating_predictions_v3",
-                     {"prohibited_features": FE.LEAKING, "numeric_features": numeric,
-                      "categorical_numeric": cat_numeric, "categorical_text": data.text})
+                     {"numeric_features": numeric, "categorical_numeric": cat_numeric}, out_dir)
 
 
 # ---------------------------------------------------------------------------------------
