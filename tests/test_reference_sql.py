@@ -35,6 +35,7 @@ CASES = [
     (history.margin_outliers, history.MARGIN_OUTLIERS_SQL),
     (history.head_to_head_records, history.HEAD_TO_HEAD_RECORDS_SQL),
     (history.home_advantage_by_decade, history.HOME_ADVANTAGE_BY_DECADE_SQL),
+    (history.score_reconciliation, history.SCORE_RECONCILIATION_SQL),
     (players.normalize_player_values, players.NORMALIZE_PLAYER_VALUES_SQL),
     (players.player_pool, players.PLAYER_POOL_SQL),
     (players.find_target_player, players.FIND_TARGET_PLAYER_SQL),
@@ -49,6 +50,7 @@ CASES = [
     (groups.latest_fixture_scores, groups.LATEST_FIXTURE_SCORES_SQL),
     (groups.round_robin_fixtures, groups.ROUND_ROBIN_FIXTURES_SQL),
     (groups.group_standings_from_feed, groups.GROUP_STANDINGS_FROM_FEED_SQL),
+    (groups.standings_correction_report, groups.STANDINGS_CORRECTION_REPORT_SQL),
     (tickets.issue_ticket_barcodes, tickets.ISSUE_TICKET_BARCODES_SQL),
     (tickets.validate_ticket_scans, tickets.VALIDATE_TICKET_SCANS_SQL),
     (tickets.gate_scan_summary, tickets.GATE_SCAN_SUMMARY_SQL),
@@ -61,6 +63,7 @@ CASES = [
     (events.shootout_progress, events.SHOOTOUT_PROGRESS_SQL),
     (events.team_event_summary, events.TEAM_EVENT_SUMMARY_SQL),
     (events.scoreboard_timeline, events.SCOREBOARD_TIMELINE_SQL),
+    (events.match_rule_violations, events.MATCH_RULE_VIOLATIONS_SQL),
     (panel.quality_summary, panel.QUALITY_SUMMARY_SQL),
     (panel.target_summary, panel.TARGET_SUMMARY_SQL),
     (panel.rating_histogram, panel.RATING_HISTOGRAM_SQL),

@@ -61,3 +61,10 @@ def max_abs_diff(a: DataFrame, b: DataFrame, keys: Sequence[str], cols: Sequence
     j = ra.join(rb, list(keys), "full_outer")
     return j.agg(F.count_if(F.col("_in_a").isNull() | F.col("_in_b").isNull()).alias("unmatched"),
                  *[F.max(F.abs(F.col(f"_a_{c}") - F.col(f"_b_{c}"))).alias(c) for c in cols])
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
+    """Keys whose rows differ in any of ``cols``, with both versions as ``before`` and ``after`` (null if missing)."""
+    version = lambda table, name: table.select(*keys, F.struct(*cols).alias(name))
+    both = version(before, "before").join(version(after, "after"), list(keys), "full_outer")
+    return both.where(~F.col("before").eqNullSafe(F.col("after")))

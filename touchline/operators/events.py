@@ -175,3 +175,25 @@ def scoreboard_timeline(events: DataFrame) -> DataFrame:
         F.sum(F.coalesce("h", F.lit(0))).over(w).cast("int").alias("home_goals"),
         F.sum(F.coalesce("a", F.lit(0))).over(w).cast("int").alias("away_goals"),
         phase.alias("phase"))
+
+
+def rule_violations(events: DataFrame, most_substitutions: int = 5) -> DataFrame:
+    """Events that the rules of the game do not allow, one row per event and broken rule.
+
+    ``too many substitutions``: after a team's fifth. ``sent off``: by a player after the dismissing
+    incident. ``after full time``: anything but a shoot-out kick after the first final whistle.
+    Windows hold the events of one player or team in one match.
+    """
+    kind, order = F.col("event_type"), ["seq", "event_id"]
+    whistle = events.where(kind == "FULL_TIME").groupBy("match_id").agg(F.min(F.struct(*order)).alias("whistle"))
+    before = lambda *keys: Window.partitionBy("match_id", *keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    known = F.col("team").isNotNull()
+    judged = events.where(kind.isin("GOAL", "INCIDENT", "SUBSTITUTION", "SHOOTOUT_KICK")).select(
+        "match_id", "event_id", "event_type", "team", "player", "minute", F.struct(*order).alias("place"),
+        F.count_if(kind == "SUBSTITUTION").over(before("team")).alias("substitutions"),
+        F.count_if(kind == "INCIDENT").over(before("team", "player")).alias("incidents")).join(whistle, "match_id", "left")
+    rules = {"too many substitutions": known & (kind == "SUBSTITUTION") & (F.col("substitutions") >= most_substitutions),
+             "sent off": known & F.col("player").isNotNull() & (F.col("incidents") >= 2),
+             "after full time": (kind != "SHOOTOUT_KICK") & (F.col("place") > F.col("whistle"))}
+    broken = F.array_compact(F.array(*[F.when(test, F.lit(rule)) for rule, test in rules.items()]))
+    return judged.select("match_id", "event_id", F.explode(broken).alias("rule"), "team", "player", "minute")

@@ -12,10 +12,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.text import money_to_euros
+from touchline.session import run_concurrently
 
 SKILLS = ["Finishing", "ShortPassing", "Dribbling", "SprintSpeed", "Strength", "Stamina",
           "Interceptions", "StandingTackle"]
@@ -77,7 +80,6 @@ def feature_scales(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     wide = df.agg(*[F.struct(F.lit(c).alias("feature"), F.avg(c).alias("mean"),
                              F.stddev_pop(c).alias("std_pop")).alias(c) for c in cols])
     long = wide.select(F.inline(F.array(*[F.col(c) for c in cols])))
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("std_pop"), F.asc("feature"))
     return long.withColumn("rank", F.row_number().over(w).cast("int"))
 
@@ -158,3 +160,23 @@ def pca_project(df: DataFrame, model: PCAModel, k: int = 2, keep: Sequence[str]
             expr = term if expr is None else expr + term
         scores.append(expr.alias(f"PC{j + 1}"))
     return df.select(*keep, *scores)
+
+
+def group_alike(z: DataFrame, cols: Sequence[str], k: int, starts: int = 10, id_col: str = "ID") -> DataFrame:
+    """Put rows into ``k`` groups by k-means, the best of several random starts.
+
+    Returns ``id_col``, ``archetype`` and ``distance`` to the mean of the group. Groups are numbered
+    from 1 by size, ties by their smallest id. With fewer than ``k`` different rows there are fewer.
+    """
+    points = VectorAssembler(inputCols=list(cols), outputCol="_point").transform(z.select(id_col, *cols)).persist()
+    try:
+        fit = lambda seed: KMeans(k=k, featuresCol="_point", predictionCol="_group", seed=seed, maxIter=200, tol=1e-6).fit(points)
+        models = run_concurrently([lambda s=s: fit(s) for s in range(1, starts + 1)])
+        best = min(models, key=lambda m: (-sum(n > 0 for n in m.summary.clusterSizes), m.summary.trainingCost))
+        grouped = best.transform(points).drop("_point")
+    finally:
+        points.unpersist()
+    centres = grouped.groupBy("_group").agg(F.count("*").alias("_size"), F.min(id_col).alias("_first"), *[F.avg(c).alias(f"_mean_{c}") for c in cols])
+    numbered = centres.withColumn("archetype", F.row_number().over(Window.orderBy(F.desc("_size"), "_first")).cast("int"))
+    distance = F.sqrt(sum((F.col(c) - F.col(f"_mean_{c}")) ** 2 for c in cols))
+    return grouped.join(F.broadcast(numbered), "_group").select(id_col, "archetype", distance.alias("distance"))

@@ -43,6 +43,12 @@ def scoreboard_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     return EV.scoreboard_timeline(_events(spark, data_dir))
 
 
+def match_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events of the feed that the rules of the game do not allow."""
+    feed = read_table(spark, data_dir, "match_events")
+    return EV.rule_violations(EV.dedupe_events(feed.select("match_id", "event_id", "seq", "event_type", "team", "player", "minute")))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB).
 
@@ -132,3 +138,13 @@ SELECT CAST(event_time AS DATE) AS event_day, count(*) AS deliveries, count(DIST
        count(DISTINCT CASE WHEN ingested_at - event_time > INTERVAL 1 HOUR THEN event_id END) AS late_events,
        max(epoch_us(ingested_at) - epoch_us(event_time)) / 1e6 AS max_delay_seconds
 FROM match_events GROUP BY 1"""
+
+MATCH_RULE_VIOLATIONS_SQL = f"""WITH {_DISMISSALS_CTE},
+e AS (SELECT * FROM ev WHERE event_type IN ('GOAL', 'INCIDENT', 'SUBSTITUTION', 'SHOOTOUT_KICK')),
+subs AS (SELECT *, row_number() OVER (PARTITION BY match_id, team ORDER BY seq, event_id) AS nth FROM e WHERE event_type = 'SUBSTITUTION' AND team IS NOT NULL),
+ft AS (SELECT match_id, min((seq, event_id)) AS place FROM ev WHERE event_type = 'FULL_TIME' GROUP BY match_id)
+SELECT match_id, event_id, 'too many substitutions' AS rule, team, player, minute FROM subs WHERE nth > 5
+UNION ALL SELECT e.match_id, e.event_id, 'sent off', e.team, e.player, e.minute FROM e JOIN inc d
+  ON d.n = 2 AND d.match_id = e.match_id AND d.team = e.team AND d.player = e.player AND (e.seq, e.event_id) > (d.seq, d.event_id)
+UNION ALL SELECT e.match_id, e.event_id, 'after full time', e.team, e.player, e.minute FROM e JOIN ft USING (match_id)
+  WHERE event_type <> 'SHOOTOUT_KICK' AND (seq, event_id) > ft.place"""

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import cleaning as C
 from touchline.operators import history as H
+from touchline.operators import power
 from touchline.plans.sqlparts import (
     CLEAN_GOALS_CTE, CLEAN_RESULTS_CTE, CLEAN_SHOOTOUTS_CTE, TEAM_ROWS_CTE, iso_date,
 )
@@ -207,6 +208,22 @@ def home_advantage_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.home_advantage(results)
 
 
+def team_power_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All teams on one scale, corrected for opponents and home advantage."""
+    return power.power_ratings(_results(spark, data_dir))
+
+
+def score_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the reported scores of every match against its goal list.
+
+    Also writes the goals that belong to no cleaned result to the table ``unmatched_goals``.
+    """
+    out_dir = out_dir or run_folder(spark, "score_reconciliation")
+    results, goals = _results(spark, data_dir), _goals(spark, data_dir)
+    write_table(goals.join(results.select(*C.MATCH_KEY), C.MATCH_KEY, "left_anti"), os.path.join(out_dir, "unmatched_goals"))
+    return spark.read.parquet(write_table(H.reconcile_scores(results, goals), os.path.join(out_dir, "matches")))
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
@@ -407,3 +424,14 @@ placed AS (SELECT *, row_number() OVER (PARTITION BY team ORDER BY date, row_id,
 SELECT s.team, coalesce(w.n, 0) AS longest_wins, w.first_date AS wins_start, w.last_date AS wins_end,
        coalesce(u.n, 0) AS longest_unbeaten, u.first_date AS unbeaten_start, u.last_date AS unbeaten_end
 FROM summary s LEFT JOIN wins_best w USING (team) LEFT JOIN unbeaten_best u USING (team)"""
+
+
+SCORE_RECONCILIATION_SQL = f"""WITH {CLEAN_RESULTS_CTE}, {CLEAN_GOALS_CTE},
+g AS (SELECT date, home_team, away_team, count_if(team = home_team) AS h, count_if(team = away_team) AS a FROM clean_goals GROUP BY ALL),
+r AS (SELECT r.*, coalesce(h, 0) AS h, coalesce(a, 0) AS a FROM clean_results r LEFT JOIN g USING (date, home_team, away_team)
+      WHERE home_team IS NOT NULL AND away_team IS NOT NULL),
+m AS (SELECT date, home_team, away_team, count(*) AS reports, any_value(h) AS home_goals, any_value(a) AS away_goals,
+             min(CASE WHEN home_score = h AND away_score = a THEN row_id END) AS supported_row_id
+      FROM r GROUP BY date, home_team, away_team)
+SELECT *, CASE WHEN supported_row_id IS NOT NULL THEN 'confirmed' WHEN home_goals = 0 AND away_goals = 0 THEN 'no goals listed' ELSE 'mismatch' END AS status
+FROM m"""

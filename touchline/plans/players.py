@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from touchline.operators import similarity as S
 from touchline.operators import vectors as V
 from touchline.session import run_concurrently, run_folder
-from touchline.sources import read_table, write_summary, write_table
+from touchline.sources import SCHEMAS, read_legacy_csv, read_table, write_summary, write_table
 
 
 def _pool(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,6 +89,33 @@ def player_pca_report(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(os.path.join(out_dir, "scores"))
 
 
+def player_archetypes(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = 8) -> DataFrame:
+    """Group the pool into ``k`` playing styles by the z-scores of the nine features.
+
+    Also writes the table ``profiles``: size, mean features in original units and most common
+    position of every archetype.
+    """
+    out_dir = out_dir or run_folder(spark, "player_archetypes")
+    pool = _pool(spark, data_dir)
+    grouped = V.group_alike(V.standardize(pool, V.FEATURES), [f"z_{f}" for f in V.FEATURES], k)
+    players = spark.read.parquet(write_table(grouped, os.path.join(out_dir, "players")))
+    profiled = pool.join(players, "ID").groupBy("archetype").agg(
+        F.count("*").alias("size"), F.mode("Position", deterministic=True).alias("position"), *[F.avg(f).alias(f) for f in V.FEATURES])
+    write_table(profiled, os.path.join(out_dir, "profiles"))
+    return players
+
+
+def import_legacy_players(spark: SparkSession, export: str, out_dir: str | None = None) -> DataFrame:
+    """Clean a Windows-1252 export of the player catalogue into the player pool and write it as a table.
+
+    ``export`` is a comma-separated file, or a folder of them, with a header line. Quoted fields may
+    hold line breaks, so each file is read by one task. Empty fields are null.
+    """
+    out_dir = out_dir or run_folder(spark, "legacy_player_import")
+    pool = V.player_pool(read_legacy_csv(spark, export, schema=SCHEMAS["players"]))
+    return spark.read.parquet(write_table(pool, os.path.join(out_dir, "pool")))
+
+
 class ScoutingRun:
     """Shared state of one scouting run: pool, target, moments and score tables.
 

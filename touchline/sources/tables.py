@@ -57,14 +57,17 @@ def read_legacy_csv(spark: SparkSession, path: str, columns: list[str] | None =
 
     The file is decoded as Latin-1, which is byte-for-byte, and the 0x80-0x9F range is then
     mapped to the cp1252 characters (``€`` and friends) in one ``translate`` per text column.
+    Quoted fields may hold commas, line breaks and doubled quotes; empty fields are null, all other
+    text stays as it is.
     """
-    reader = spark.read.option("header", "true").option("encoding", "ISO-8859-1")
+    reader = (spark.read.option("header", "true").option("encoding", "ISO-8859-1").option("multiLine", "true").option("lineSep", "\n")
+              .option("escape", '"').option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false"))
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "false")
     df = reader.csv(path)
     if columns:
         df = df.select(*columns)
     src, dst = _cp1252_fix()
-    return df.select(*[F.translate(F.col(f.name), src, dst).alias(f.name)
+    return df.select(*[F.translate(F.nullif(F.col(f.name), F.lit("")), src, dst).alias(f.name)
                        if f.dataType.simpleString() == "string" else F.col(f.name)
                        for f in df.schema.fields])
 
