@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from touchline.llm import (archive, boosting, fingerprints, licenses, line_labels, mixture, packing, quality_model, repeats, similarity_join,
-                           token_counts)
+                           token_counts, tokens)
 from touchline.llm.jobs import vocabulary_path
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -135,6 +135,14 @@ def test_archive_round_trip(spark, tmp_path):
     assert found == len(pages)
 
 
+@pytest.mark.parametrize("size,revisits", [(999, 0), (1000, 2)])
+def test_only_large_payloads_are_revisited(spark, tmp_path, size, revisits):
+    pages = [(i, "u", "x" * size) for i in (4, 9, 6)]
+    archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/a")
+    back = archive.read_archive(spark, f"{tmp_path}/a").where("record_type = 'revisit'").collect()
+    assert len(back) == revisits and {r.refers_to for r in back} <= {9}
+
+
 def test_damaged_payload_fails(spark, tmp_path):
     archive.write_archive(spark.createDataFrame([(1, "u", "x")], "page_id long, url string, html string"), f"{tmp_path}/a")
     spark.read.parquet(f"{tmp_path}/a/payloads").withColumn("payload", F.lit(b"y")).write.parquet(f"{tmp_path}/b/payloads")
@@ -321,3 +329,12 @@ def test_token_files_open_by_every_form_of_path(tmp_path, scheme):
     (tmp_path / "tokens.bin").write_bytes(b"abcd")
     store, path = token_counts.open_store(f"{scheme}{tmp_path}/tokens.bin")
     assert store.open_input_file(path).read() == b"abcd"
+
+
+def test_added_tokens_in_texts_keep_their_ids():
+    texts = ["one <|endoftext|> two", "", "<|endoftext|>", "<|endoftext|><|endoftext|>x", "plain <|endoftext|", ">", "é<|endoftext|>é  é", "", "last"]
+    data = np.frombuffer("".join(texts).encode(), np.uint8)
+    found = tokens.encode_marked_rows(data, np.cumsum([0, *(len(t.encode()) for t in texts)]), tokens.read_vocabulary(vocabulary_path()))
+    encoder = Tokenizer.from_file(vocabulary_path())
+    got = [found.ids[a:z].tolist() for a, z in zip(found.first[:-1], found.first[1:])]
+    assert got == [encoder.encode(t, add_special_tokens=False).ids for t in texts]

@@ -2,7 +2,8 @@
 
 An archive folder holds two tables. ``payloads`` has every distinct payload once under its
 SHA-256 digest. ``records`` has one row per capture with its complete WARC and HTTP header text
-and the digest of its payload. Joining both by digest gives back the original records.
+and the digest of its payload. Joining both by digest gives back the original records, whose types
+and references are read from their headers.
 """
 
 from __future__ import annotations
@@ -67,7 +68,7 @@ def write_archive(pages: DataFrame, folder: str, least_bytes: int = 1000, captur
     records = (join_sized(briefs, owners, ["digest"])
                .withColumn("record_type", F.when(again, "revisit").otherwise("response"))
                .withColumn("refers_to", F.when(again, F.col("owner"))))
-    records.select("page_id", "record_type", "refers_to", "digest", _header(captured).alias("header")).write.parquet(
+    records.select("page_id", "digest", _header(captured).alias("header")).write.parquet(
         os.path.join(folder, "records"))
 
 
@@ -81,7 +82,12 @@ def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     intact = F.unhex(F.sha2("payload", 256)) == F.col("digest")
     checked = payloads.select("digest", F.when(intact, F.col("payload")).otherwise(
         F.raise_error(F.concat(F.lit("damaged payload "), F.hex("digest")))).alias("payload"))
-    return records.join(checked, "digest").drop("digest")
+    field = lambda name: F.regexp_extract("header", rf"\r\n{name}: ([^\r\n]*)", 1)
+    parsed = records.withColumns({"record_type": field("WARC-Type"), "refers": F.nullif(field("WARC-Refers-To"), F.lit(""))})
+    targets = parsed.where("record_type = 'response'").select(field("WARC-Record-ID").alias("refers"), F.col("page_id").alias("refers_to")).distinct()
+    linked = parsed.where("refers IS NOT NULL").join(targets, "refers", "left")
+    whole = linked.unionByName(parsed.where("refers IS NULL").withColumn("refers_to", F.lit(None).cast(dict(records.dtypes)["page_id"])))
+    return whole.join(checked, "digest").select("page_id", "record_type", "refers_to", "header", "payload")
 
 
 def export_warc(spark: SparkSession, folder: str, out: str) -> None:

@@ -32,7 +32,7 @@ def _pieces(vocabulary: bytes, length: int, separator: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in W.text_slices(batches, max_bytes=tokens.SLICE_BYTES):
-            encoded = tokens.encode_rows(data, offsets, vocabulary)
+            encoded = tokens.encode_marked_rows(data, offsets, vocabulary)
             row, piece, start, size, crc = [], [], [], [], []
             for i, (a, z) in enumerate(zip(encoded.first[:-1].tolist(), encoded.first[1:].tolist())):
                 content = memoryview(encoded.ids[a:z].astype("<u4").tobytes() + end)

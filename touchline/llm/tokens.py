@@ -8,6 +8,7 @@ and the ids of a text are gathered from those of its cuts. Results equal those o
 from __future__ import annotations
 
 import json
+import re
 import zlib
 from typing import NamedTuple
 
@@ -26,7 +27,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 _PLAIN_START = ~W._SPACE
 _PLAIN_START[[0xC2, 0xE1, 0xE2, 0xE3]] = False
 
-_encoders: dict[int, tuple[tiktoken.Encoding, np.ndarray]] = {}
+_encoders: dict[int, tuple[tiktoken.Encoding, np.ndarray, dict[bytes, int]]] = {}
 
 
 class TokenRows(NamedTuple):
@@ -49,24 +50,24 @@ def _byte_of_letter() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
-def _encoder(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray]:
-    """The encoder and the number of bytes of every token."""
+def _encoder(vocabulary: bytes) -> tuple[tiktoken.Encoding, np.ndarray, dict[bytes, int]]:
+    """The encoder, the number of bytes of every token, and the ids of added tokens by their text."""
     key = zlib.crc32(vocabulary)
     if key not in _encoders:
         model, letters = json.loads(zlib.decompress(vocabulary)), _byte_of_letter()
-        special = {token["content"] for token in model["added_tokens"]}
+        special = {token["content"]: token["id"] for token in model["added_tokens"]}
         ranks = {bytes(letters[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
         sizes = np.zeros(max(ranks.values()) + 1, np.int64)
         sizes[list(ranks.values())] = [len(token) for token in ranks]
-        _encoders[key] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes
+        _encoders[key] = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}), sizes, {text.encode(): i for text, i in special.items()}
     return _encoders[key]
 
 
 def encode_rows(data: np.ndarray, offsets: np.ndarray, vocabulary: bytes) -> TokenRows:
-    """Token ids (without special tokens) of every row of a slice."""
+    """Token ids of every row of a slice; the text of an added token is read like any other."""
     if not len(data):
         return TokenRows(np.empty(0, np.uint32), np.zeros(len(offsets), np.int64))
-    encoder, token_bytes = _encoder(vocabulary)
+    encoder, token_bytes, _ = _encoder(vocabulary)
     other = ~W._SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-2] = (data[1:-1] == 32) & other[:-2] & _PLAIN_START[data[2:]]
@@ -84,6 +85,25 @@ def encode_rows(data: np.ndarray, offsets: np.ndarray, vocabulary: bytes) -> Tok
     return TokenRows(flat[where], np.r_[0, ends][np.searchsorted(edges, offsets)])
 
 
+def encode_marked_rows(data: np.ndarray, offsets: np.ndarray, vocabulary: bytes) -> TokenRows:
+    """Token ids of every row of a slice, where the text of an added token, such as ``<|endoftext|>``, is that token."""
+    added = _encoder(vocabulary)[2]
+    text = data.tobytes()
+    row_of = lambda place: np.searchsorted(offsets, place, "right")
+    found = [m for m in re.finditer(b"|".join(map(re.escape, sorted(added, key=len, reverse=True))), text)] if any(t in text for t in added) else []
+    found = [m for m in found if row_of(m.start()) == row_of(m.end() - 1)]
+    if not found:
+        return encode_rows(data, offsets, vocabulary)
+    # The texts between added tokens are encoded as rows of their own.
+    starts = np.array([m.start() for m in found])
+    edges = np.sort(np.concatenate([offsets, starts, [m.end() for m in found]]))
+    marks = np.isin(edges[:-1], starts) & (np.diff(edges) > 0)
+    between = encode_rows(data[~np.repeat(marks, np.diff(edges))], np.r_[0, np.cumsum(np.where(marks, 0, np.diff(edges)))], vocabulary)
+    ids = np.insert(between.ids, between.first[:-1][marks], np.array([added[m[0]] for m in found], np.uint32))
+    first = between.first + np.r_[0, np.cumsum(marks)]
+    return TokenRows(ids, first[np.searchsorted(edges, offsets)])
+
+
 def _encode_cuts(distinct: pa.Array, encoder: tiktoken.Encoding, token_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of distinct cuts, and where those of each begin.
 
