@@ -36,6 +36,7 @@ CASES = [
     (history.head_to_head_records, history.HEAD_TO_HEAD_RECORDS_SQL),
     (history.home_advantage_by_decade, history.HOME_ADVANTAGE_BY_DECADE_SQL),
     (history.score_reconciliation, history.SCORE_RECONCILIATION_SQL),
+    (history.relink_orphan_records, history.RELINK_ORPHAN_RECORDS_SQL),
     (players.normalize_player_values, players.NORMALIZE_PLAYER_VALUES_SQL),
     (players.player_pool, players.PLAYER_POOL_SQL),
     (players.find_target_player, players.FIND_TARGET_PLAYER_SQL),

@@ -40,3 +40,14 @@ def test_feed_and_scan_quarantines(spark, data_root):
     judged = tickets.validate_ticket_scans(spark, data_dir, out_dir=out2)
     bad = spark.read.parquet(os.path.join(out2, "quarantine"))
     assert bad.count() == judged.filter("NOT is_valid").count() > 0
+
+
+def test_relinked_goals_keep_everything_but_their_key(spark, data_root, tmp_path):
+    folder = os.path.join(data_root, "sf0.001")
+    orphans = history.relink_orphan_records(spark, folder, str(tmp_path)).where("source = 'goalscorers'")
+    before, after = history._goals(spark, folder), spark.read.parquet(str(tmp_path / "goalscorers"))
+    rest = [c for c in before.columns if c not in ("date", "home_team", "away_team")]
+    assert after.columns == before.columns and after.select(rest).exceptAll(before.select(rest)).count() == 0
+    assert after.count() == before.count()
+    moved = orphans.where("candidates = 1").agg({"records": "sum"}).first()[0] or 0
+    assert moved > 0 and after.exceptAll(before).count() == moved

@@ -306,3 +306,26 @@ def reconcile_scores(results: DataFrame, goals: DataFrame) -> DataFrame:
     return (reports.join(listed, MATCH_KEY, "left").withColumns(counts).groupBy(*MATCH_KEY, "home_goals", "away_goals")
             .agg(F.sum("reports").alias("reports"), F.min(F.when(supported, F.col("row_id"))).alias("supported_row_id"))
             .select(*MATCH_KEY, "reports", "home_goals", "away_goals", "supported_row_id", status.alias("status")))
+
+
+def relink_orphans(records: DataFrame, links: DataFrame) -> DataFrame:
+    """Find the result that each orphaned match key means: a day off, or with its teams exchanged.
+
+    ``records`` has ``source`` and a match key; ``links`` one result per key. Each orphan is looked up
+    under the five other keys it may stand for, so results are joined by equality. Returns per source
+    and orphan the ``records``, the ``candidates`` and, if there is exactly one, its ``row_id``,
+    ``days_off`` and ``swapped``, with its key in ``match``.
+    """
+    keys = links.select(*MATCH_KEY, "row_id")
+    orphans = records.groupBy("source", *MATCH_KEY).agg(F.count("*").alias("records")).join(keys.drop("row_id"), MATCH_KEY, "left_anti")
+    home, away = F.col("home_team"), F.col("away_team")
+    guesses = [F.struct(F.date_add("date", days).alias("date"), (away if swapped else home).alias("home_team"), (home if swapped else away).alias("away_team"),
+                        F.lit(days).alias("days_off"), F.lit(swapped).alias("swapped"))
+               for days in (-1, 0, 1) for swapped in (False, True) if days or swapped]
+    tried = (orphans.select("source", F.struct(*MATCH_KEY).alias("orphan"), F.inline(F.array(*guesses)))
+             .where(~(F.col("swapped") & (home == away))))
+    found = tried.join(keys, MATCH_KEY).groupBy("source", "orphan").agg(
+        F.count("*").alias("candidates"), F.first(F.struct("row_id", "days_off", "swapped", F.struct(*MATCH_KEY).alias("match"))).alias("only"))
+    found = found.select("source", "orphan.*", "candidates", F.when(F.col("candidates") == 1, F.col("only")).alias("only"))
+    return orphans.join(found, ["source", *MATCH_KEY], "left").select(
+        "source", *MATCH_KEY, "records", F.coalesce("candidates", F.lit(0)).alias("candidates"), "only.row_id", "only.days_off", "only.swapped", "only.match")

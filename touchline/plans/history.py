@@ -224,6 +224,26 @@ def score_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.parquet(write_table(H.reconcile_scores(results, goals), os.path.join(out_dir, "matches")))
 
 
+def relink_orphan_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reattach goals and shoot-outs whose match key is a day off or has its teams exchanged.
+
+    Keys with no or several candidates are left alone. Also writes the tables ``goalscorers`` and
+    ``shootouts`` with the key of the one candidate where there is one.
+    """
+    out_dir = out_dir or run_folder(spark, "relink_orphan_records")
+    sources = {"goalscorers": _goals(spark, data_dir), "shootouts": _shootouts(spark, data_dir)}
+    keyed = [df.select(F.lit(name).alias("source"), *C.MATCH_KEY) for name, df in sources.items()]
+    orphans = spark.read.parquet(write_table(H.relink_orphans(keyed[0].unionByName(keyed[1]), _links(spark, data_dir)), os.path.join(out_dir, "orphans")))
+
+    def relinked(name: str) -> DataFrame:
+        moved = orphans.where((F.col("source") == name) & F.col("match").isNotNull()).select(*C.MATCH_KEY, "match")
+        rows = sources[name].join(moved, C.MATCH_KEY, "left")
+        return rows.select(*[F.coalesce(F.col(f"match.{c}"), F.col(c)).alias(c) if c in C.MATCH_KEY else F.col(c) for c in sources[name].columns])
+
+    run_concurrently([lambda n=n: write_table(relinked(n), os.path.join(out_dir, n)) for n in sources])
+    return orphans.drop("match")
+
+
 # ---------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the jobs above.
 
@@ -435,3 +455,13 @@ m AS (SELECT date, home_team, away_team, count(*) AS reports, any_value(h) AS ho
       FROM r GROUP BY date, home_team, away_team)
 SELECT *, CASE WHEN supported_row_id IS NOT NULL THEN 'confirmed' WHEN home_goals = 0 AND away_goals = 0 THEN 'no goals listed' ELSE 'mismatch' END AS status
 FROM m"""
+
+RELINK_ORPHAN_RECORDS_SQL = f"""WITH {CLEAN_RESULTS_CTE}, {CLEAN_GOALS_CTE}, {CLEAN_SHOOTOUTS_CTE},
+k AS (SELECT 'goalscorers' AS source, date, home_team, away_team FROM clean_goals UNION ALL SELECT 'shootouts', date, home_team, away_team FROM clean_shootouts),
+o AS (SELECT source, date, home_team, away_team, count(*) AS records FROM k ANTI JOIN links USING (date, home_team, away_team) GROUP BY ALL),
+c AS (SELECT o.*, l.row_id, CAST(l.date - o.date AS INTEGER) AS days_off, l.home_team <> o.home_team AS swapped
+      FROM o LEFT JOIN links l ON l.date BETWEEN o.date - 1 AND o.date + 1
+        AND ((l.home_team = o.home_team AND l.away_team = o.away_team) OR (l.home_team = o.away_team AND l.away_team = o.home_team)))
+SELECT source, date, home_team, away_team, records, count(row_id) AS candidates, CASE WHEN count(row_id) = 1 THEN min(row_id) END AS row_id,
+       CASE WHEN count(row_id) = 1 THEN min(days_off) END AS days_off, CASE WHEN count(row_id) = 1 THEN bool_or(swapped) END AS swapped
+FROM c GROUP BY source, date, home_team, away_team, records"""
