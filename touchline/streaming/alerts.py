@@ -30,8 +30,7 @@ def repeat_entries(scans: DataFrame, hours: int = 24) -> DataFrame:
         if state.hasTimedOut:
             state.remove()
             return
-        parts = list(frames)
-        rows = sorted(row for part in parts for row in zip(part["scanned_at"].astype("datetime64[us]").astype("int64"), part["scan_id"], part["gate"]))
+        rows = sorted(row for part in frames for row in zip(part["at"].tolist(), part["scan_id"].tolist(), part["gate"].tolist()))
         last_scan, last_gate, last_at, other_scan, other_gate, other_at = state.get if state.exists else (None,) * 6
         alerts = []
         for at, scan, gate in rows:
@@ -48,5 +47,6 @@ def repeat_entries(scans: DataFrame, hours: int = 24) -> DataFrame:
 
     # State expires by instants: the times as written, read as UTC.
     instant = F.concat(F.col("scanned_at").cast("string"), F.lit("Z")).cast("timestamp")
-    return (scans.withColumn("instant", instant).withWatermark("instant", f"{hours} hours").groupBy("ticket_id")
+    timed = scans.select("scan_id", "ticket_id", "gate", instant.alias("instant")).withColumn("at", F.unix_micros("instant"))
+    return (timed.withWatermark("instant", f"{hours} hours").groupBy("ticket_id")
             .applyInPandasWithState(run, _ALERT, _ADMISSIONS, "append", GroupStateTimeout.EventTimeTimeout))
