@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators import validation as V
 from touchline.operators.features import COMPONENTS
+from touchline.operators import ranking
 from touchline.operators.ranking import global_row_number
 from touchline.plans import history, players, ratings
 
@@ -86,6 +87,15 @@ def test_global_row_number_equals_single_window(spark):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_rows_of_one_key_are_ranked_in_several_ranges(spark):
+    df = spark.range(4000).select(F.lit("g").alias("g"), F.lit(1.0).alias("k"), F.sha1(F.col("id").cast("string")).alias("t"))
+    bounds = ranking._range_bounds(df, ["g"], F.struct("k", "t"), 8).first()["_bounds"]
+    cuts = [0, *[sum(t < b.t for (t,) in df.select("t").collect()) for b in bounds], 4000]
+    assert len(bounds) == 7 and max(np.diff(cuts)) < 1000
+    got = global_row_number(df, ["g"], "k", "t", n_ranges=8).orderBy("t").select("rank").collect()
+    assert [r["rank"] for r in got] == list(range(1, 4001))
+
+
 def test_percentile_rank_matches_pandas(spark, sf):
     panel = spark.read.parquet(os.path.join(sf, "rating_panel.parquet")).toPandas()
     want = panel.groupby("match_id")["offensive_contribution"].rank(pct=True)

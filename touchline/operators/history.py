@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import MATCH_KEY, decade
 from touchline.operators.common import assert_unique, ranked, unpivot_stats
+from touchline.operators.ranking import blocked_running_sums
 
 
 def _points(gf, ga):
@@ -49,14 +50,17 @@ def form_streaks(team_rows: DataFrame) -> DataFrame:
     """Longest winning and unbeaten run of every team; the earliest of equally long ones.
 
     Each match that breaks a run starts a new numbered stretch, so a run is the rest of its
-    stretch. The window holds the matches of one team, which its calendar bounds.
+    stretch. Matches and breaks are counted within a team's year and shifted by those of its
+    earlier years, so runs cross years while no task sorts all matches of a team.
     """
-    in_order = Window.partitionBy("team").orderBy("date", "row_id", F.desc("side"))
-    kinds = {"wins": F.col("points") == 3, "unbeaten": F.col("points") >= 1}
-    numbered = team_rows.where("team IS NOT NULL").select(
-        "team", "date", F.row_number().over(in_order).alias("place"),
-        F.array(*[F.struct(F.lit(kind).alias("kind"), going.alias("going"), F.count_if(~going).over(in_order).alias("stretch"))
-                  for kind, going in kinds.items()]).alias("runs"))
+    going = {"wins": F.col("points") == 3, "unbeaten": F.col("points") >= 1}
+    played = team_rows.where("team IS NOT NULL").select(
+        "team", "date", "points", F.unix_date("date").alias("day"), F.struct("row_id", (F.col("side") == "away").alias("away")).alias("order"))
+    counted = blocked_running_sums(played, ["team"], "day", "order", block=366, values={
+        "place": F.lit(1), **{kind: (~on).cast("int") for kind, on in going.items()}})
+    numbered = counted.select("team", "date", "place", F.array(*[
+        F.struct(F.lit(kind).alias("kind"), on.alias("going"), F.col(kind).alias("stretch")) for kind, on in going.items()]).alias("runs"))
+    kinds = list(going)
     dates = F.when(F.col("going"), F.col("date"))
     runs = (numbered.select("team", "date", "place", F.inline("runs")).groupBy("team", "kind", "stretch")
             .agg(F.count_if("going").alias("matches"), (-F.min("place")).alias("earliest"),

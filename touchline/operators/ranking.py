@@ -1,10 +1,11 @@
 """Exact full-table ranks without a single-task window.
 
 A ``row_number`` window partitioned only by a handful of groups sends every row of a group
-to one task. Here each group is cut into ranges of its sort key (boundaries from approximate
-quantiles, computed once), rows are numbered inside (group, range) and shifted by the sizes of
-the earlier ranges. Equal keys always share a range, so the result is exactly the global
-``row_number`` over ``(key, tie)``.
+to one task. Here each group is cut into ranges of (key, tie), rows are numbered inside
+(group, range) and shifted by the sizes of the earlier ranges. The range bounds come from a
+bounded sample and decide only how evenly the work is spread; the ranks are exactly those of
+the global ``row_number``. As ties are part of the bounds, a key that most rows share is split
+like any other.
 """
 
 from __future__ import annotations
@@ -15,6 +16,24 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+#: Sampled rows for each range; more make the ranges more even.
+_SAMPLES_PER_RANGE = 16
+
+
+def _range_bounds(df: DataFrame, group_cols: list[str], place: Column, n_ranges: int) -> DataFrame:
+    """One row per group with the at most ``n_ranges - 1`` places where a new range starts, as ``_bounds``.
+
+    Every hash bucket of places gives one of them, so each group is sampled evenly by a plain
+    aggregation that sends at most ``n_ranges * _SAMPLES_PER_RANGE`` places per group and task.
+    """
+    bucket = F.pmod(F.xxhash64(place), F.lit(n_ranges * _SAMPLES_PER_RANGE))
+    sampled = df.groupBy(*group_cols, bucket.alias("_bucket")).agg(F.min_by(place, F.xxhash64(F.lit(1), place)).alias("_place"))
+    places = sampled.groupBy(*group_cols).agg(F.array_sort(F.collect_list("_place")).alias("_places"))
+    cuts = F.array_distinct(F.transform(F.sequence(F.lit(1), F.lit(n_ranges - 1)),
+                                        lambda i: F.floor(i * F.size("_places") / n_ranges).cast("int")))
+    return places.select(*group_cols, F.transform(cuts, lambda i: F.get("_places", i)).alias("_bounds"))
+
+
 def global_row_number(df: DataFrame, group_cols: Sequence[str], key: str, tie: str,
                       n_ranges: int | None = None, out_col: str = "rank") -> DataFrame:
     """1-based row number per group ordered by (key asc, tie asc); key must be non-null."""
@@ -24,14 +43,12 @@ def global_row_number(df: DataFrame, group_cols: Sequence[str], key: str, tie: s
     n_ranges = max(1, n_ranges)
     group_cols = list(group_cols)
     if n_ranges > 1:
-        probs = F.array(*[F.lit(i / n_ranges) for i in range(1, n_ranges)])
-        bounds = (df.groupBy(*group_cols)
-                  .agg(F.percentile_approx(F.col(key).cast("double"), probs, 10000).alias("_bounds")))
-        # One row per group with n_ranges - 1 numbers. Not forced into a broadcast: the group
-        # count is the caller's; AQE broadcasts it when its measured size is small.
-        with_bounds = df.join(bounds, group_cols, "left")
-        rng = F.size(F.filter(F.col("_bounds"), lambda b: b < F.col(key))).alias("_range")
-        bucketed = with_bounds.select("*", rng).drop("_bounds")
+        place = F.struct(F.col(key), F.col(tie))
+        # Not forced into a broadcast: the group count is the caller's; AQE broadcasts the
+        # bounds when their measured size is small.
+        with_bounds = df.join(_range_bounds(df, group_cols, place, n_ranges), group_cols, "left")
+        rng = F.size(F.filter(F.col("_bounds"), lambda b: b <= place))
+        bucketed = with_bounds.select("*", rng.alias("_range")).drop("_bounds")
     else:
         bucketed = df.withColumn("_range", F.lit(0))
     local = F.row_number().over(Window.partitionBy(*group_cols, "_range").orderBy(key, tie))

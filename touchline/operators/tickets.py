@@ -8,7 +8,7 @@ hyphen, so ids may contain hyphens themselves. Everything is a per-row column ex
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline.functions.checksum import barcode_checksum_hex
@@ -43,27 +43,23 @@ def gate_summary(judged: DataFrame, tickets: DataFrame) -> DataFrame:
     """Per gate: scans, valid, corrupted, valid scans of unissued ids and repeat entries.
 
     A repeat is a valid scan of an issued ticket that is not the ticket's first valid scan
-    (by scanned_at, scan_id) over all gates. The first scan per ticket comes from a
-    ``min(struct)`` aggregate (partial aggregation, no per-ticket sort of all its scans).
+    (by scanned_at, scan_id) over all gates. Scans are first counted per gate and ticket, so
+    every barcode is judged once and only these counts meet the tickets; all corrupted scans
+    of a gate are one count. The window then compares the few gates of one ticket.
     """
-    issued = tickets.select("ticket_id").distinct().withColumn("_issued", F.lit(True))
-    valid = judged.filter("is_valid").join(issued, "ticket_id", "left")
-    firsts = (valid.filter(F.col("_issued").isNotNull()).groupBy("ticket_id")
-              .agg(F.min(F.struct("scanned_at", "scan_id")).alias("_f"))
-              .select(F.col("_f.scan_id").alias("scan_id"), F.lit(True).alias("_first")))
-    flags = (valid.join(firsts, "scan_id", "left")
-             .select("scan_id", F.col("_issued").isNull().alias("_unissued"),
-                     (F.col("_issued").isNotNull() & F.col("_first").isNull()).alias("_repeat")))
-    return (judged.join(flags, "scan_id", "left").groupBy("gate").agg(
-        F.count(F.lit(1)).alias("scans"), F.count_if("is_valid").alias("valid_scans"),
-        F.count_if(~F.col("is_valid")).alias("corrupted_scans"),
-        F.count_if(F.coalesce("_unissued", F.lit(False))).alias("unissued"),
-        F.count_if(F.coalesce("_repeat", F.lit(False))).alias("repeat_scans")))
+    visits = judged.groupBy("gate", "ticket_id").agg(
+        F.count(F.lit(1)).alias("scans"), F.min(F.struct("scanned_at", "scan_id")).alias("first"))
+    issued = tickets.select("ticket_id").distinct().withColumn("issued", F.lit(True))
+    ever_first = F.min("first").over(Window.partitionBy("ticket_id"))
+    seen = visits.join(issued, "ticket_id", "left").withColumn("entered_here", (F.col("first") == ever_first).cast("long"))
+    total = lambda which, scans=F.col("scans"): F.coalesce(F.sum(F.when(which, scans)), F.lit(0))
+    valid, known = F.col("ticket_id").isNotNull(), F.col("issued").isNotNull()
+    return seen.groupBy("gate").agg(
+        F.sum("scans").alias("scans"), total(valid).alias("valid_scans"), total(~valid).alias("corrupted_scans"),
+        total(valid & ~known).alias("unissued"), total(known, F.col("scans") - F.col("entered_here")).alias("repeat_scans"))
 
 
 def gate_counts(judged: DataFrame) -> DataFrame:
     return judged.groupBy("gate").agg(
         F.count(F.lit(1)).alias("scans"), F.count_if("is_valid").alias("valid_scans"),
         F.count_if(~F.col("is_valid")).alias("corrupted_scans"))
-
-
