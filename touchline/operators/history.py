@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from touchline.operators.cleaning import MATCH_KEY, decade
 from touchline.operators.common import assert_unique, ranked, unpivot_stats
-from touchline.operators.ranking import blocked_running_sums
 
 
 def _points(gf, ga):
@@ -50,21 +49,24 @@ def form_streaks(team_rows: DataFrame) -> DataFrame:
     """Longest winning and unbeaten run of every team; the earliest of equally long ones.
 
     Each match that breaks a run starts a new numbered stretch, so a run is the rest of its
-    stretch. Matches and breaks are counted within a team's year and shifted by those of its
-    earlier years, so runs cross years while no task sorts all matches of a team.
+    stretch. Stretches are numbered within a team's year, then shifted by the breaks of its
+    earlier years: runs cross years, while no task sorts all matches of a team.
     """
-    going = {"wins": F.col("points") == 3, "unbeaten": F.col("points") >= 1}
-    played = team_rows.where("team IS NOT NULL").select(
-        "team", "date", "points", F.unix_date("date").alias("day"), F.struct("row_id", (F.col("side") == "away").alias("away")).alias("order"))
-    counted = blocked_running_sums(played, ["team"], "day", "order", block=366, values={
-        "place": F.lit(1), **{kind: (~on).cast("int") for kind, on in going.items()}})
-    numbered = counted.select("team", "date", "place", F.array(*[
-        F.struct(F.lit(kind).alias("kind"), on.alias("going"), F.col(kind).alias("stretch")) for kind, on in going.items()]).alias("runs"))
-    kinds = list(going)
+    in_year = Window.partitionBy("team", "year").orderBy("date", "row_id", F.desc("side"))
+    kinds = {"wins": F.col("points") == 3, "unbeaten": F.col("points") >= 1}
+    played = (team_rows.where("team IS NOT NULL").withColumn("year", F.year("date")).select(
+        "team", "year", "date", F.array(*[
+            F.struct(F.lit(kind).alias("kind"), going.alias("going"), F.count_if(~going).over(in_year).alias("stretch"))
+            for kind, going in kinds.items()]).alias("runs")).select("team", "year", "date", F.inline("runs")))
     dates = F.when(F.col("going"), F.col("date"))
-    runs = (numbered.select("team", "date", "place", F.inline("runs")).groupBy("team", "kind", "stretch")
-            .agg(F.count_if("going").alias("matches"), (-F.min("place")).alias("earliest"),
-                 F.min(dates).alias("start"), F.max(dates).alias("end")))
+    run = {"matches": F.sum("matches"), "start": F.min("start"), "end": F.max("end")}
+    years = (played.groupBy("team", "year", "kind", "stretch")
+             .agg(F.count_if("going").alias("matches"), F.min(dates).alias("start"), F.max(dates).alias("end"))
+             .groupBy("team", "year", "kind").agg(F.max("stretch").alias("breaks"), F.collect_list(F.struct("stretch", "matches", "start", "end")).alias("parts")))
+    earlier = Window.partitionBy("team", "kind").orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    runs = (years.select("team", "kind", F.coalesce(F.sum("breaks").over(earlier), F.lit(0)).alias("before"), "parts")
+            .select("team", "kind", "before", F.inline("parts"))
+            .groupBy("team", "kind", (-F.col("before") - F.col("stretch")).alias("earliest")).agg(*[c.alias(name) for name, c in run.items()]))
     longest = {kind: F.max(F.when(F.col("kind") == kind, F.struct("matches", "earliest", "start", "end"))) for kind in kinds}
     return (runs.groupBy("team").agg(*[run.alias(kind) for kind, run in longest.items()])
             .select("team", *[F.col(f"{kind}.{field}").alias(name) for kind in kinds for field, name in
