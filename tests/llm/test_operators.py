@@ -280,12 +280,13 @@ def test_likeness_is_exact(spark):
     df = spark.createDataFrame(pairs, "pair long, one array<long>, other array<long>").select(
         "pair", *[F.transform(c, fingerprints._with_checksum).alias(c) for c in ("one", "other")])
     for cells in (4, fingerprints.CELLS):
-        assert {r.pair: pytest.approx(r.likeness) for r in fingerprints.likeness(df, cells).collect()} == want
+        sketched = df.withColumns({f"{c}_sketch": fingerprints.sketch(F.col(c), cells=cells) for c in ("one", "other")})
+        assert {r.pair: pytest.approx(r.likeness) for r in fingerprints.likeness(sketched, cells).collect()} == want
 
 
 def test_fingerprints_follow_the_text(repeated_documents):
     digests = fingerprints.paragraph_digests(F.col("text"))
-    found = repeated_documents.select("text", fingerprints.fingerprint(digests).alias("print")).fillna("").distinct()
+    found = repeated_documents.select("text", fingerprints.fingerprint(fingerprints.sketch(digests)).alias("print")).fillna("").distinct()
     assert found.count() == found.select("text").distinct().count()
     assert found.select("print").distinct().count() >= found.count() - 1
 

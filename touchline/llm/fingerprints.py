@@ -1,26 +1,31 @@
 """Document fingerprints that tell how two versions differ: invertible Bloom lookup sketches.
 
-A text is a set of paragraph digests. Each digest is XOR-ed into one cell of each of three
-subtables. Subtracting the sketches of two versions (XOR again) cancels the paragraphs they share.
-A cell left with a single digest shows it, as digests carry a checksum; taking found digests out
-uncovers more (peeling), until all differing paragraphs are known. Pairs that get stuck are tried
-again with a larger sketch. Cells are rows of an aggregation, so empty ones cost nothing.
+A text is a set of paragraph digests. Its sketch has three subtables, and each digest is XOR-ed
+into one cell of each. Subtracting the sketches of two versions (XOR again) cancels the paragraphs
+they share. A cell left with a single digest shows it, as digests carry a checksum; taking found
+digests out uncovers more (peeling), until all differing paragraphs are known. A difference too
+large for its sketch is tried again with a larger one: several sketches side by side, each for the
+digests that a hash sends there. Parts that fail again grow in turn, so every row stays small.
 
 Only DataFrame functions run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.tables import Workspace
 
-#: Cells of a subtable at the first attempt, and how much larger the next ones are.
-CELLS = 512
-_GROWTH = 8
+#: Cells of a subtable, and into how many parts a sketch grows that can't be peeled.
+CELLS = 8
+_PARTS = 4
 _SUBTABLES = 3
-_PAIRS_PER_TASK = 4000
+#: Rounds of peeling; a sketch that needs more is rare and grows instead.
+_ROUNDS = 8
+_PARTS_PER_TASK = 20000
 
 #: The start of a text is cut finer, so that short texts have several paragraphs too.
 _HEAD_CHARS = 400
@@ -49,55 +54,82 @@ def _xor(digests: Column) -> Column:
     return F.aggregate(digests, F.lit(0).cast("long"), lambda a, x: a.bitwiseXOR(x))
 
 
-def fingerprint(digests: Column, cells: int = 16) -> Column:
-    """The sketch of one text in a single small subtable, as text: its size and cells in hex."""
-    def cell(number: int) -> Column:
-        return _xor(F.filter(digests, lambda x: F.shiftright(x, 16).bitwiseAND(F.lit(cells - 1)) == number))
+def _with(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, however often the body names it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _cell(digest: Column, subtable: Column, seed: Column, cells: int) -> Column:
+    return subtable * cells + F.pmod(F.xxhash64(digest, subtable, seed), F.lit(cells)).cast("int")
+
+
+def sketch(digests: Column, seed: Column | None = None, cells: int = CELLS) -> Column:
+    """The cells of a digest set, one subtable after the other, and a hash of the whole set at the end."""
+    seed = F.lit(0) if seed is None else seed
+    placed = F.transform(digests, lambda x: F.struct(
+        x.alias("digest"), *[_cell(x, F.lit(t), seed, cells).alias(f"cell_{t}") for t in range(_SUBTABLES)]))
+
+    def subtable(rows: Column, t: int) -> Column:
+        return F.transform(F.sequence(F.lit(t * cells), F.lit((t + 1) * cells - 1)), lambda i: F.aggregate(
+            F.filter(rows, lambda r: r[f"cell_{t}"] == i), F.lit(0).cast("long"), lambda a, r: a.bitwiseXOR(r["digest"])))
+
+    whole = _xor(F.transform(digests, lambda x: F.xxhash64(x, F.lit("set"))))
+    return _with(placed, lambda rows: F.concat(*[subtable(rows, t) for t in range(_SUBTABLES)], F.array(whole)))
+
+
+def fingerprint(cells: Column) -> Column:
+    """A sketch as text: its cells in hex."""
+    return F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), "")
+
+
+def _subtract(one: Column, other: Column) -> Column:
+    return F.zip_with(one, other, lambda a, b: a.bitwiseXOR(b))
+
 
-    parts = [F.lpad(F.hex(cell(i)), 16, "0") for i in range(cells)]
-    return F.concat(F.hex(F.size(digests)), F.lit(":"), *parts)
+def _differing(difference: Column, seed: Column, cells: int) -> Column:
+    """Number of digests in a subtracted sketch, or null if peeling leaves some."""
+    def single(value: Column, i: Column) -> Column:
+        table = F.floor(i / cells).cast("int")
+        return (value != 0) & (i < _SUBTABLES * cells) & (value == _with_checksum(value)) & (_cell(value, table, seed, cells) == i)
 
+    def peel(state: Column, _: Column) -> Column:
+        # A digest found twice was none: the second find takes it back.
+        after = lambda new: F.struct(
+            _subtract(state["left"], sketch(new, seed, cells)).alias("left"),
+            F.concat(F.array_except(state["found"], new), F.array_except(new, state["found"])).alias("found"))
+        return _with(F.array_distinct(F.filter(state["left"], single)), lambda new: F.when(F.size(new) == 0, state).otherwise(after(new)))
 
-def _single_digests(items: DataFrame) -> DataFrame:
-    """Rows (pair, digest) of digests that stand alone in a cell of ``items`` (pair, cells, digests)."""
-    cell = lambda x, table: table * F.col("cells") + F.pmod(F.xxhash64(x, table), F.col("cells"))
-    spread = (items.select("pair", "cells", F.explode("digests").alias("digest"))
-              .select("pair", "cells", "digest", F.explode(F.array(*[F.lit(i).cast("long") for i in range(_SUBTABLES)])).alias("table")))
-    cells = (spread.select("pair", "cells", "digest", cell(F.col("digest"), F.col("table")).alias("cell"))
-             .groupBy("pair", "cells", "cell").agg(F.bit_xor("digest").alias("digest")))
-    single = (F.col("digest") != 0) & (F.col("digest") == _with_checksum(F.col("digest")))
-    table = F.expr("cell div cells")
-    return cells.where(single & (F.col("cell") == cell(F.col("digest"), table))).select("pair", "digest").distinct()
+    start = F.struct(difference.alias("left"), F.array().cast("array<long>").alias("found"))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_ROUNDS)), start, peel,
+                       lambda end: F.when(F.forall(end["left"], lambda c: c == 0), F.size(end["found"])))
 
 
 def likeness(pairs: DataFrame, cells: int = CELLS) -> DataFrame:
     """Share of paragraphs that two texts have in common, from the difference of their sketches.
 
-    ``pairs`` has a unique long ``pair`` and the digest sets ``one`` and ``other``. Returns ``pair``
-    and ``likeness``: shared paragraphs over all paragraphs of both, 1 if neither has any.
+    ``pairs`` has a unique long ``pair``, the digest sets ``one`` and ``other`` and their sketches
+    ``one_sketch`` and ``other_sketch`` of ``cells``. Returns ``pair`` and ``likeness``: shared
+    paragraphs over all paragraphs of both, 1 if neither has any.
     """
     work = Workspace(pairs.sparkSession, "fingerprints")
-    items = pairs.select("pair", F.lit(cells).cast("long").alias("cells"), F.concat("one", "other").alias("digests"))
-    sizes = work.keep(pairs.select("pair", (F.size("one") + F.size("other")).alias("size"), _xor("one").bitwiseXOR(_xor("other")).alias("left"),
-                                   F.lit(0).cast("long").alias("differing"), F.lit(cells).cast("long").alias("cells")), "sizes")
-    done, attempt = sizes.where("left = 0"), 0
-    waiting = sizes.where("left != 0")
-    while count := waiting.count():
-        attempt += 1
-        tasks = 1 + count // _PAIRS_PER_TASK
-        # Partitioned by pair once, all aggregations of the attempt stay within their task.
-        found = (_single_digests(items.repartition(tasks, "pair")).groupBy("pair")
-                 .agg(F.collect_list("digest").alias("found"), F.count("*").alias("new"), F.bit_xor("digest").alias("found_xor")))
-        after = work.keep(waiting.join(found, "pair", "left").select(
-            "pair", "size", F.col("left").bitwiseXOR(F.coalesce("found_xor", F.lit(0))).alias("left"),
-            (F.col("differing") + F.coalesce("new", F.lit(0))).alias("differing"),
-            F.when(F.col("new").isNull(), F.col("cells") * _GROWTH).otherwise(F.col("cells")).alias("cells"),
-            F.when(F.col("left") != F.coalesce("found_xor", F.lit(0)), F.coalesce("found", F.array().cast("array<long>"))).alias("found")),
-            f"attempt_{attempt}")
-        done = done.unionByName(after.where("left = 0").drop("found"))
-        waiting = after.where("left != 0")
-        items = work.keep(items.drop("cells").join(waiting.select("pair", "cells", "found"), "pair")
-                          .select("pair", "cells", F.concat("digests", "found").alias("digests")), f"items_{attempt}")
-        waiting = waiting.drop("found")
-    same = F.col("size") - F.col("differing")
-    return done.select("pair", F.coalesce(F.try_divide(same, F.col("size") + F.col("differing")), F.lit(1.0)).cast("double").alias("likeness"))
+    parts, solved, seed = pairs.withColumn("part", F.lit(0).cast("long")), None, 0
+    while True:
+        peeled = parts.select("pair", "part", "one", "other", _differing(_subtract(F.col("one_sketch"), F.col("other_sketch")), F.lit(seed), cells).alias("differing"))
+        unsolved = lambda c: F.when(F.col("differing").isNull(), F.col(c)).alias(c)
+        tried = work.keep(peeled.select("pair", "part", (F.size("one") + F.size("other")).alias("size"), "differing", unsolved("one"), unsolved("other")),
+                          f"attempt_{seed}")
+        found = tried.where("differing IS NOT NULL").select("pair", "size", "differing")
+        solved = found if solved is None else solved.unionByName(found)
+        waiting = tried.where("differing IS NULL")
+        if not (count := waiting.count()):
+            break
+        seed += 1
+        sent_to = lambda p: lambda x: F.pmod(F.xxhash64(x, F.lit("part"), F.lit(seed)), F.lit(_PARTS)) == p
+        split = F.array(*[F.struct((F.col("part") * _PARTS + p).alias("part"), F.filter("one", sent_to(p)).alias("one"),
+                                   F.filter("other", sent_to(p)).alias("other")) for p in range(_PARTS)])
+        parts = (waiting.repartition(1 + count * _PARTS // _PARTS_PER_TASK, "pair", "part").select("pair", F.inline(split))
+                 .where("size(one) + size(other) > 0")
+                 .select("*", *[sketch(F.col(c), F.lit(seed), cells).alias(f"{c}_sketch") for c in ("one", "other")]))
+    same = F.sum("size") - F.sum("differing")
+    return solved.groupBy("pair").agg(
+        F.coalesce(F.try_divide(same, F.sum("size") + F.sum("differing")), F.lit(1.0)).cast("double").alias("likeness"))
