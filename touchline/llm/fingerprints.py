@@ -21,7 +21,7 @@ from touchline.llm.tables import Workspace
 
 #: Cells of a subtable, and into how many parts a sketch grows that can't be peeled.
 CELLS = 8
-_PARTS = 4
+_PARTS = 8
 _SUBTABLES = 3
 #: Rounds of peeling; a sketch that needs more is rare and grows instead.
 _ROUNDS = 8
