@@ -78,7 +78,9 @@ def count_tokens(spark: SparkSession, folder: str, separator: int, width: int =
               .select("path", "block", "ended", "tail", F.coalesce(F.sum("ended").over(earlier), F.lit(0)).alias("first"),
                       (F.coalesce(F.sum("tail").over(earlier), F.lit(0)) - F.coalesce(F.last("reset", True).over(earlier), F.lit(0))).alias("carried"),
                       (F.lead("block").over(upto).isNull()).alias("is_last")))
-    ended = (scanned.select("path", "block", F.posexplode("lengths").alias("i", "length")).join(totals.select("path", "block", "first", "carried"), ["path", "block"])
+    # The lists of lengths grow with the documents, so they are never sent to every executor.
+    ended = (scanned.hint("merge").join(totals.select("path", "block", "first", "carried"), ["path", "block"])
+             .select("path", "first", "carried", F.posexplode("lengths").alias("i", "length"))
              .select("path", (F.col("first") + F.col("i")).alias("document"), (F.col("length") + F.when(F.col("i") == 0, F.col("carried")).otherwise(0)).alias("n_tokens")))
     rest = F.col("tail") + F.when(F.col("ended") == 0, F.col("carried")).otherwise(0)
     unended = totals.where("is_last").select("path", (F.col("first") + F.col("ended")).alias("document"), rest.alias("n_tokens")).where("n_tokens > 0")
