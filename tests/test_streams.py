@@ -18,6 +18,7 @@ from tests.oracle import assert_same
 from touchline.plans import events, groups, tickets
 from touchline.sources import read_table
 from touchline.streaming import jobs as streams
+from touchline.streaming.alerts import repeat_entries
 
 
 def _land_in_parts(spark, data_dir, name, order_col, parts, landing):
@@ -94,6 +95,15 @@ def test_repeat_entries_are_reported_once(spark, data_root, folder):
     assert_same(streams.repeat_entry_alerts(spark, data_dir), tickets.REPEAT_ENTRY_ALERTS_SQL, data_dir)
 
 
+def test_alert_state_is_kept_for_groups_of_tickets(spark, tmp_path):
+    scans = spark.range(2000).selectExpr("id AS scan_id", "concat('T', id) AS ticket_id", "'A' AS gate", "TIMESTAMP_NTZ '2025-01-01 10:00:00' AS scanned_at")
+    scans.write.parquet(str(tmp_path / "scans"))
+    alerts = repeat_entries(spark.readStream.schema(scans.schema).parquet(str(tmp_path / "scans")), buckets=16)
+    query = (alerts.writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress) == 16
+
+
 def test_scan_counts_resume(spark, data_root):
     data_dir = os.path.join(data_root, "sf0.001")
     got = _run_in_two_steps(spark, streams.stream_scan_validation, data_dir, "ticket_scans", "scanned_at")
