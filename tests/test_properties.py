@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from touchline.operators import standings as G
 from touchline.operators import validation as V
 from touchline.operators.features import COMPONENTS
 from touchline.operators import ranking
@@ -147,3 +148,11 @@ def test_context_features_match_pandas(spark, sf):
             assert np.allclose(got[f"{prefix}_{c}_mean"], mean, rtol=1e-9, equal_nan=True)
             assert np.allclose(got[f"{prefix}_{c}_diff"], pdf[c] - mean, rtol=1e-9, atol=1e-6, equal_nan=True)
         assert (got[f"{prefix}_row_count"] == grouped[c].transform("size")).all()
+
+
+def test_group_tables_are_never_broadcast(spark):
+    teams = spark.createDataFrame([("A", t, i) for i, t in enumerate("abc")], "group_id string, team string, seed int")
+    feed = spark.createDataFrame([(1, "A", "a", "b", "1-0", 1)], "feed_id long, group_id string, team1 string, team2 string, score string, received_at long")
+    tables = G.group_tables(G.latest_scores(G.validate_feed(feed, teams).where("reason IS NULL")), teams)
+    assert "Broadcast" not in tables._jdf.queryExecution().executedPlan().toString()
+    assert [r.team for r in tables.orderBy("position").collect()] == ["a", "c", "b"]
