@@ -17,6 +17,7 @@ from touchline.operators import features as FE
 from touchline.operators import models as M
 from touchline.operators import validation as V
 from touchline.plans import ratings
+from touchline.session import spread_evenly
 
 
 @pytest.fixture(scope="module")
@@ -189,3 +190,9 @@ def test_folds_are_scored_with_the_full_boosters(spark, sf, monkeypatch):
     monkeypatch.setattr(M, "predict", lambda model, rows, keep, name: rows.select(*keep, F.lit(0.0).alias(name)))
     ratings.out_of_fold_scores(spark, sf)
     assert sorted(used, key=repr) == sorted([ratings.BOOSTED, ratings.RESIDUAL_BOOSTED] * 5, key=repr)
+
+
+def test_rows_to_learn_from_are_spread_over_tasks(spark):
+    spread = spread_evenly(spark.range(4000).withColumn("x", F.lit(1.0)).coalesce(1), "id", rows_per_task=1000)
+    sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == min(5, spark.sparkContext.defaultParallelism) and max(sizes) < 2 * 4000 / len(sizes)
