@@ -196,3 +196,12 @@ def test_rows_to_learn_from_are_spread_over_tasks(spark):
     spread = spread_evenly(spark.range(4000).withColumn("x", F.lit(1.0)).coalesce(1), "id", rows_per_task=1000)
     sizes = [r["count"] for r in spread.groupBy(F.spark_partition_id()).count().collect()]
     assert len(sizes) == min(5, spark.sparkContext.defaultParallelism) and max(sizes) < 2 * 4000 / len(sizes)
+
+
+def test_a_forest_is_the_mean_of_equal_parts(spark):
+    rows = spark.range(400).select((F.col("id") % 20).cast("double").alias("x"), (F.col("id") % 20 / 2).alias("y"))
+    parts = M.fit_forest(rows, ["x"], "y", M.ForestConfig(trees=60, depth=5, feature_share="all"))
+    assert [m.stages[-1].getNumTrees for m in parts] == [30, 30]
+    assert len({m.stages[-1].toDebugString for m in parts}) == 2
+    scored = M.Member("forest", None, parts).score(rows)
+    assert scored.columns == ["x", "y", "forest"] and scored.agg(F.max(F.abs(F.col("y") - F.col("forest")))).first()[0] < 1
