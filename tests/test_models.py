@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.numeric import clip
+from touchline.operators import boosting
 from touchline.operators import features as FE
 from touchline.operators import models as M
 from touchline.operators import validation as V
@@ -205,3 +206,20 @@ def test_a_forest_is_the_mean_of_equal_parts(spark):
     assert len({m.stages[-1].toDebugString for m in parts}) == 2
     scored = M.Member("forest", None, parts).score(rows)
     assert scored.columns == ["x", "y", "forest"] and scored.agg(F.max(F.abs(F.col("y") - F.col("forest")))).first()[0] < 1
+
+
+def test_trees_are_boosted_alike_in_one_task_and_in_many(spark, monkeypatch):
+    rows = spark.range(3000).select(*[(F.xxhash64("id", F.lit(i)) % 500 / 10).alias(f"x{i}") for i in range(3)]).withColumn(
+        "y", F.when(F.col("x0") > 7, 3.0).otherwise(0.0) + F.col("x1") / 50).repartition(4)
+    fit = lambda: M.fit_gbt(rows, ["x0", "x1", "x2"], "y", M.GBTConfig(rounds=30, rate=0.1, depth=3)).stages[-1]
+    jobs = []
+    monkeypatch.setattr(boosting._SpreadRows, "sums", lambda self, *a, run=boosting._SpreadRows.sums: jobs.append(a) or run(self, *a))
+    held = fit()
+    assert not jobs
+    monkeypatch.setattr(boosting, "_TASK_ROWS", 1000)
+    spread = fit()
+    assert len(jobs) > 30
+    both = [m.transform(M._assembler(["x0", "x1", "x2"]).transform(rows)).select("x0", "x1", "x2", "y", "prediction").toPandas()
+            .sort_values(["x0", "x1", "x2"]) for m in (held, spread)]
+    assert both[0].prediction.to_numpy() == pytest.approx(both[1].prediction.to_numpy(), abs=1e-9)
+    assert ((both[0].prediction - both[0].y) ** 2).mean() < 0.02
