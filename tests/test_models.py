@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from touchline.functions.numeric import clip
-from touchline.operators import boosting
+from touchline.operators import boosting, factors
 from touchline.operators import features as FE
 from touchline.operators import models as M
 from touchline.operators import validation as V
@@ -223,3 +223,20 @@ def test_trees_are_boosted_alike_in_one_task_and_in_many(spark, monkeypatch):
             .sort_values(["x0", "x1", "x2"]) for m in (held, spread)]
     assert both[0].prediction.to_numpy() == pytest.approx(both[1].prediction.to_numpy(), abs=1e-9)
     assert ((both[0].prediction - both[0].y) ** 2).mean() < 0.02
+
+
+def test_all_seeds_of_the_smooth_learner_share_their_passes(spark, monkeypatch):
+    random, passes = np.random.default_rng(5), []
+    weights, block = random.normal(size=(2, 4, 3)), random.normal(size=(50, 4)).astype(np.float32)
+    error = lambda w: sum(((factors._outputs(block[:, :-1].astype(float), w)[0] - block[:, -1:]) ** 2).sum(0))
+    slopes = next(factors._slopes(weights)(iter([block])))
+    for place in [(0, 0, 0), (1, 2, 0), (0, 1, 1), (1, 3, 2)]:
+        moved = np.zeros(weights.shape)
+        moved[place] = 1e-5
+        assert slopes[place] == pytest.approx((error(weights + moved) - error(weights - moved)) / 2e-5, rel=1e-3, abs=1e-2)
+    monkeypatch.setattr(factors, "_slopes", lambda w, run=factors._slopes: passes.append(w) or run(w))
+    rows = spark.range(200).select((F.col("id") % 20).cast("double").alias("x"), F.lit(1.0).alias("same"), (F.col("id") % 20 / 40).alias("y"))
+    models = M.fit_smooth(rows, ["x", "same"], "y", iters=60)
+    assert len(models) == 4 and len(passes) == 60
+    scored = M.Member("smooth", None, models).score(rows)
+    assert scored.agg(F.avg((F.col("smooth") - F.col("y")) ** 2)).first()[0] < rows.agg(F.avg(F.col("y") ** 2)).first()[0] / 4
