@@ -188,7 +188,7 @@ def test_predictions_are_scored_by_split(spark, sf):
 def test_folds_are_scored_with_the_full_boosters(spark, sf, monkeypatch):
     used = []
     monkeypatch.setattr(M, "fit_gbt", lambda rows, features, label, cfg: used.append(cfg))
-    monkeypatch.setattr(M, "predict", lambda model, rows, keep, name: rows.select(*keep, F.lit(0.0).alias(name)))
+    monkeypatch.setattr(M, "predict", lambda model, rows, name: rows.withColumn(name, F.lit(0.0)))
     ratings.out_of_fold_scores(spark, sf)
     assert sorted(used, key=repr) == sorted([ratings.BOOSTED, ratings.RESIDUAL_BOOSTED] * 5, key=repr)
 
