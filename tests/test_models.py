@@ -240,3 +240,12 @@ def test_all_seeds_of_the_smooth_learner_share_their_passes(spark, monkeypatch):
     assert len(models) == 4 and len(passes) == 60
     scored = M.Member("smooth", None, models).score(rows)
     assert scored.agg(F.avg((F.col("smooth") - F.col("y")) ** 2)).first()[0] < rows.agg(F.avg(F.col("y") ** 2)).first()[0] / 4
+
+
+def test_slopes_of_the_smooth_learner_follow_from_one_pass():
+    random = np.random.default_rng(6)
+    weights, block = random.normal(size=(2, 5, 3)), random.normal(size=(9000, 5)).astype(np.float32)
+    weights[:, 0, 1:] = 0
+    sums = sum(factors._products(iter([block[:5000], block[5000:]])))
+    found = factors._Products(sums[:-1, :-1], sums[:-1, -1]).slopes(weights)
+    assert found == pytest.approx(next(factors._slopes(weights)(iter([block]))), rel=1e-3, abs=1)
