@@ -249,3 +249,26 @@ def test_slopes_of_the_smooth_learner_follow_from_one_pass():
     sums = sum(factors._products(iter([block[:5000], block[5000:]])))
     found = factors._Products(sums[:-1, :-1], sums[:-1, -1]).slopes(weights)
     assert found == pytest.approx(next(factors._slopes(weights)(iter([block]))), rel=1e-3, abs=1)
+
+
+def test_a_forest_grows_alike_on_copies_and_on_spread_rows(spark, monkeypatch):
+    rows = spark.range(2000).select(*[(F.xxhash64("id", F.lit(i)) % 500 / 10).alias(f"x{i}") for i in range(3)]).withColumn(
+        "y", F.when(F.col("x0") > 7, 3.0).otherwise(0.0) + F.col("x1") / 50).repartition(3)
+    fit = lambda: M.Member("f", None, M.fit_forest(rows, ["x0", "x1", "x2"], "y", M.ForestConfig(trees=6, depth=5, bootstrap=False, feature_share="0.55")))
+    copied = fit()
+    monkeypatch.setattr(boosting, "_COPIED_ROWS", 0)
+    spread = fit()
+    assert copied.learners[0].stages[-1].getNumTrees == 6
+    scored = [m.score(rows).toPandas().sort_values(["x0", "x1", "x2"]) for m in (copied, spread)]
+    assert scored[0].f.to_numpy() == pytest.approx(scored[1].f.to_numpy(), abs=1e-9)
+    assert ((scored[0].f - scored[0].y) ** 2).mean() < scored[0].y.var() / 2
+
+
+def test_rows_in_one_partition_are_boosted_without_a_job_for_each_level(spark, monkeypatch):
+    jobs = []
+    monkeypatch.setattr(boosting._SpreadRows, "sums", lambda self, *a, run=boosting._SpreadRows.sums: jobs.append(a) or run(self, *a))
+    rows = spark.range(300_000).select((F.col("id") % 50).cast("double").alias("x"), (F.col("id") % 2).alias("y"))
+    M.fit_gbt(rows, ["x"], "y", M.GBTConfig(rounds=2, depth=2))
+    monkeypatch.setattr(boosting, "_TASK_ROWS", 1000)
+    M.fit_gbt(rows.coalesce(1), ["x"], "y", M.GBTConfig(rounds=2, depth=2))
+    assert not jobs
