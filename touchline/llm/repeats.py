@@ -3,7 +3,8 @@
 Every ``window`` consecutive words are an edge of a De Bruijn graph; an edge seen twice is a
 repeat. Storing 10^12 edges is what makes this costly, so consecutive edges of a text are
 first compacted: all edges that share their smallest ``ANCHOR``-word hash (their minimizer)
-form one path, about one row per 14 words. As the minimizer depends on the edge's words only,
+form one path, about one row per 10 words. A shorter anchor gives fewer paths, but then common
+phrases alone make different passages meet, the more often the more text there is. As the minimizer depends on the edge's words only,
 equal edges always lie in paths of the same minimizer.
 
 * A minimizer seen once has no repeated edge; its path is dropped after one aggregation.
@@ -27,10 +28,15 @@ from pyspark.sql import types as T
 from touchline.llm import words as W
 from touchline.llm.tables import Workspace, join_sized
 
-ANCHOR = 8
+ANCHOR = 16
 _PLACE_BITS = np.uint64(28)
 
 
+def _anchor(window: int) -> int:
+    """Words of an anchor; a short window takes half its words."""
+    return min(ANCHOR, (window + 1) // 2)
+
+
 def _smallest(grams: np.ndarray, width: int) -> np.ndarray:
     """Position of the smallest value among each ``width`` neighbours, the first of equals."""
     place = np.uint64((1 << int(_PLACE_BITS)) - 1)
@@ -52,8 +58,8 @@ def _paths(window: int):
             if not len(inside):
                 continue
             hashes = W.hash_words(data, words)
-            grams = W.hash_grams(hashes, ANCHOR)
-            anchors = _smallest(grams, window - ANCHOR + 1)[inside]
+            grams = W.hash_grams(hashes, _anchor(window))
+            anchors = _smallest(grams, window - _anchor(window) + 1)[inside]
             row = np.searchsorted(words.first, inside, "right") - 1
             new = np.flatnonzero(np.r_[True, (np.diff(anchors) != 0) | (np.diff(row) != 0)])
             edges = np.diff(np.r_[new, len(inside)])
@@ -72,8 +78,8 @@ def _edges(window: int):
         for rows, data, offsets in W.text_slices(batches):
             words = W.find_words(data, offsets)
             hashes = W.hash_words(data, words)
-            grams = W.hash_grams(hashes, ANCHOR)
-            anchors = grams[_smallest(grams, window - ANCHOR + 1)]
+            grams = W.hash_grams(hashes, _anchor(window))
+            anchors = grams[_smallest(grams, window - _anchor(window) + 1)]
             listed = rows.column("spans")
             row = np.repeat(np.arange(len(rows)), listed.value_lengths().to_numpy(zero_copy_only=False))
             begin, end = (listed.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
