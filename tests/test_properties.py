@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 
 import numpy as np
 import pytest
@@ -150,6 +151,22 @@ def test_context_features_match_pandas(spark, sf):
         assert (got[f"{prefix}_row_count"] == grouped[c].transform("size")).all()
 
 
+def test_long_panels_are_sent_few_times_for_their_inputs(spark, sf):
+    from touchline.operators import features as FE
+    panel = spark.read.parquet(os.path.join(sf, "rating_panel.parquet"))
+    texts = ["match_id", "team", "opponent", "venue", "position"]
+    sums = FE.category_sums(panel.where("split = 'train'"), texts, "player_rating")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables whose group means are too long to copy
+    try:
+        plan = FE.model_inputs(panel, FE.LEAKAGE_FREE_SPEC, sums, texts, 5.0)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The rows go to their player's means and to their match; the means of players themselves are short.
+    assert len(re.findall(r"\bExchange hashpartitioning\((?:coalesce\()?(?:player|match|_k_player)_id", plan)) <= 4
+    assert "SortMergeJoin" in plan and plan.count("SortMergeJoin") == 1
+
+
 def test_group_tables_are_never_broadcast(spark):
     teams = spark.createDataFrame([("A", t, i) for i, t in enumerate("abc")], "group_id string, team string, seed int")
     feed = spark.createDataFrame([(1, "A", "a", "b", "1-0", 1)], "feed_id long, group_id string, team1 string, team2 string, score string, received_at long")
