@@ -272,3 +272,17 @@ def test_rows_in_one_partition_are_boosted_without_a_job_for_each_level(spark, m
     monkeypatch.setattr(boosting, "_TASK_ROWS", 1000)
     M.fit_gbt(rows.coalesce(1), ["x"], "y", M.GBTConfig(rounds=2, depth=2))
     assert not jobs
+
+
+def test_errors_are_summed_alike_in_any_order():
+    random = np.random.default_rng(3)
+    cells, error, node = random.integers(0, 4096, (2, 5000)).astype(np.uint16), random.normal(size=5000), random.integers(-1, 2, 5000)
+    found = []
+    for order in (np.arange(5000), random.permutation(5000)):
+        total = np.zeros((2, 2, 4, boosting.BINS))
+        boosting._count(total, cells[:, order], error[order], node[order], np.arange(5000))
+        found.append(total)
+    assert (found[0] == found[1]).all()
+    assert found[0][1].sum() == 4 * (node >= 0).sum()
+    want = np.bincount(cells[0][node == 1] >> 6, error[node == 1], boosting.BINS)
+    assert np.allclose(found[0][0, 1, 0], want, atol=1e-6)
