@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same
 from touchline.plans import events, groups, tickets
-from touchline.sources import read_table
+from touchline.sources import SCHEMAS, read_table
 from touchline.streaming import jobs as streams
 from touchline.streaming.alerts import repeat_entries
 
@@ -66,6 +66,37 @@ def test_live_dismissals_equal_batch(spark, data_root, folder):
     assert_same(got, events.DISMISSALS_SQL, data_dir)
 
 
+def _events(spark, rows):
+    """Made-up feed rows of (event_id, seq, event_type, team, player) in match 1, all other columns filled."""
+    listed = spark.createDataFrame(rows, "event_id long, seq int, event_type string, team string, player string")
+    fixed = {"match_id": "1", "home_team": "'A'", "away_team": "'B'", "minute": "seq", "outcome_text": "''",
+             "event_time": "TIMESTAMP_NTZ '2025-01-01 10:00:00'", "ingested_at": "TIMESTAMP_NTZ '2025-01-01 10:00:00'"}
+    columns = listed.withColumns({name: F.expr(value) for name, value in fixed.items()})
+    return columns.select(*[(F.col(f.name) if f.name in columns.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                            for f in SCHEMAS["match_events"].fields])
+
+
+def test_live_dismissals_take_the_first_delivery_of_an_id(spark, tmp_path):
+    first = [(1, 1, "INCIDENT", "A", "x"), (2, 2, "GOAL", "A", "x"), (3, 3, "INCIDENT", "A", None), (4, 4, "INCIDENT", None, "x"), (5, 5, "INCIDENT", "A", "y")]
+    again = [(1, 1, "INCIDENT", "A", "x"), (2, 2, "INCIDENT", "A", "x"), (3, 3, "INCIDENT", "A", "x"), (4, 4, "INCIDENT", "A", "x"), (6, 6, "INCIDENT", "A", "y")]
+    for part, rows in (("a", first), ("b", again)):
+        _events(spark, rows).coalesce(1).write.parquet(str(tmp_path / "feed" / part))
+        got = streams.stream_dismissals(spark, "", str(tmp_path / "out"), source=str(tmp_path / "feed" / "*")).collect()
+    assert [tuple(r) for r in got] == [(1, "A", "y", 6, 6, 10)]
+
+
+def test_live_dismissals_are_decided_where_their_state_is(spark, data_root, monkeypatch):
+    plans, write = [], streams.B.write_batch
+
+    def written(df, table, batch_id):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        write(df, table, batch_id)
+
+    monkeypatch.setattr(streams.B, "write_batch", written)
+    streams.stream_dismissals(spark, os.path.join(data_root, "sf0.001"))
+    assert plans and not any("Exchange" in plan for plan in plans)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_live_team_totals_equal_batch(spark, data_root, folder):
     data_dir = os.path.join(data_root, folder)

@@ -78,11 +78,14 @@ def stream_dismissals(spark: SparkSession, data_dir: str, out_dir: str | None =
                       source: str | None = None, max_files: int | None = None) -> DataFrame:
     """Red cards as they happen; a late earlier incident re-decides its team's cards in the match.
 
-    State holds the incidents of one team in one match, which are few.
+    State holds the incidents of one team in one match, which are few. Of all other events only the id
+    is passed on, as an id counts as seen whatever its event was.
     """
     out_dir = out_dir or run_folder(spark, "stream_dismissals")
-    fresh = _first_deliveries(_source(spark, data_dir, "match_events", source, max_files))
-    incidents = (fresh.filter((F.col("event_type") == "INCIDENT") & F.col("team").isNotNull() & F.col("player").isNotNull())
+    incident = (F.col("event_type") == "INCIDENT") & F.col("team").isNotNull() & F.col("player").isNotNull()
+    events = _source(spark, data_dir, "match_events", source, max_files).select(
+        "event_id", F.when(incident, F.struct("match_id", "team", "event_type", "player", "minute", "seq")).alias("incident"))
+    incidents = (_first_deliveries(events).where("incident IS NOT NULL").select("event_id", "incident.*")
                  .groupBy("match_id", "team").agg(F.collect_list(F.struct("event_type", "player", "event_id", "minute", "seq")).alias("incidents")))
     cards = _publish(incidents, out_dir, "dismissals", lambda batch: EV.dismissals(batch.select("match_id", "team", F.inline("incidents"))))
     return B.latest_by_key(B.read_batches(spark, cards, DISMISSAL_SCHEMA), ["match_id", "team"])
