score_reconciliation: stop shuffling every goal to find the unmatched ones

Symptom: On 900,000 goals and 400,000 results the job shuffled 88 MB, though its input is about 11 MB of Parquet.
Evidence: 51 MB of it came from one join that sent whole goal rows and all result keys across the cluster, to keep about 14,000 goals without a result.
Fix: The join that counts goals per match now also returns the keys that only goals have. They are written as a small table and goals are looked up in it, so Spark broadcasts it while it is below the broadcast limit and shuffles otherwise.
Effect: at 1 GB of input CPU 578 -> 474 s, shuffle 0.90 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.22 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 252 -> 159 MB; at 6 GB of input CPU 1779 -> 1777 s, shuffle 5.33 -> 2.42 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.27 GB, longest task 30 -> 31 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 490 -> 572 s, shuffle 0.95 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.23 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 260 -> 336 MB.

@@ -296,21 +296,24 @@ def home_advantage(results: DataFrame) -> DataFrame:
                 F.avg(hs - as_).alias("mean_goal_difference")))
 
 
-def reconcile_scores(results: DataFrame, goals: DataFrame) -> DataFrame:
+def reconcile_scores(results: DataFrame, goals: DataFrame, how: str = "left") -> DataFrame:
     """Per match key: its reports, its listed goals, and the first report whose score the goals support.
 
     Reports and goals are counted before they meet, so a frequent key costs no task more than its rows.
+    With ``how="full"``, keys that only goals have are returned too; their ``reports`` is null.
     """
+    score = lambda home, away: F.struct(F.col(home).cast("long").alias("home"), F.col(away).cast("long").alias("away"))
     listed = goals.groupBy(*MATCH_KEY).agg(F.count_if(F.col("team") == F.col("home_team")).alias("home_goals"),
                                            F.count_if(F.col("team") == F.col("away_team")).alias("away_goals"))
     reports = (results.where("home_team IS NOT NULL AND away_team IS NOT NULL").groupBy(*MATCH_KEY, "home_score", "away_score")
-               .agg(F.count("*").alias("reports"), F.min("row_id").alias("row_id")))
+               .agg(F.count("*").alias("reports"), F.min("row_id").alias("row_id"))
+               .groupBy(*MATCH_KEY).agg(F.sum("reports").alias("reports"),
+                                        F.map_from_entries(F.collect_list(F.struct(score("home_score", "away_score"), "row_id"))).alias("row_of_score")))
     counts = {c: F.coalesce(c, F.lit(0)) for c in ("home_goals", "away_goals")}
-    supported = (F.col("home_score") == F.col("home_goals")) & (F.col("away_score") == F.col("away_goals"))
     status = (F.when(F.col("supported_row_id").isNotNull(), "confirmed")
               .when((F.col("home_goals") == 0) & (F.col("away_goals") == 0), "no goals listed").otherwise("mismatch"))
-    return (reports.join(listed, MATCH_KEY, "left").withColumns(counts).groupBy(*MATCH_KEY, "home_goals", "away_goals")
-            .agg(F.sum("reports").alias("reports"), F.min(F.when(supported, F.col("row_id"))).alias("supported_row_id"))
+    return (reports.join(listed, MATCH_KEY, how).withColumns(counts)
+            .withColumn("supported_row_id", F.col("row_of_score")[score("home_goals", "away_goals")])
             .select(*MATCH_KEY, "reports", "home_goals", "away_goals", "supported_row_id", status.alias("status")))
 
 

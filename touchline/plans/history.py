@@ -220,8 +220,12 @@ def score_reconciliation(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = out_dir or run_folder(spark, "score_reconciliation")
     results, goals = _results(spark, data_dir), _goals(spark, data_dir)
-    write_table(goals.join(results.select(*C.MATCH_KEY), C.MATCH_KEY, "left_anti"), os.path.join(out_dir, "unmatched_goals"))
-    return spark.read.parquet(write_table(H.reconcile_scores(results, goals), os.path.join(out_dir, "matches")))
+    written = lambda df, name: spark.read.parquet(write_table(df, os.path.join(out_dir, name)))
+    keys = written(H.reconcile_scores(results, goals, how="full"), "match_keys")
+    # In a table of their own, so that their true size decides whether the goals have to be shuffled to them.
+    unmatched = written(keys.where("reports IS NULL").select(*C.MATCH_KEY), "unmatched_keys")
+    write_table(goals.join(unmatched, [goals[c].eqNullSafe(unmatched[c]) for c in C.MATCH_KEY], "left_semi"), os.path.join(out_dir, "unmatched_goals"))
+    return written(keys.where("reports IS NOT NULL"), "matches")
 
 
 def relink_orphan_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
